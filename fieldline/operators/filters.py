@@ -81,14 +81,23 @@ def in_selection(df: DataFrame, **choices) -> DataFrame:
     return df
 
 
-def visible_staff(staff: DataFrame, username: str) -> DataFrame:
+def _viewer(staff: DataFrame, username) -> DataFrame:
+    """The staff rows of the viewer: ``username`` is a name or a one-column DataFrame of names."""
+    if isinstance(username, DataFrame):
+        names = username.select(F.col(username.columns[0]).alias("_who"))
+        # the viewer table holds one name (a bounded broadcast)
+        return staff.join(F.broadcast(names), staff["username"] == names["_who"], "left_semi")
+    return staff.where(F.col("username") == F.lit(username))
+
+
+def visible_staff(staff: DataFrame, username) -> DataFrame:
     """Staff ids a user may see, by role.
 
     SR: itself. ASM/RSM/SD: itself and every staff member whose supasm_id / suprsm_id /
     supsd_id is the user. NPP: staff of the same distributor. ADMIN: everyone.
     Unknown users and other roles see nothing.
     """
-    me = staff.where(F.col("username") == F.lit(username)).select(
+    me = _viewer(staff, username).select(
         F.col("staff_id").alias("me_id"), F.col("user_role").alias("me_role"),
         F.col("npp_id").alias("me_npp"), F.lit(1).alias("_one"))
     s = staff.select("staff_id", "supasm_id", "suprsm_id", "supsd_id", "npp_id", F.lit(1).alias("_one"))
@@ -109,12 +118,19 @@ def visible_staff(staff: DataFrame, username: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out.where(F.col("staff_id").isNotNull()).distinct()
 
 
-def scope_to_user(df: DataFrame, staff: DataFrame, username: str, staff_col: str = "staff_id") -> DataFrame:
+def scope_to_user(df: DataFrame, staff: DataFrame, username, staff_col: str = "staff_id") -> DataFrame:
+    """Rows of ``df`` the user may see; an ADMIN sees every row, unknown users none."""
     vis = visible_staff(staff, username).withColumnRenamed("staff_id", "_vis_id")
-    return df.join(vis, F.col(staff_col) == F.col("_vis_id"), "left_semi")
+    admin = (_viewer(staff, username).where(F.col("user_role") == "ADMIN")
+             .agg((F.count(F.lit(1)) > 0).alias("_admin")))
+    # one-row flag joined to every row: a bounded broadcast
+    j = df.join(F.broadcast(admin), F.lit(True), "inner")
+    scoped = j.join(vis, F.col(staff_col) == F.col("_vis_id"), "left_semi")
+    everything = j.where(F.col("_admin"))
+    return scoped.where(~F.col("_admin")).unionByName(everything).drop("_admin")
 
 
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
