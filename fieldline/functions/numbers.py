@@ -15,7 +15,7 @@ def _c(col) -> Column:
 def to_amount(col, cast: str = MONEY) -> Column:
     """Typed amount text: remove ',' and '-', trim; blank gives null; a whole number or null."""
     s = F.trim(F.regexp_replace(_c(col), r"[,\-]", ""))
-    return F.when(s.rlike(r"^[0-9]+$"), F.try_cast(s, "decimal(38,0)").cast(cast))
+    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast(cast))
 
 
 def to_count(col) -> Column:

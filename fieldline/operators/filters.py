@@ -160,7 +160,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Lenient bulk cast: a value that does not convert becomes null."""
-    return df.withColumns({c: F.try_cast(F.col(c), t) for c, t in types.items()})
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
 
 
 def blanks_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:

@@ -26,8 +26,9 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
 def latest_version(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """All rows tied at the greatest ``ts`` of their key; if every ``ts`` is null, all rows."""
     w = Window.partitionBy(*keys)
-    top = F.max(ts).over(w)
-    return df.where(F.col(ts).eqNullSafe(top)).where(F.col(ts).isNotNull() | top.isNull())
+    out = df.withColumn("_top", F.max(ts).over(w))
+    # null-safe: when every ``ts`` of the key is null, all its rows are kept
+    return out.where(F.col(ts).eqNullSafe(F.col("_top"))).drop("_top")
 
 
 def share_of_total(df: DataFrame, keys: Sequence[str], col: str, out: str, digits: int = 2) -> DataFrame:

@@ -28,7 +28,7 @@ def as_text(df: DataFrame, ts_format: str = "yyyy-MM-dd HH:mm:ss", date_format:
         elif isinstance(t, (T.FloatType, T.DoubleType)):
             # plain decimal notation, never scientific; trailing zeros dropped
             s = F.regexp_replace(F.regexp_replace(
-                F.try_cast(c, "decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+                c.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
             s = F.when(F.isnan(c), F.lit("NaN")).otherwise(s)
         elif isinstance(t, T.StringType):
             s = c
