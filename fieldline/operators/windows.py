@@ -82,3 +82,28 @@ def dense_number(df: DataFrame, order: Sequence[str], out: str = "n", start: Col
     return (local.join(F.broadcast(offsets.select("_part", "_off")), "_part")
             .withColumn(out, (F.col("_off") + F.col("_local") + start_col).cast("long"))
             .drop("_part", "_local", "_off"))
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "n",
+                  buckets: int | None = None) -> DataFrame:
+    """Number rows 1..n within each ``keys`` group in ``order``, without one task per group.
+
+    Rows are range-partitioned on (keys, order), so one large group is spread over
+    several partitions. Each partition numbers its rows per group; a small table of
+    per-(partition, group) counts gives each partition the count of the same
+    group's rows in all earlier partitions, which is added as an offset.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kcols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *kcols, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
+    counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).select(
+        F.col("_part").alias("_o_part"), *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)], "_off")
+    cond = [F.col("_part") == F.col("_o_part")] + [F.col(k).eqNullSafe(F.col(f"_o_{i}")) for i, k in enumerate(keys)]
+    j = local.join(offsets, cond, "inner")
+    return (j.withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_off", "_o_part", *[f"_o_{i}" for i in range(len(keys))]))

@@ -26,10 +26,11 @@ def as_text(df: DataFrame, ts_format: str = "yyyy-MM-dd HH:mm:ss", date_format:
         elif isinstance(t, T.DateType):
             s = F.date_format(c, date_format)
         elif isinstance(t, (T.FloatType, T.DoubleType)):
-            # plain decimal notation, never scientific; trailing zeros dropped
-            s = F.regexp_replace(F.regexp_replace(
-                c.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-            s = F.when(F.isnan(c), F.lit("NaN")).otherwise(s)
+            # shortest round-trip text; plain decimal notation where it would be scientific
+            short = c.cast("string")
+            plain = F.regexp_replace(F.regexp_replace(
+                c.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+            s = F.when(F.contains(short, F.lit("E")), plain).otherwise(short)
         elif isinstance(t, T.StringType):
             s = c
         else:
@@ -48,13 +49,16 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None, m
     """
     out = as_text(df.orderBy(*order) if order else df)
     (out.write.mode(mode).option("header", True).option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back an all-text CSV written by ``write_csv``; empty cells are ''."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("multiLine", True).csv(path))
     return df.fillna("")
 
 
