@@ -9,8 +9,6 @@ with an ``action`` column saying what happened to each store.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from ..operators.filters import not_test_store
 from ..operators.graph import components
 from ..operators.quality import Rule, in_allowed, known_in, not_null, unique_within, violations
 from ..operators.windows import keep_one, number_within
-from ..session import job_folder
+from ..session import job_folder, root_tag
 from ..sources.files import json_array_line, read_csv_text, write_csv, write_json_rows
 from ..sources.tables import SCHEMAS, Tables
 from .facts import latest_outlets
@@ -37,10 +35,6 @@ UPLOAD_ORDER = ["uploaded_at", "upload_id", "row_no"]
 DEDUP_FIELDS = ["store_lb", "store_add", "store_type_id", "store_owner_name", "store_phone", "visitday_id"]
 
 
-def _root_tag(root: str) -> str:
-    return hashlib.sha1(root.encode()).hexdigest()[:12]
-
-
 def clean_cells(upload: DataFrame) -> DataFrame:
     """Trim, collapse inner space runs, blank to null, upper case: every sheet cell."""
     def cell(c):
@@ -234,7 +228,7 @@ def merge_outlet_master(spark: SparkSession, root: str, run_time=None, out: str
         stamp = spark.range(1).select(F.lit(str(run_time)).cast("timestamp_ntz").alias("_t"))
     merged = merge_master(master, prepared, stamp)
     snapshot = refresh_managers(merged, t.staff_roster)
-    target = out or job_folder(spark, "store_master", _root_tag(root))
+    target = out or job_folder(spark, "store_master", root_tag(root))
     snapshot.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*MERGE_COLUMNS)
 
@@ -263,7 +257,7 @@ def merge_outlets_by_natural_key(spark: SparkSession, root: str, run_time=None,
     stamp = (t.outlet_uploads.agg(F.max("uploaded_at").alias("_t")) if run_time is None
              else spark.range(1).select(F.lit(str(run_time)).cast("timestamp_ntz").alias("_t")))
     merged = merge_master(master, with_ids, stamp)
-    target = out or job_folder(spark, "store_master_by_key", _root_tag(root))
+    target = out or job_folder(spark, "store_master_by_key", root_tag(root))
     refresh_managers(merged, t.staff_roster).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*MERGE_COLUMNS)
 
@@ -300,7 +294,7 @@ def export_outlet_master_csv(spark: SparkSession, root: str, out: str | None = N
     """Write the current master as all-text CSV (nulls empty); return what the files hold."""
     t = Tables(spark, root)
     rows = current_rows(t.outlets).select(*EXPORT_COLUMNS)
-    target = out or job_folder(spark, "store_master_csv", _root_tag(root))
+    target = out or job_folder(spark, "store_master_csv", root_tag(root))
     write_csv(rows, target, order=[F.col("update_hour").desc_nulls_last()])
     return read_csv_text(spark, target, EXPORT_COLUMNS)
 
@@ -382,7 +376,7 @@ def export_new_stores_json(spark: SparkSession, root: str, out: str | None = Non
     rows = t.outlets.where(F.col("opened_at").isNotNull()).dropDuplicates()
     line = json_array_line(["store_id", "store_lb", "store_add", "city_id", "salerep_id", "opened_by",
                             "approve_status", F.date_format("opened_at", "yyyy-MM-dd HH:mm:ss")])
-    target = out or job_folder(spark, "new_stores_json", _root_tag(root))
+    target = out or job_folder(spark, "new_stores_json", root_tag(root))
     write_json_rows(rows.select(line.alias("line")), target)
     return spark.read.text(target).select(F.col("value").alias("line"))
 

@@ -87,3 +87,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def root_tag(root: str) -> str:
+    """A short stable tag of an input location, naming the job folders derived from it."""
+    import hashlib
+
+    return hashlib.sha1(root.encode()).hexdigest()[:12]
