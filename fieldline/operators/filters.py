@@ -25,7 +25,11 @@ def _c(col) -> Column:
 
 
 def production_user(col="username", prefix: str = PRODUCTION_PREFIX) -> Column:
-    return F.coalesce(F.startswith(_c(col), F.lit(prefix)), F.lit(False))
+    """Row predicate: the account starts with the production prefix (null accounts fail).
+
+    Written as a plain prefix test so Parquet can skip row groups with it.
+    """
+    return _c(col).startswith(prefix)
 
 
 def live_rows(df: DataFrame, prefix: str = PRODUCTION_PREFIX) -> DataFrame:

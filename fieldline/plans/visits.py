@@ -112,15 +112,16 @@ def no_purchase_by_sku(spark: SparkSession, root: str) -> DataFrame:
     """Per visit or order key and SKU, the SKUs the store did not buy, with its last purchase."""
     t = Tables(spark, root)
     keys = ["store_id", "staff_id", "work_date"]
-    facts = load_order_facts(spark, root)
-    key_rows = (_visits(t).select(*keys).unionByName(facts.select(*keys))
+    # one aggregate over the facts feeds the keys, the SKU list and the bought quantities
+    per_sku = (load_order_facts(spark, root).groupBy(*keys, "product_id")
+               .agg(F.sum("product_qty").alias("_qty")))
+    key_rows = (_visits(t).select(*keys).unionByName(per_sku.select(*keys))
                 .where(F.col("store_id").isNotNull()).distinct())
     # the SKU list is bounded by the product master (tens of SKUs): one array row
-    skus = facts.where(F.col("product_id").isNotNull()).agg(F.collect_set("product_id").alias("_skus"))
+    skus = per_sku.where(F.col("product_id").isNotNull()).agg(F.collect_set("product_id").alias("_skus"))
     dense = key_rows.join(F.broadcast(skus), F.lit(True), "inner").select(
         *keys, F.explode("_skus").alias("product_id"))
-    bought = (facts.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-              .groupBy(*keys, "product_id").agg(F.sum("product_qty").alias("_qty")))
+    bought = per_sku.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     b = bought.select(*[F.col(k).alias(f"_b_{k}") for k in keys + ["product_id"]], "_qty")
     cond = [dense[k].eqNullSafe(b[f"_b_{k}"]) for k in keys + ["product_id"]]
     missing = dense.join(b, cond, "left").where(F.coalesce(F.col("_qty"), F.lit(0)) == 0)
