@@ -90,3 +90,25 @@ def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], out: str)
 def join_on_prefix(a: DataFrame, b: DataFrame, a_col: str, b_col: str, n: int, how: str = "left") -> DataFrame:
     """Join on ids cut to their first ``n`` characters."""
     return a.join(b, F.substring(a[a_col], 1, n) == F.substring(b[b_col], 1, n), how)
+
+
+def spread_nulls(key, *salt) -> Column:
+    """A join key for a left lookup in which null keys are spread over all partitions.
+
+    A null key can never match, but a plain join sends every null-key row to one
+    reducer. Null keys are replaced by a value no dimension key can hold (a NUL
+    character plus a hash of the row's ``salt`` columns), so those rows scatter
+    evenly and still find no match. The hash is deterministic, so retried tasks
+    route rows the same way.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    return F.coalesce(k, F.concat(F.lit("\u0000"), F.xxhash64(*salt).cast("string")))
+
+
+def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str, salt: Sequence[str]) -> DataFrame:
+    """Left join of ``df`` to a key-unique ``dim`` with null keys spread (see ``spread_nulls``).
+
+    ``dim``'s key column is dropped from the result.
+    """
+    j = df.withColumn("_lk", spread_nulls(key, *salt))
+    return j.join(dim, j["_lk"] == dim[dim_key], "left").drop("_lk", dim_key)

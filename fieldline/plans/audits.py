@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import clock, month_start
 from ..functions.text import decode, media_url
+from ..operators.joins import lookup
 from ..operators.windows import keep_one
 from ..sources.tables import SCHEMAS, Tables
 from .facts import store_attribute
@@ -80,7 +81,7 @@ def quiz_answer_distribution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     a = _form(t, "quiz").where(F.col("quiz_answers").isNotNull())
     region = store_attribute(t.outlets, "region_id").withColumnRenamed("store_id", "_sid")
-    a = a.join(region, a["store_id"] == region["_sid"], "left")
+    a = lookup(a, region, "store_id", "_sid", ["instance_id", "starttime"])
     answers = a.select("region_id", F.posexplode("quiz_answers").alias("_pos", "answer"))
     return (answers.groupBy("region_id", (F.col("_pos") + 1).cast("int").alias("question"), "answer")
             .agg(F.count(F.lit(1)).alias("n")))
@@ -91,7 +92,7 @@ def audit_activity_by_region(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     a = t.store_audits.dropDuplicates()
     region = store_attribute(t.outlets, "region_id").withColumnRenamed("store_id", "_sid")
-    a = a.join(region, a["store_id"] == region["_sid"], "left")
+    a = lookup(a, region, "store_id", "_sid", ["instance_id", "starttime", "product_id", "posm_id"])
     return (a.groupBy("region_id", "form", month_start("work_date").alias("month"))
             .agg(F.count_distinct("instance_id").alias("n_forms"), F.count_distinct("store_id").alias("n_stores"),
                  F.count_distinct("staff_id").alias("n_staff")))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.filters import in_period, live_rows
+from ..operators.joins import lookup
 from ..operators.windows import keep_one
 from ..sources.tables import Tables
 
@@ -88,10 +89,11 @@ def enrich_forms(forms: DataFrame, outlets: DataFrame, staff: DataFrame) -> Data
                 .select(F.col("staff_id").alias("_stid"), F.col("supasm_id").alias("asm_id"),
                         F.col("suprsm_id").alias("rsm_id"))
                 .dropDuplicates(["_stid"]))
-    out = forms.join(dim, forms["store_id"] == dim["_sid"], "left")
+    # forms without a store scatter instead of meeting in one reducer
+    out = lookup(forms, dim, "store_id", "_sid", ["instance_id"])
     out = out.withColumn("store_id", F.coalesce(F.col("final_store_id"), F.col("store_id")))
     out = out.join(managers, out["staff_id"] == managers["_stid"], "left")
-    return out.drop("_sid", "final_store_id", "_stid")
+    return out.drop("final_store_id", "_stid")
 
 
 def order_facts(order_forms: DataFrame, order_lines: DataFrame, outlets: DataFrame,

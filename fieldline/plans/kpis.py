@@ -16,7 +16,7 @@ from ..functions.calendar import month_start
 from ..functions.numbers import ratio
 from ..operators.aggregates import pivot_measures, stack, total
 from ..operators.filters import live_rows, live_staff as live_staff_rows, scope_to_user
-from ..operators.joins import align
+from ..operators.joins import align, lookup
 from ..sources.tables import Tables
 from .facts import kept_forms, load_order_facts, store_attribute
 
@@ -195,7 +195,7 @@ def approx_monthly_buyers(spark: SparkSession, root: str, rsd: float = 0.01) ->
     t = Tables(spark, root)
     forms = kept_forms(t.order_forms).where(F.col("store_id").isNotNull()).select("store_id", "work_date")
     region = store_attribute(t.outlets, "region_id").withColumnRenamed("store_id", "_sid")
-    f = forms.join(region, forms["store_id"] == region["_sid"], "left")
+    f = forms.join(region, forms["store_id"] == region["_sid"], "left")  # store ids are non-null here
     return (f.groupBy("region_id", month_start("work_date").alias("month"))
             .agg(F.approx_count_distinct("store_id", rsd).cast("double").alias("buyers")))
 
@@ -207,9 +207,10 @@ def approx_order_value_quantiles(spark: SparkSession, root: str, accuracy: int =
     is at most n / ``accuracy``.
     """
     t = Tables(spark, root)
-    forms = kept_forms(t.order_forms).where(F.col("sum_money").isNotNull()).select("store_id", "work_date", "sum_money")
+    forms = kept_forms(t.order_forms).where(F.col("sum_money").isNotNull()).select(
+        "instance_id", "store_id", "work_date", "sum_money")
     region = store_attribute(t.outlets, "region_id").withColumnRenamed("store_id", "_sid")
-    f = forms.join(region, forms["store_id"] == region["_sid"], "left")
+    f = lookup(forms, region, "store_id", "_sid", ["instance_id"])
     q = F.percentile_approx("sum_money", [0.5, 0.9], accuracy)
     agg = f.groupBy("region_id", month_start("work_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_orders"), q.alias("_q"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
 from ..operators.aggregates import total
+from ..operators.joins import lookup
 from ..sources.tables import Tables
 from .facts import store_attribute
 
@@ -25,7 +26,7 @@ def receivables_detail(spark: SparkSession, root: str, npp_id: str | None = None
     # fixed SKU list (tens of rows, does not grow with the data): a bounded broadcast
     prods = F.broadcast(t.products.where(F.col("product_id").isNotNull()).dropDuplicates(["product_id"])
                         .select(F.col("product_id").alias("_pid"), "product_lb"))
-    out = b.join(stores, b["store_id"] == stores["_sid"], "left").join(prods, b["product_id"] == prods["_pid"], "left")
+    out = lookup(b, stores, "store_id", "_sid", ["balance_id"]).join(prods, F.col("product_id") == prods["_pid"], "left")
     return out.select("balance_id", "work_date", "npp_id", "store_id", "store_lb", "product_id", "product_lb",
                       "received", "returned", "money", "discount", "paymented", "balance_now", "work_date_last")
 

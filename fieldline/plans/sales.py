@@ -14,6 +14,7 @@ from ..functions.numbers import ratio
 from ..functions.calendar import month_start, week_of_month, week_of_year, weekday_abbr
 from ..operators.aggregates import subtotals, total
 from ..operators.filters import in_period, not_test_store
+from ..operators.joins import lookup
 from ..sources.tables import Tables
 from .facts import facts_of_kept, kept_forms, latest_outlets, load_order_facts, store_attribute
 
@@ -151,7 +152,7 @@ def buyer_mix_days(forms: DataFrame, outlets: DataFrame) -> DataFrame:
     f = forms.where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull()).select(
         "work_date", "staff_id", "store_id")
     types = store_type_of(outlets).withColumnRenamed("store_id", "_sid")
-    f = f.join(types, f["store_id"] == types["_sid"], "left").drop("_sid")
+    f = lookup(f, types, "store_id", "_sid", ["staff_id", "work_date"])
     agg = f.groupBy("work_date", "staff_id", "store_type_id").agg(F.count_distinct("store_id").alias("n_stores"))
     day_total = F.sum("n_stores").over(Window.partitionBy("work_date", "staff_id"))
     return agg.withColumn("pct", ratio("n_stores", day_total))

@@ -2,7 +2,9 @@
 
 All jobs run on the session they are given. ``build_session`` is a convenience for
 scripts and tests; it sets the options the library's plans assume: UTC session time,
-adaptive query execution with skew-join splitting and partition coalescing.
+adaptive query execution with skew-join splitting and partition coalescing, and the
+RocksDB state store for streaming state that may outgrow executor memory. A cluster
+session should carry the same settings.
 """
 
 from __future__ import annotations
@@ -18,7 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # streaming state on local disk of each executor, checkpointed as changelogs
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
