@@ -235,3 +235,15 @@ def live_staff(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return live_staff_rows(t.staff_roster).select(
         "staff_id", "username", "user_role", "region_id", "supasm_id", "suprsm_id", "supsd_id", "npp_id")
+
+
+def return_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Returned value and quantity per reason and month, with the reason's share of the month's value."""
+    t = Tables(spark, root)
+    r = live_rows(t.return_forms).dropDuplicates()
+    g = (r.groupBy(month_start("work_date").alias("month"), F.trim("reason").alias("reason"))
+         .agg(total("money_total").alias("money_total"), total("product_qty").alias("product_qty"),
+              F.count_distinct("instance_id").alias("n_forms"), F.count_distinct("store_id").alias("n_stores")))
+    # the window runs over the aggregate (months x reasons)
+    month_total = F.sum("money_total").over(Window.partitionBy("month"))
+    return g.withColumn("pct_value", ratio("money_total", month_total))

@@ -143,3 +143,16 @@ LIVE_STAFF = """
 SELECT staff_id, username, user_role, region_id, supasm_id, suprsm_id, supsd_id, npp_id FROM staff_roster
 WHERE marked_as_deleted = 0 AND starts_with(username, 'fs')
   AND coalesce(lower(trim(staff_status)) <> 'inactive', true)"""
+
+RETURN_REASONS = """
+WITH g AS (
+  SELECT date_trunc('month', work_date)::DATE AS month, trim(reason) AS reason,
+         CAST(coalesce(sum(money_total), 0) AS DECIMAL(18,2)) AS money_total,
+         CAST(coalesce(sum(product_qty), 0) AS DECIMAL(18,2)) AS product_qty,
+         count(DISTINCT instance_id) AS n_forms, count(DISTINCT store_id) AS n_stores
+  FROM (SELECT DISTINCT * FROM return_forms WHERE marked_as_deleted = 0 AND starts_with(username, 'fs'))
+  GROUP BY ALL)
+SELECT *, CASE WHEN sum(money_total) OVER (PARTITION BY month) = 0 THEN NULL
+               ELSE round_even(money_total::DOUBLE * 100 / (sum(money_total) OVER (PARTITION BY month))::DOUBLE, 2)
+          END AS pct_value
+FROM g"""

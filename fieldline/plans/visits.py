@@ -166,3 +166,40 @@ def route_legs(spark: SparkSession, root: str) -> DataFrame:
     return legs.withColumn("km", haversine_km(F.col("gps_lat"), F.col("gps_lon"), F.col("next_lat"), F.col("next_lon"))).select(
         "salerep_id", "day", "seq", "store_id", "gps_lat", "gps_lon", "next_store_id", "next_lat", "next_lon", "km")
 
+
+
+def store_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and rep: visit days, average and longest gap in days, and the scheduled gap.
+
+    Gaps are days between consecutive visit days of the same rep at the same store
+    (a window per store and rep, whose size is bounded by the calendar). The
+    scheduled gap is 7 divided by the number of scheduled weekdays for that pair.
+    """
+    t = Tables(spark, root)
+    days = (_visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
+            .select("store_id", "staff_id", "work_date").distinct())
+    w = Window.partitionBy("store_id", "staff_id").orderBy("work_date")
+    gaps = days.withColumn("_gap", F.datediff("work_date", F.lag("work_date").over(w)))
+    per = gaps.groupBy("store_id", "staff_id").agg(
+        F.count(F.lit(1)).alias("n_visit_days"), F.avg("_gap").alias("avg_gap_days"),
+        F.max("_gap").cast("int").alias("max_gap_days"))
+    plan = (schedule(t.outlets).where(F.col("day").isin("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"))
+            .groupBy(F.col("store_id").alias("_sid"), F.col("salerep_id").alias("_rep"))
+            .agg(F.count(F.lit(1)).alias("planned_days")))
+    out = per.join(plan, (per["store_id"] == plan["_sid"]) & (per["staff_id"] == plan["_rep"]), "left")
+    return out.select("store_id", "staff_id", "n_visit_days", "avg_gap_days", "max_gap_days",
+                      F.coalesce("planned_days", F.lit(0)).cast("bigint").alias("planned_days"),
+                      F.when(F.col("planned_days") > 0, F.lit(7.0) / F.col("planned_days")).alias("planned_gap_days"))
+
+
+def visit_route_km(spark: SparkSession, root: str) -> DataFrame:
+    """Per rep and day: check-ins with coordinates, and the great-circle distance between them in time order."""
+    t = Tables(spark, root)
+    v = (_visits(t).where(F.col("staff_id").isNotNull() & F.col("gps_lat").isNotNull() & F.col("gps_lon").isNotNull()
+                          & (F.col("gps_lat") != 0) & (F.col("gps_lon") != 0))
+         .select("staff_id", "work_date", "starttime", "instance_id", "gps_lat", "gps_lon"))
+    w = Window.partitionBy("staff_id", "work_date").orderBy("starttime", "instance_id")
+    legs = v.withColumn("_km", haversine_km(F.lag("gps_lat").over(w), F.lag("gps_lon").over(w),
+                                            F.col("gps_lat"), F.col("gps_lon")))
+    return legs.groupBy("staff_id", "work_date").agg(
+        F.count(F.lit(1)).alias("n_checkins"), F.coalesce(F.sum("_km"), F.lit(0.0)).alias("km"))

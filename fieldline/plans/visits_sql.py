@@ -83,3 +83,25 @@ SELECT salerep_id, day, seq, store_id, gps_lat, gps_lon, next_store_id, next_lat
        2 * 6371.0 * asin(sqrt(pow(sin(radians(next_lat - gps_lat) / 2), 2)
          + cos(radians(gps_lat)) * cos(radians(next_lat)) * pow(sin(radians(next_lon - gps_lon) / 2), 2))) AS km
 FROM l"""
+
+STORE_VISIT_GAPS = "WITH " + SCHEDULE_CTE + "," + LIVE_VISITS_CTE + """,
+d AS (SELECT DISTINCT store_id, staff_id, work_date FROM visits WHERE staff_id IS NOT NULL AND store_id IS NOT NULL),
+g AS (SELECT *, datediff('day', lag(work_date) OVER (PARTITION BY store_id, staff_id ORDER BY work_date), work_date) AS gap FROM d),
+per AS (SELECT store_id, staff_id, count(*) AS n_visit_days, avg(gap) AS avg_gap_days,
+               CAST(max(gap) AS INTEGER) AS max_gap_days FROM g GROUP BY ALL),
+p AS (SELECT store_id, salerep_id, count(*) AS planned_days FROM sched
+      WHERE day IN ('Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun') GROUP BY ALL)
+SELECT per.store_id, per.staff_id, n_visit_days, avg_gap_days, max_gap_days,
+       CAST(coalesce(planned_days, 0) AS BIGINT) AS planned_days,
+       CASE WHEN planned_days > 0 THEN 7.0 / planned_days END AS planned_gap_days
+FROM per LEFT JOIN p ON per.store_id = p.store_id AND per.staff_id = p.salerep_id"""
+
+VISIT_ROUTE_KM = "WITH " + LIVE_VISITS_CTE + """,
+v AS (SELECT staff_id, work_date, starttime, instance_id, gps_lat, gps_lon FROM visits
+      WHERE staff_id IS NOT NULL AND gps_lat IS NOT NULL AND gps_lon IS NOT NULL AND gps_lat <> 0 AND gps_lon <> 0),
+l AS (SELECT *, lag(gps_lat) OVER w AS plat, lag(gps_lon) OVER w AS plon FROM v
+      WINDOW w AS (PARTITION BY staff_id, work_date ORDER BY starttime, instance_id))
+SELECT staff_id, work_date, count(*) AS n_checkins,
+       coalesce(sum(2 * 6371.0 * asin(sqrt(pow(sin(radians(gps_lat - plat) / 2), 2)
+         + cos(radians(plat)) * cos(radians(gps_lat)) * pow(sin(radians(gps_lon - plon) / 2), 2)))), 0.0) AS km
+FROM l GROUP BY ALL"""
