@@ -44,33 +44,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, streaming progress and state tables.
+    """The shared folder for checkpoints, taken from the session's ``spark.checkpoint.dir``.
 
-    Taken from ``spark.checkpoint.dir`` when the cluster sets it. When it is unset
-    (local runs and tests) a folder under the session's warehouse directory is used,
-    which on a cluster is itself shared storage. The choice is written back so that
-    ``DataFrame.checkpoint`` uses the same folder.
+    When the setting is absent (a bare local session) a folder under the session's
+    warehouse directory is used. ``DataFrame.checkpoint`` is pointed at the same folder
+    if the context has none yet.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_fieldline_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
+# optional setting: where jobs keep their outputs, progress and state (default: the checkpoint folder)
+JOBS_DIR_SETTING = "spark.fieldline.jobsDir"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
-    """A sub-folder of the checkpoint root for one job's progress and state."""
-    root = checkpoint_root(spark).rstrip("/")
-    return "/".join([root, *parts])
+    """A sub-folder for one job's outputs, progress and state, on shared storage."""
+    base = spark.conf.get(JOBS_DIR_SETTING, None) or checkpoint_root(spark)
+    return "/".join([base.rstrip("/"), *parts])
 
 
 def cut_lineage(df, eager: bool = True):
