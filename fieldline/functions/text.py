@@ -133,3 +133,22 @@ def merge_tokens(cols, extra=None, sep: str = " ") -> Column:
     if extra is not None:
         arr = F.concat(arr, F.filter(_c(extra), lambda t: t.isNotNull()))
     return F.array_join(F.array_distinct(arr), sep)
+
+
+def explode_tokens(df, col: str, out: str, sep: str = " "):
+    """One row per non-empty token of a multi-select text column."""
+    return df.withColumn(out, F.explode(tokens(col, sep)))
+
+
+def flags_to_tokens(cols, labels, sep: str = " ") -> Column:
+    """Space-joined labels of the flag columns that are non-null (in the given order); none gives null."""
+    joined = F.concat_ws(sep, *[F.when(_c(c).isNotNull(), F.lit(lb)) for c, lb in zip(cols, labels)])
+    return F.nullif(joined, F.lit(""))
+
+
+def tokens_to_flags(col, values, sep: str = " ") -> dict[str, Column]:
+    """One 0/1 column per value (``value`` -> flag) and ``frequency``: distinct listed values present."""
+    tok = tokens(col, sep)
+    flags = {v: F.array_contains(tok, v).cast("int") for v in values}
+    flags["frequency"] = F.size(F.array_distinct(F.filter(tok, lambda x: x.isin(*values)))).cast("int")
+    return flags

@@ -103,3 +103,64 @@ def concat_group(df: DataFrame, keys: Sequence[str], text: Column, order: Sequen
     return df.groupBy(*keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda s: s["_t"]),
                      sep).alias(out))
+
+
+def tally(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFrame:
+    """Row counts per group."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
+def distinct_counts(df: DataFrame, keys: Sequence[str], cols: dict[str, str]) -> DataFrame:
+    """Exact distinct non-null values per group: ``{output name: column}``."""
+    return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(n) for n, c in cols.items()])
+
+
+def conditional_counts(df: DataFrame, keys: Sequence[str], counts: dict[str, Column],
+                       distinct: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
+    """Counts of rows meeting a predicate, and distinct values among such rows, per group.
+
+    ``counts`` maps an output name to a predicate; ``distinct`` maps an output name
+    to (predicate, column).
+    """
+    aggs = [F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in counts.items()]
+    for n, (p, c) in (distinct or {}).items():
+        aggs.append(F.count_distinct(F.when(p, F.col(c))).alias(n))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def group_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Mean, minimum and maximum of ``col`` per group (nulls skipped)."""
+    c = F.col(col)
+    return df.groupBy(*keys).agg(F.avg(c.cast("double")).alias(f"{col}_mean"), F.min(c).alias(f"{col}_min"),
+                                 F.max(c).alias(f"{col}_max"))
+
+
+def densify(df: DataFrame, keys: Sequence[str], values: DataFrame, col: str) -> DataFrame:
+    """Every distinct key of ``df`` paired with every value of ``values[col]``.
+
+    ``values`` must be small and bounded (a fixed list such as the product master):
+    it is gathered into one array row, broadcast and exploded next to each key, so
+    no shuffle and no unbounded cross join is involved.
+    """
+    arr = values.where(F.col(col).isNotNull()).agg(F.collect_set(col).alias("_vals"))
+    return (df.select(*keys).distinct().join(F.broadcast(arr), F.lit(True), "inner")
+            .select(*keys, F.explode("_vals").alias(col)))
+
+
+def order_rows(df: DataFrame, keys: Sequence[str | Column], descending: Sequence[bool] | None = None) -> DataFrame:
+    """Multi-key sort, either direction per key, nulls last."""
+    descending = descending or [False] * len(keys)
+    cols = []
+    for k, d in zip(keys, descending):
+        c = F.col(k) if isinstance(k, str) else k
+        cols.append(c.desc_nulls_last() if d else c.asc_nulls_last())
+    return df.orderBy(*cols)
+
+
+def order_hierarchy(df: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Order subtotal rows next to their group: each level key, with its subtotal row last.
+
+    Rows of a subtotal carry nulls in the keys below their level, so sorting every
+    key ascending with nulls last puts each subtotal right after its detail rows.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in levels])

@@ -26,10 +26,13 @@ def flatten_nested(levels: Sequence[DataFrame], child_key: str = "_PARENT_AURI",
     """Follow the parent chain of a multi-level form: level k+1's ``child_key`` to level k's ``parent_key``."""
     out = levels[0]
     for i, child in enumerate(levels[1:], start=1):
+        # each level's own key is renamed so the next level joins to the right parent
         c = child.withColumnRenamed(child_key, f"_parent_{i}")
-        out = out.join(c, out[parent_key] == c[f"_parent_{i}"], how).drop(f"_parent_{i}")
         if parent_key in child.columns:
-            out = out.drop(out[parent_key]) if False else out
+            c = c.withColumnRenamed(parent_key, f"_key_{i}")
+        out = out.join(c, out[parent_key] == c[f"_parent_{i}"], how).drop(f"_parent_{i}")
+        if f"_key_{i}" in c.columns:
+            out = out.drop(parent_key).withColumnRenamed(f"_key_{i}", parent_key)
     return out
 
 

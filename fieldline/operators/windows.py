@@ -107,3 +107,13 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], o
     j = local.join(offsets, cond, "inner")
     return (j.withColumn(out, (F.col("_off") + F.col("_local")).cast("long"))
             .drop("_part", "_local", "_off", "_o_part", *[f"_o_{i}" for i in range(len(keys))]))
+
+
+def overlay(base: DataFrame, edits: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
+    """Union in which an edited record replaces the base record of the same key.
+
+    Among several edits of one key the first by ``order`` wins.
+    """
+    tagged = base.withColumn("_edit", F.lit(0)).unionByName(edits.withColumn("_edit", F.lit(1)),
+                                                            allowMissingColumns=True)
+    return keep_one(tagged, keys, [F.col("_edit").desc(), *(order or [])]).drop("_edit")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import address, clean_phone, fold_accents, nfc, squish, tokens
+from ..functions.text import (address, clean_phone, flags_to_tokens, fold_accents, nfc, squish, tokens,
+                              tokens_to_flags)
 from ..operators.filters import not_test_store
 from ..operators.graph import components
 from ..operators.quality import Rule, in_allowed, known_in, not_null, unique_within, violations
@@ -49,7 +50,6 @@ def prepare_upload(upload: DataFrame, staff: DataFrame) -> DataFrame:
     """Master-ready records from uploaded sheet rows (see ``prepare_outlet_upload``)."""
     u = clean_cells(upload).where(F.col("store_lb").isNotNull() & F.col("city_id").isNotNull()
                                   & F.col("username").isNotNull())
-    days = F.concat_ws(" ", *[F.when(F.col(c).isNotNull(), F.lit(d)) for d, c in zip(WEEKDAYS, WEEKDAY_COLS)])
     status = F.col("store_status")
     u = u.select(
         "upload_id", "row_no", "uploaded_at", "store_id", "store_lb",
@@ -58,7 +58,7 @@ def prepare_upload(upload: DataFrame, staff: DataFrame) -> DataFrame:
         F.coalesce("store_owner_name", F.lit(".")).alias("store_owner_name"),
         clean_phone("store_phone").alias("store_phone"),
         F.when(status.isNull() | (status == "ON1/2"), F.lit("ON")).otherwise(status).alias("store_status"),
-        F.nullif(days, F.lit("")).alias("visitday_id"), "username")
+        flags_to_tokens(WEEKDAY_COLS, WEEKDAYS).alias("visitday_id"), "username")
     reps = (staff.where(F.col("username").isNotNull() & F.col("staff_id").isNotNull())
             .groupBy(F.upper("username").alias("_user")).agg(F.min("staff_id").alias("salerep_id")))
     u = u.join(reps, u["username"] == reps["_user"], "left").drop("_user")
@@ -347,10 +347,9 @@ def visitday_flags(spark: SparkSession, root: str) -> DataFrame:
     """Weekday flags and weekly visit frequency of each store schedule."""
     t = Tables(spark, root)
     d = t.outlets.select("store_id", "visitday_id").distinct()
-    tok = tokens("visitday_id")
-    flags = {d_.lower(): F.array_contains(tok, d_).cast("int") for d_ in WEEKDAYS}
-    freq = F.size(F.array_distinct(F.filter(tok, lambda x: x.isin(*WEEKDAYS)))).cast("int")
-    return d.select("store_id", "visitday_id", *[v.alias(k) for k, v in flags.items()], freq.alias("frequency"))
+    flags = tokens_to_flags("visitday_id", WEEKDAYS)
+    return d.select("store_id", "visitday_id", *[flags[w].alias(w.lower()) for w in WEEKDAYS],
+                    flags["frequency"].alias("frequency"))
 
 
 def store_viewer_list(spark: SparkSession, root: str) -> DataFrame:

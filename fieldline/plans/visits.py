@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import weekday_abbr
-from ..functions.text import tokens
+from ..functions.text import explode_tokens, tokens
+from ..operators.aggregates import densify
 from ..operators.filters import live_rows
 from ..operators.windows import last_event_date
 from ..sources.tables import Tables
@@ -23,8 +24,7 @@ EARTH_RADIUS_KM = 6371.0
 def schedule(outlets: DataFrame) -> DataFrame:
     """Distinct (salerep_id, store_id, day) from every store row's visit-day tokens."""
     s = outlets.where(F.col("visitday_id").isNotNull() & F.col("salerep_id").isNotNull())
-    return (s.select("salerep_id", "store_id", F.explode(tokens("visitday_id")).alias("day"))
-            .distinct())
+    return explode_tokens(s, "visitday_id", "day").select("salerep_id", "store_id", "day").distinct()
 
 
 def visit_compliance(spark: SparkSession, root: str) -> DataFrame:
@@ -117,10 +117,8 @@ def no_purchase_by_sku(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.sum("product_qty").alias("_qty")))
     key_rows = (_visits(t).select(*keys).unionByName(per_sku.select(*keys))
                 .where(F.col("store_id").isNotNull()).distinct())
-    # the SKU list is bounded by the product master (tens of SKUs): one array row
-    skus = per_sku.where(F.col("product_id").isNotNull()).agg(F.collect_set("product_id").alias("_skus"))
-    dense = key_rows.join(F.broadcast(skus), F.lit(True), "inner").select(
-        *keys, F.explode("_skus").alias("product_id"))
+    # the SKU list is bounded by the product master (tens of SKUs)
+    dense = densify(key_rows, keys, per_sku.select("product_id"), "product_id")
     bought = per_sku.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
     b = bought.select(*[F.col(k).alias(f"_b_{k}") for k in keys + ["product_id"]], "_qty")
     cond = [dense[k].eqNullSafe(b[f"_b_{k}"]) for k in keys + ["product_id"]]

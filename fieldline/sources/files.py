@@ -100,3 +100,24 @@ def read_uploads(spark: SparkSession, path: str, fmt: str = "csv", schema: T.Str
         reader = reader.schema(schema)
     df = reader.format(fmt).load(path)
     return df.withColumn("upload_id", F.col("_metadata.file_path"))
+
+
+def read_form(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Form export as CSV: every column read as text, then cast leniently to ``schema``.
+
+    Quoted multi-line cells are supported; a value that does not convert becomes
+    null instead of failing the job.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    raw = (spark.read.schema(text).option("header", True).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            cols.append(c.alias(f.name))
+        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            cols.append(F.try_to_timestamp(c).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
