@@ -65,15 +65,21 @@ def remap_ids(df: DataFrame, mapping: DataFrame, col: str, old: str, new: str, o
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Full outer join of aggregates of one grain, matching null keys to null keys."""
-    out = frames[0]
-    for f in frames[1:]:
-        r = f.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in f.columns if c not in keys])
-        cond = [out[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-        j = out.join(r, cond, "full")
-        out = j.select(*[F.coalesce(out[k], r[f"_r_{k}"]).alias(k) for k in keys],
-                       *[c for c in j.columns if c not in keys and not c.startswith("_r_")])
-    return out
+    """Full outer alignment of aggregates of one grain; null keys match null keys.
+
+    Every frame must be unique on ``keys`` and carry its own measure columns. The
+    result equals chained full outer joins on ``keys`` (null-safe), computed as one
+    union and one grouped pass: a single shuffle however many frames there are.
+    """
+    measures = []
+    for f in frames:
+        measures += [c for c in f.columns if c not in keys and c not in measures]
+    stacked = None
+    for f in frames:
+        part = f.select(*keys, *[(F.col(m) if m in f.columns else F.lit(None)).alias(m) for m in measures])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    # each key occurs at most once per frame, so each measure has at most one non-null value
+    return stacked.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
 def without(df: DataFrame, other: DataFrame, on) -> DataFrame:

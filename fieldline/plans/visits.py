@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import weekday_abbr
 from ..functions.text import explode_tokens, tokens
-from ..operators.aggregates import densify
 from ..operators.filters import live_rows
 from ..operators.windows import last_event_date
 from ..sources.tables import Tables
@@ -109,23 +108,32 @@ def no_purchase_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def no_purchase_by_sku(spark: SparkSession, root: str) -> DataFrame:
-    """Per visit or order key and SKU, the SKUs the store did not buy, with its last purchase."""
+    """Per visit or order key and SKU, the SKUs the store did not buy, with its last purchase.
+
+    Everything is joined per key (tens of thousands of rows per scale unit), and the
+    key x SKU rows are produced last, map-side, as the SKUs missing from the key's
+    set of bought SKUs; the dense product is never shuffled.
+    """
     t = Tables(spark, root)
     keys = ["store_id", "staff_id", "work_date"]
-    # one aggregate over the facts feeds the keys, the SKU list and the bought quantities
+    # one aggregate over the facts feeds the keys, the SKU list and the bought SKUs
     per_sku = (load_order_facts(spark, root).groupBy(*keys, "product_id")
                .agg(F.sum("product_qty").alias("_qty")))
     key_rows = (_visits(t).select(*keys).unionByName(per_sku.select(*keys))
                 .where(F.col("store_id").isNotNull()).distinct())
-    # the SKU list is bounded by the product master (tens of SKUs)
-    dense = densify(key_rows, keys, per_sku.select("product_id"), "product_id")
-    bought = per_sku.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-    b = bought.select(*[F.col(k).alias(f"_b_{k}") for k in keys + ["product_id"]], "_qty")
-    cond = [dense[k].eqNullSafe(b[f"_b_{k}"]) for k in keys + ["product_id"]]
-    missing = dense.join(b, cond, "left").where(F.coalesce(F.col("_qty"), F.lit(0)) == 0)
+    bought = (per_sku.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+                            & F.coalesce(F.col("_qty") != 0, F.lit(False)))
+              .groupBy(*keys).agg(F.collect_set("product_id").alias("_bought")))
+    # the SKU list is bounded by the product master (tens of SKUs): one array row
+    skus = per_sku.where(F.col("product_id").isNotNull()).agg(F.array_sort(F.collect_set("product_id")).alias("_skus"))
+    b = bought.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_bought")
+    per_key = key_rows.join(b, [key_rows[k].eqNullSafe(b[f"_b_{k}"]) for k in keys], "left")
     lp = last_purchase_by_day(_purchase_events(t), key_rows.select("store_id", "work_date"))
-    out = missing.join(lp, (missing["store_id"] == lp["_p_store"]) & (missing["work_date"] == lp["_p_date"]), "left")
-    return out.select(*keys, "product_id", "last_purchase")
+    per_key = per_key.join(lp, (per_key["store_id"] == lp["_p_store"]) & (per_key["work_date"] == lp["_p_date"]),
+                           "left")
+    per_key = per_key.join(F.broadcast(skus), F.lit(True), "inner")
+    missing = F.array_except("_skus", F.coalesce("_bought", F.array().cast("array<string>")))
+    return per_key.select(*keys, F.explode(missing).alias("product_id"), "last_purchase")
 
 
 def last_purchase_by_day(events: DataFrame, days: DataFrame) -> DataFrame:
