@@ -61,16 +61,38 @@ def exclude_test_rows(df: DataFrame, store_col: str = "store_id", prefix: str =
     return live_rows(df, prefix).where(not_test_store(store_col, test_prefix))
 
 
-def in_period(df: DataFrame, col: str, first=None, last=None) -> DataFrame:
-    """Inclusive date range; a range whose start is after its end keeps nothing."""
+def in_period(df: DataFrame, col: str, first=None, last=None, year: int | None = None,
+              month: int | None = None, week_of_month: int | None = None,
+              months: tuple | None = None) -> DataFrame:
+    """Rows whose date ``col`` falls in the period.
+
+    ``first``/``last``: inclusive dates (a range whose start is after its end keeps
+    nothing). ``year`` and ``month``: a calendar month (or year). ``week_of_month``:
+    the Sunday-start calendar row 1-6 within that month. ``months``: an inclusive
+    range of months as (first 'yyyy-MM', last 'yyyy-MM'). Every predicate is on the
+    raw column or a range of it, so it reaches the scan.
+    """
+    from ..functions.calendar import week_of_month as wom
+
     c = F.col(col)
-    if first is not None and last is not None:
-        return df.where(c.between(F.to_date(F.lit(str(first))), F.to_date(F.lit(str(last))))
-                        & (F.to_date(F.lit(str(first))) <= F.to_date(F.lit(str(last)))))
+    if first is not None and last is not None and str(first) > str(last):
+        return df.where(F.lit(False))
     if first is not None:
-        return df.where(c >= F.to_date(F.lit(str(first))))
+        df = df.where(c >= F.to_date(F.lit(str(first))))
     if last is not None:
-        return df.where(c <= F.to_date(F.lit(str(last))))
+        df = df.where(c <= F.to_date(F.lit(str(last))))
+    if year is not None and month is not None:
+        start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+        df = df.where((c >= start) & (c <= F.last_day(start)))
+    elif year is not None:
+        df = df.where((c >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+                      & (c <= F.make_date(F.lit(year), F.lit(12), F.lit(31))))
+    if week_of_month is not None:
+        df = df.where(wom(c) == week_of_month)
+    if months is not None:
+        lo = F.to_date(F.lit(f"{months[0]}-01"))
+        hi = F.last_day(F.to_date(F.lit(f"{months[1]}-01")))
+        df = df.where((c >= lo) & (c <= hi))
     return df
 
 

@@ -132,10 +132,7 @@ def selected_order_facts(spark: SparkSession, root: str, first=None, last=None,
     from ..operators.filters import in_selection
 
     t = Tables(spark, root)
-    facts = load_order_facts(spark, root)
-    if first is not None and last is not None and str(first) > str(last):
-        facts = facts.where(F.lit(False))
-    facts = in_period(facts, "work_date", first, last)
+    facts = in_period(load_order_facts(spark, root), "work_date", first, last)
     attrs = (latest_outlets(t.outlets, tie="store_type_id", cols=["region_id", "store_type_id"])
              .select(F.col("store_id").alias("_sid"), "region_id", "store_type_id"))
     facts = facts.join(attrs, facts["store_id"] == attrs["_sid"], "left").drop("_sid")

@@ -78,13 +78,14 @@ def kpi_by_manager(spark: SparkSession, root: str, level: str = "ASM") -> DataFr
 TREND_MONTHS = [(y, m) for y in (2018, 2019) for m in range(1, 13)]
 
 
-def kpi_trend_matrix(spark: SparkSession, root: str, months=None) -> DataFrame:
-    """Staff x month revenue matrix; one fixed column ``mYYYY_MM`` per month."""
+def kpi_trend_matrix(spark: SparkSession, root: str, months=None, measure: str = "revenue") -> DataFrame:
+    """Staff x month matrix of one KPI (revenue by default); one fixed column ``mYYYY_MM`` per month."""
     months = months or TREND_MONTHS
     k = rep_monthly_kpis(spark, root).withColumn("_ym", F.col("year") * 100 + F.col("month"))
+    typ = k.schema[measure].dataType.simpleString()
     wide = pivot_measures(
         k, ["staff_id"], "_ym", [y * 100 + m for y, m in months],
-        {"revenue": lambda hit: F.sum(F.when(hit, F.col("revenue"))).cast("decimal(18,2)")},
+        {measure: lambda hit: F.sum(F.when(hit, F.col(measure))).cast(typ)},
         name=lambda v, _: f"m{v // 100}_{v % 100:02d}")
     return wide
 

@@ -23,17 +23,22 @@ def _facts(spark, root, first=None, last=None) -> DataFrame:
     return in_period(load_order_facts(spark, root), "work_date", first, last)
 
 
-def sales_by_sku(facts: DataFrame) -> DataFrame:
-    """Per assigned rep, store and SKU: distinct orders, quantity, gross and net."""
-    return (facts.where(F.col("product_id").isNotNull())
+def sales_by_sku(facts: DataFrame, credit: str = "assigned") -> DataFrame:
+    """Per rep, store and SKU: distinct orders, quantity, gross and net.
+
+    ``credit='assigned'`` credits sales to the store's assigned rep (``salerep_id``);
+    ``credit='seller'`` to the rep who took the order (reported in ``salerep_id``).
+    """
+    f = facts if credit == "assigned" else facts.withColumn("salerep_id", F.col("staff_id"))
+    return (f.where(F.col("product_id").isNotNull())
             .groupBy("salerep_id", "store_id", "product_id")
             .agg(F.count_distinct("sales_code").alias("n_orders"), total("product_qty").alias("qty"),
                  total("product_total_money").alias("revenue"),
                  total("pro_money_payment").alias("revenue_ck")))
 
 
-def store_sales_by_sku(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
-    return sales_by_sku(_facts(spark, root, first, last))
+def store_sales_by_sku(spark: SparkSession, root: str, first=None, last=None, credit: str = "assigned") -> DataFrame:
+    return sales_by_sku(_facts(spark, root, first, last), credit)
 
 
 def sales_subtotals(facts: DataFrame, staff: DataFrame) -> DataFrame:
@@ -89,17 +94,18 @@ def stores_without_sales(spark: SparkSession, root: str, first=None, last=None)
             .select("store_id", "store_lb", "salerep_id", "city_id", "store_type_id"))
 
 
-def sell_through(spark: SparkSession, root: str) -> DataFrame:
-    """Sold minus counted shelf stock per rep, store, SKU and month, driven by sales."""
+def sell_through(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Sold minus counted shelf stock per rep, store, SKU and month (or day), driven by sales."""
     t = Tables(spark, root)
     keys = ["staff_id", "store_id", "product_id", "month"]
+    bucket = month_start if grain == "month" else (lambda c: F.col(c))
     sales = (load_order_facts(spark, root)
              .where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-             .withColumn("month", month_start("work_date"))
+             .withColumn("month", bucket("work_date"))
              .groupBy(*keys).agg(total("product_qty").alias("sold")))
     stock = (t.store_audits.where(F.col("form") == "stock").dropDuplicates()
              .where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
-             .withColumn("month", month_start("work_date"))
+             .withColumn("month", bucket("work_date"))
              .groupBy(*keys).agg(total(F.col("qty").cast("decimal(18,2)")).alias("counted")))
     out = sales.join(stock, keys, "left").withColumn("counted", F.coalesce("counted", F.lit(0)).cast("decimal(18,2)"))
     return out.select(*keys, "sold", "counted", (F.col("sold") - F.col("counted")).cast("decimal(18,2)").alias("diff"))

@@ -100,3 +100,16 @@ def test_nested_form_and_alignment(spark):
     m = spark.createDataFrame([("old", "new"), ("old", "newer")], "o string, n string")
     ids = spark.createDataFrame([("old",), ("x",), (None,)], "sid string")
     assert sorted(map(str, [r.sid for r in remap_ids(ids, m, "sid", "o", "n").collect()])) == ["None", "new", "x"]
+
+
+def test_period_filters(spark):
+    from fieldline.operators.filters import in_period
+
+    df = spark.createDataFrame([(dt.date(2018, 9, 1),), (dt.date(2018, 9, 2),), (dt.date(2018, 10, 1),),
+                                (dt.date(2019, 9, 2),)], "d date")
+    assert in_period(df, "d", "2018-09-02", "2018-09-01").count() == 0
+    assert in_period(df, "d", "2018-09-01", "2018-09-30").count() == 2
+    assert in_period(df, "d", year=2018, month=9).count() == 2
+    assert in_period(df, "d", year=2018).count() == 3
+    assert in_period(df, "d", year=2018, month=9, week_of_month=2).count() == 1
+    assert in_period(df, "d", months=("2018-09", "2018-10")).count() == 3
