@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import (address, clean_phone, flags_to_tokens, fold_accents, nfc, squish, tokens,
-                              tokens_to_flags)
+from ..functions.text import (address, clean_phone, flags_to_tokens, fold_accents, merge_tokens, nfc, squish,
+                              tokens, tokens_to_flags)
 from ..operators.filters import not_test_store
 from ..operators.graph import components
 from ..operators.quality import Rule, in_allowed, known_in, not_null, unique_within, violations
@@ -144,6 +144,8 @@ def allocate_store_ids(spark: SparkSession, root: str) -> DataFrame:
 MERGE_FIELDS = ["store_lb", "store_type_id", "store_phone", "store_status", "visitday_id", "salerep_id"]
 MERGE_COLUMNS = ["store_id", "action", "store_lb", "city_id", "salerep_id", "store_type_id", "store_phone",
                  "store_status", "visitday_id", "update_hour", "update_time_off"]
+# further upload fields a newly inserted store takes (an update keeps the master's)
+INSERT_FIELDS = ["store_add", "store_owner_name", "region_id"]
 
 
 def merge_master(master: DataFrame, prepared: DataFrame, stamp: DataFrame) -> DataFrame:
@@ -162,8 +164,10 @@ def merge_master(master: DataFrame, prepared: DataFrame, stamp: DataFrame) -> Da
          .join(reps.withColumn("_in_rep", F.lit(True)), master["salerep_id"] == F.col("_r"), "left")
          .withColumn("_scope", F.coalesce(F.col("_in_city") & F.col("_in_rep"), F.lit(False))))
     mcols = ["store_id", "city_id", "update_hour", "update_time_off"] + MERGE_FIELDS
-    m = m.select(*[F.col(c).alias(f"m_{c}") for c in mcols], "_scope")
-    u = up.select(*[F.col(c).alias(f"u_{c}") for c in ["store_id", "city_id"] + MERGE_FIELDS])
+    carried = [c for c in master.columns if c not in mcols and c not in MERGE_COLUMNS]
+    m = m.select(*[F.col(c).alias(f"m_{c}") for c in mcols + carried], "_scope")
+    ucols = ["store_id", "city_id"] + MERGE_FIELDS + [c for c in INSERT_FIELDS if c in prepared.columns]
+    u = up.select(*[F.col(c).alias(f"u_{c}") for c in ucols])
     j = m.join(u, m["m_store_id"] == u["u_store_id"], "full")
     # the run time is a one-row table joined to every row: a bounded broadcast
     j = j.join(F.broadcast(stamp.select("_t")), F.lit(True), "inner")
@@ -184,21 +188,41 @@ def merge_master(master: DataFrame, prepared: DataFrame, stamp: DataFrame) -> Da
     fields["store_status"] = (F.when(a.isin("update", "insert"), F.col("u_store_status"))
                               .when(a == "off", F.lit("OFF")).otherwise(F.col("m_store_status")))
     changed_off = (a == "off") & ~already_off
+    ucols_set = {f"u_{c}" for c in ucols}
     out = j.select(
         F.coalesce("m_store_id", "u_store_id").alias("store_id"), "action",
         F.when(a == "insert", F.col("u_city_id")).otherwise(F.col("m_city_id")).alias("city_id"),
         *[v.alias(k) for k, v in fields.items()],
         F.when(a.isin("update", "insert") | changed_off, run_time).otherwise(F.col("m_update_hour")).alias("update_hour"),
-        F.when(changed_off, run_time).otherwise(F.col("m_update_time_off")).alias("update_time_off"))
-    return out.select(*MERGE_COLUMNS)
+        F.when(changed_off, run_time).otherwise(F.col("m_update_time_off")).alias("update_time_off"),
+        *[(F.when(a == "insert", F.col(f"u_{c}")).otherwise(F.col(f"m_{c}")) if f"u_{c}" in ucols_set
+           else F.col(f"m_{c}")).alias(c) for c in carried])
+    return out.select(*MERGE_COLUMNS, *carried)
 
 
 def refresh_managers(merged: DataFrame, staff: DataFrame) -> DataFrame:
-    """Manager columns and the viewer list of each store from its rep's staff row."""
-    s = (staff.where(F.col("staff_id").isNotNull()).dropDuplicates(["staff_id"])
-         .select(F.col("staff_id").alias("_rep"), F.col("supasm_id").alias("asm_id"),
-                 F.col("suprsm_id").alias("rsm_id")))
-    return merged.join(s, merged["salerep_id"] == s["_rep"], "left").drop("_rep")
+    """Manager ids and the viewer usernames of each store, from its rep's staff row.
+
+    ``supall_id`` is the ordered distinct list of the usernames of the rep, its area
+    and regional managers and its director, then every active director and admin.
+    """
+    s = staff.where(F.col("staff_id").isNotNull()).dropDuplicates(["staff_id"])
+    user = s.select(F.col("staff_id").alias("_uid"), F.col("username").alias("_uname"))
+    mgr = s.select(F.col("staff_id").alias("_rep"), F.col("username").alias("_u_rep"),
+                   F.col("supasm_id").alias("_asm"), F.col("suprsm_id").alias("_rsm"), F.col("supsd_id").alias("_sd"))
+    for role in ("asm", "rsm", "sd"):
+        u = user.select(F.col("_uid").alias(f"_{role}_id"), F.col("_uname").alias(f"_u_{role}"))
+        mgr = mgr.join(u, mgr[f"_{role}"] == u[f"_{role}_id"], "left").drop(f"_{role}_id")
+    # active directors and admins: bounded by the roster's senior roles, one array row
+    senior = (s.where(F.col("user_role").isin("SD", "ADMIN") & F.coalesce(F.col("staff_status") != "Inactive", F.lit(True))
+                      & F.col("username").isNotNull())
+              .agg(F.array_sort(F.collect_set("username")).alias("_senior")))
+    out = merged.drop("asm_id", "rsm_id", "supall_id").join(mgr, merged["salerep_id"] == mgr["_rep"], "left")
+    out = out.join(F.broadcast(senior), F.lit(True), "left")
+    viewers = merge_tokens(["_u_rep", "_u_asm", "_u_rsm", "_u_sd"], F.coalesce("_senior", F.array().cast("array<string>")))
+    return (out.withColumn("asm_id", F.col("_asm")).withColumn("rsm_id", F.col("_rsm"))
+            .withColumn("supall_id", F.nullif(viewers, F.lit("")))
+            .drop("_rep", "_u_rep", "_asm", "_rsm", "_sd", "_u_asm", "_u_rsm", "_u_sd", "_senior"))
 
 
 def upload_with_ids(upload: DataFrame, outlets: DataFrame, staff: DataFrame) -> DataFrame:
@@ -217,8 +241,8 @@ def merge_outlet_master(spark: SparkSession, root: str, run_time=None, out: str
     """
     t = Tables(spark, root)
     upload = t.outlet_uploads
-    bad = upload_rule_violations(upload, t.outlets, t.staff_roster).select("upload_id").distinct()
     if reject_invalid:
+        bad = upload_rule_violations(upload, t.outlets, t.staff_roster).select("upload_id").distinct()
         upload = upload.join(bad, "upload_id", "left_anti")
     master = latest_outlets(t.outlets, tie="salerep_id")
     prepared = upload_with_ids(upload, t.outlets, t.staff_roster)
@@ -229,6 +253,9 @@ def merge_outlet_master(spark: SparkSession, root: str, run_time=None, out: str
     merged = merge_master(master, prepared, stamp)
     snapshot = refresh_managers(merged, t.staff_roster)
     target = out or job_folder(spark, "store_master", root_tag(root))
+    # the upload's violations are recorded first, next to the snapshot they led to
+    upload_rule_violations(t.outlet_uploads, t.outlets, t.staff_roster).write.mode("overwrite").parquet(
+        target.rstrip("/") + "_violations")
     snapshot.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*MERGE_COLUMNS)
 

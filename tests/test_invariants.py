@@ -106,3 +106,23 @@ def test_plan_shape(spark, root, name, fn):
     plan = qe.optimizedPlan().toString()
     if name not in NFC_USERS:
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_merge_writes_a_full_snapshot(spark, root, tmp_path):
+    t = Tables(spark, root)
+    out = str(tmp_path / "master")
+    result = masterdata.merge_outlet_master(spark, root, out=out)
+    snap = spark.read.parquet(out)
+    assert set(t.outlets.columns) <= set(snap.columns)
+    assert snap.count() == result.count() == snap.select("store_id").distinct().count()
+    viol = spark.read.parquet(out + "_violations")
+    assert viol.count() == masterdata.upload_violations(spark, root).count()
+    # kept stores keep their other master columns unchanged
+    kept = snap.where("action = 'keep'").select("store_id", "store_add", "store_owner_name", "gps_lat")
+    latest = facts.latest_outlets(t.outlets, tie="salerep_id").select("store_id", "store_add", "store_owner_name",
+                                                                       "gps_lat")
+    assert kept.exceptAll(latest).count() == 0
+    # every store with a known rep lists that rep's username among its viewers
+    users = t.staff_roster.select(F.col("staff_id").alias("salerep_id"), "username")
+    listed = snap.join(users, "salerep_id").where(~F.array_contains(F.split("supall_id", " "), F.col("username")))
+    assert listed.count() == 0
