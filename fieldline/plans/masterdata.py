@@ -505,3 +505,16 @@ def duplicate_store_clusters(spark: SparkSession, root: str) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("member").alias("store_id"), F.col("label").alias("cluster_id"),
                                               "size")
 
+
+
+def duplicate_store_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate duplicates as group membership: (rule, key, store_id, group_size).
+
+    Every set of two or more stores agreeing on all fields of a rule is one group,
+    listed once per member. This says the same as the candidate pairs, but its size
+    grows linearly with the stores, not with the square of a group's size.
+    """
+    t = Tables(spark, root)
+    k = match_keys(t.outlets)
+    sizes = k.groupBy("rule", "key").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
+    return k.join(sizes, ["rule", "key"]).select("rule", "key", "store_id", "group_size")

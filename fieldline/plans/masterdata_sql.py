@@ -254,3 +254,14 @@ WITH s AS (SELECT DISTINCT store_id, """ + ", ".join(
     f"SELECT a.store_id AS store_id_a, b.store_id AS store_id_b, '{rule}' AS rule FROM s a JOIN s b ON "
     + " AND ".join(f"a.{c} = b.{c}" for c in cols) + " WHERE a.store_id < b.store_id"
     for rule, cols in DUPLICATE_RULES.items())
+
+
+DUPLICATE_STORE_GROUPS = """
+WITH s AS (SELECT DISTINCT store_id, """ + ", ".join(
+    f"{_norm(c)} AS {c}" for c in ["store_lb", "store_add", "store_phone", "store_type_id", "visitday_id"]) + """
+           FROM outlets WHERE store_id IS NOT NULL),
+k AS (""" + "\nUNION\n".join(
+    f"SELECT DISTINCT store_id, '{rule}' AS rule, CAST(to_json([" + ", ".join(cols) + "]) AS VARCHAR) AS key FROM s WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in cols) for rule, cols in DUPLICATE_RULES.items()) + """),
+g AS (SELECT rule, key, count(*) AS group_size FROM k GROUP BY ALL HAVING count(*) > 1)
+SELECT k.rule, k.key, k.store_id, g.group_size FROM k JOIN g USING (rule, key)"""
