@@ -22,11 +22,12 @@ from ..operators.joins import lookup
 from ..operators.windows import keep_one
 from ..sources.tables import Tables
 
-# Order of preference among versions of one order: latest submission first
-# (a missing submission time ranks lowest), then the greatest form id.
 def latest_version_order() -> list[Column]:
+    """Preference among versions of one order: latest submission first (a missing
+    submission time ranks lowest), then the greatest form id."""
     return [F.col("submission_date").desc_nulls_last(), F.col("instance_id").desc()]
 
+
 FACT_COLUMNS = [
     "sales_code", "instance_id", "line_no", "channel", "staff_id", "store_id", "work_date",
     "starttime", "product_id", "categ_id", "product_qty", "product_total_money",
@@ -42,17 +43,13 @@ def kept_forms(order_forms: DataFrame) -> DataFrame:
     return keep_one(live_rows(order_forms), ["sales_code"], latest_version_order())
 
 
-def live_visits(visit_checkins: DataFrame) -> DataFrame:
-    """Undeleted check-ins of production accounts, exact repeats once."""
-    return live_rows(visit_checkins).dropDuplicates()
-
-
 def latest_outlets(outlets: DataFrame, tie: str | None = None, cols=None) -> DataFrame:
     """One outlets row per ``store_id``: greatest ``update_hour``, then smallest ``tie`` (nulls last)."""
     order: list[Column] = [F.col("update_hour").desc_nulls_last()]
     if tie:
         order.append(F.col(tie).asc_nulls_last())
-    src = outlets if cols is None else outlets.select("store_id", "update_hour", *[c for c in cols if c not in ("store_id", "update_hour")])
+    keep = [c for c in (cols or []) if c not in ("store_id", "update_hour")]
+    src = outlets if cols is None else outlets.select("store_id", "update_hour", *keep)
     return keep_one(src.where(F.col("store_id").isNotNull()), ["store_id"], order)
 
 

@@ -329,8 +329,9 @@ def export_outlet_master_csv(spark: SparkSession, root: str, out: str | None = N
 def schedule_template(spark: SparkSession, root: str) -> DataFrame:
     """The current active master in the upload sheet layout, one row per store."""
     t = Tables(spark, root)
-    live = t.outlets.where(F.col("marked_as_deleted") == 0)
-    cur = current_rows(live).where(F.col("store_status").isin(*ACTIVE_STATUSES) & not_test_store("store_id"))
+    # the store's current rows decide: a store whose latest version is deleted stays out
+    cur = current_rows(t.outlets).where((F.col("marked_as_deleted") == 0) & F.col("store_status").isin(*ACTIVE_STATUSES)
+                                        & not_test_store("store_id"))
     cur = cur.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("store_id"))).where(F.col("_n") == 1)
     users = (t.staff_roster.where(F.col("staff_id").isNotNull()).dropDuplicates(["staff_id"])
              .select(F.col("staff_id").alias("_sid"), "username"))

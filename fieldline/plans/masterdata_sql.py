@@ -150,10 +150,11 @@ SELECT """ + ", ".join(f"coalesce({c}, '') AS {c}" for c in [
 FROM cur"""
 
 SCHEDULE_TEMPLATE = """
-WITH d AS (SELECT DISTINCT * FROM outlets WHERE marked_as_deleted = 0),
+WITH d AS (SELECT DISTINCT * FROM outlets),
 cur AS (SELECT * EXCLUDE (top) FROM (SELECT *, max(update_hour) OVER (PARTITION BY store_id) AS top FROM d)
         WHERE update_hour IS NOT DISTINCT FROM top),
-act AS (SELECT * FROM cur WHERE store_status IN ('ON', 'ON1/2') AND NOT starts_with(store_id, 'TEST')),
+act AS (SELECT * FROM cur WHERE marked_as_deleted = 0 AND store_status IN ('ON', 'ON1/2')
+          AND NOT starts_with(store_id, 'TEST')),
 one AS (SELECT * FROM act WHERE store_id IN (SELECT store_id FROM act GROUP BY store_id HAVING count(*) = 1)),
 u AS (SELECT staff_id, any_value(username) AS username FROM staff_roster WHERE staff_id IS NOT NULL GROUP BY staff_id)
 SELECT store_id, store_lb, store_hnumber, store_street, store_ward_lb, store_district_lb, city_id, region_id,
