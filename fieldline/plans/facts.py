@@ -64,19 +64,27 @@ def store_remap(outlets: DataFrame) -> DataFrame:
             .groupBy("store_id").agg(F.min("merged_into").alias("merged_into")))
 
 
+def latest_first(tie: str) -> Column:
+    """Ordering key whose minimum is a store's latest row, ties broken by the smallest ``tie`` (nulls last)."""
+    newest = F.coalesce(-F.unix_micros(F.col("update_hour").cast("timestamp")), F.lit(2 ** 63 - 1))
+    return F.struct(newest, F.col(tie).isNull(), F.col(tie))
+
+
 def store_dimension(outlets: DataFrame) -> DataFrame:
     """Per known store id: the id after one remap hop, and that store's city and rep.
 
-    Built on the store master alone (its size), so fact tables join it once.
+    One grouped pass over the store master gives each id its remap target and its
+    own latest attributes; a second lookup of that small result (one row per store)
+    attaches the target's attributes. Fact tables then join it once.
     """
-    ids = outlets.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-    remap = store_remap(outlets)
-    attrs = latest_outlets(outlets, tie="salerep_id", cols=["city_id", "salerep_id"]).select(
-        F.col("store_id").alias("_target"), "city_id", "salerep_id")
-    mapped = ids.join(remap, "store_id", "left").withColumn(
-        "_target", F.coalesce(F.col("merged_into"), F.col("store_id")))
-    return (mapped.join(attrs, "_target", "left")
-            .select("store_id", F.col("_target").alias("final_store_id"), "city_id", "salerep_id"))
+    per_store = (outlets.where(F.col("store_id").isNotNull()).groupBy("store_id")
+                 .agg(F.min("merged_into").alias("merged_into"),
+                      F.min_by(F.struct("city_id", "salerep_id"), latest_first("salerep_id")).alias("_a")))
+    mapped = per_store.select("store_id", F.coalesce("merged_into", "store_id").alias("final_store_id"))
+    attrs = per_store.select(F.col("store_id").alias("_target"), F.col("_a.city_id").alias("city_id"),
+                             F.col("_a.salerep_id").alias("salerep_id"))
+    return (mapped.join(attrs, mapped["final_store_id"] == attrs["_target"], "left")
+            .select("store_id", "final_store_id", "city_id", "salerep_id"))
 
 
 def enrich_forms(forms: DataFrame, outlets: DataFrame, staff: DataFrame) -> DataFrame:
