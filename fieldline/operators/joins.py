@@ -56,12 +56,13 @@ def enrich(df: DataFrame, dim: DataFrame, on, cols: Sequence[str], rename: dict
 def remap_ids(df: DataFrame, mapping: DataFrame, col: str, old: str, new: str, out: str | None = None) -> DataFrame:
     """One-hop id replacement: ``col`` becomes ``mapping[new]`` where ``mapping[old]`` matches.
 
-    ``mapping`` must be unique on ``old``; the smallest target wins when it is not.
+    The result goes to ``out`` (default: ``col`` itself). When an old id has several
+    targets the smallest wins; ids without a mapping, and nulls, stay as they are.
     """
-    m = mapping.where(F.col(old).isNotNull() & F.col(new).isNotNull()).groupBy(old).agg(F.min(new).alias("_to"))
-    out = out or col
-    j = df.join(m, df[col] == m[old], "left")
-    return j.withColumn(out, F.coalesce(F.col("_to"), df[col])).drop("_to", old) if out != old else j
+    m = (mapping.where(F.col(old).isNotNull() & F.col(new).isNotNull()).groupBy(old)
+         .agg(F.min(new).alias("_to")).withColumnRenamed(old, "_from"))
+    j = df.join(m, df[col] == m["_from"], "left")
+    return j.withColumn(out or col, F.coalesce(F.col("_to"), df[col])).drop("_to", "_from")
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
