@@ -39,11 +39,6 @@ def row_sum(cols) -> Column:
     return out
 
 
-def total(col, cast: str = MONEY) -> Column:
-    """Sum that skips nulls and is 0 when nothing is summed."""
-    return F.coalesce(F.sum(_c(col)), F.lit(0)).cast(cast)
-
-
 def ratio(num, den, scale: float = 100.0, digits: int = 2) -> Column:
     """round half even(num × scale / den, digits); null when den is null or 0."""
     n = _c(num).cast("double")
