@@ -113,10 +113,12 @@ def facts_of_kept(kept: DataFrame, order_lines: DataFrame, outlets: DataFrame,
     forms = enrich_forms(kept, outlets, staff).select(
         "instance_id", "sales_code", "channel", "staff_id", "store_id", "work_date", "starttime",
         "city_id", "salerep_id", "asm_id", "rsm_id")
-    # repeated lines are full copies, so a distinct over the projected columns drops them
-    # (a hash aggregate on the keys, with no per-column buffers)
-    lines = order_lines.select("instance_id", "line_no", "product_id", "product_qty",
-                               "product_total_money", "pro_money_payment").distinct()
+    # repeated lines are full copies, so a distinct over the projected columns drops them.
+    # Partitioning by the form id first means the distinct and the join with the forms
+    # share one shuffle of the line table (the largest table) instead of two.
+    lines = (order_lines.select("instance_id", "line_no", "product_id", "product_qty",
+                                "product_total_money", "pro_money_payment")
+             .repartition("instance_id").distinct())
     # fixed SKU list (tens of rows, does not grow with the data): a bounded broadcast
     cat = F.broadcast(products.select(F.col("product_id").alias("_pid"), "categ_id")
                       .where(F.col("_pid").isNotNull()).dropDuplicates(["_pid"]))
