@@ -224,3 +224,24 @@ def sales_report_bundle(spark: SparkSession, root: str, out: str | None = None,
     out = out or job_folder(spark, "sales_report_bundle")
     counts = write_report(tables, out)
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, rows bigint")
+
+
+def product_month_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and quantity per SKU and month, with the change against the previous month
+    and against the same month a year earlier (percent, null when the earlier value is 0 or absent).
+
+    The comparisons join the monthly aggregate (SKUs x months, small) to itself shifted
+    by one and by twelve months, so months without sales never borrow a neighbour.
+    """
+    agg = (load_order_facts(spark, root).where(F.col("product_id").isNotNull())
+           .groupBy("product_id", month_start("work_date").alias("month"))
+           .agg(total("product_total_money").alias("revenue"), total("product_qty").alias("qty")))
+    prev = agg.select("product_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("_prev"))
+    last_year = agg.select("product_id", F.add_months("month", 12).alias("month"), F.col("revenue").alias("_ly"))
+    out = agg.join(prev, ["product_id", "month"], "left").join(last_year, ["product_id", "month"], "left")
+
+    def change(old):
+        return ratio(F.col("revenue") - F.col(old), F.col(old))
+    return out.select("product_id", "month", "revenue", "qty", F.col("_prev").alias("revenue_prev_month"),
+                      change("_prev").alias("pct_vs_prev_month"), F.col("_ly").alias("revenue_last_year"),
+                      change("_ly").alias("pct_vs_last_year"))

@@ -132,3 +132,17 @@ SELECT store_id, max(work_date) AS last_purchase,
 FROM kept, ref
 WHERE store_id IS NOT NULL AND coalesce(total_money_payment <> 0, true) AND work_date <= ref.as_of
 GROUP BY store_id"""
+
+PRODUCT_MONTH_TREND = "WITH " + FACTS_CTE + """,
+a AS (SELECT product_id, date_trunc('month', work_date)::DATE AS month,
+             CAST(coalesce(sum(product_total_money), 0) AS DECIMAL(18,2)) AS revenue,
+             CAST(coalesce(sum(product_qty), 0) AS DECIMAL(18,2)) AS qty
+      FROM facts WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT a.product_id, a.month, a.revenue, a.qty, p.revenue AS revenue_prev_month,
+       CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL
+            ELSE round_even((a.revenue - p.revenue)::DOUBLE * 100 / p.revenue::DOUBLE, 2) END AS pct_vs_prev_month,
+       y.revenue AS revenue_last_year,
+       CASE WHEN y.revenue IS NULL OR y.revenue = 0 THEN NULL
+            ELSE round_even((a.revenue - y.revenue)::DOUBLE * 100 / y.revenue::DOUBLE, 2) END AS pct_vs_last_year
+FROM a LEFT JOIN a p ON p.product_id = a.product_id AND p.month + INTERVAL 1 MONTH = a.month
+LEFT JOIN a y ON y.product_id = a.product_id AND y.month + INTERVAL 12 MONTH = a.month"""
