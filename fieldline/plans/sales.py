@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import ratio
 from ..functions.calendar import month_start, week_of_month, week_of_year, weekday_abbr
-from ..operators.aggregates import subtotals, total
+from ..operators.aggregates import pivot_measures, subtotals, total
 from ..operators.filters import in_period, not_test_store
 from ..operators.joins import lookup
 from ..sources.tables import Tables
@@ -245,3 +245,25 @@ def product_month_trend(spark: SparkSession, root: str) -> DataFrame:
     return out.select("product_id", "month", "revenue", "qty", F.col("_prev").alias("revenue_prev_month"),
                       change("_prev").alias("pct_vs_prev_month"), F.col("_ly").alias("revenue_last_year"),
                       change("_ly").alias("pct_vs_last_year"))
+
+
+def store_sales_wide(spark: SparkSession, root: str, skus: list[str] | None = None, first=None, last=None) -> DataFrame:
+    """The sales-by-store report in its wide layout: one row per assigned rep and store,
+    and per SKU the columns ``<sku>_orders``, ``<sku>_qty``, ``<sku>_revenue``, ``<sku>_revenue_ck``.
+
+    The SKU list fixes the columns; by default it is the product master's SKUs, a list
+    bounded by the product master (tens of entries), read once. All SKUs and measures come
+    from one aggregate over the long form.
+    """
+    t = Tables(spark, root)
+    if skus is None:
+        skus = sorted(r[0] for r in t.products.where(F.col("product_id").isNotNull())
+                      .select("product_id").distinct().collect())
+    long = sales_by_sku(_facts(spark, root, first, last))
+    measures = {
+        "orders": lambda hit: F.coalesce(F.sum(F.when(hit, F.col("n_orders"))), F.lit(0)).cast("bigint"),
+        "qty": lambda hit: F.sum(F.when(hit, F.col("qty"))).cast("decimal(18,2)"),
+        "revenue": lambda hit: F.sum(F.when(hit, F.col("revenue"))).cast("decimal(18,2)"),
+        "revenue_ck": lambda hit: F.sum(F.when(hit, F.col("revenue_ck"))).cast("decimal(18,2)"),
+    }
+    return pivot_measures(long, ["salerep_id", "store_id"], "product_id", skus, measures)

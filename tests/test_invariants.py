@@ -126,3 +126,14 @@ def test_merge_writes_a_full_snapshot(spark, root, tmp_path):
     users = t.staff_roster.select(F.col("staff_id").alias("salerep_id"), "username")
     listed = snap.join(users, "salerep_id").where(~F.array_contains(F.split("supall_id", " "), F.col("username")))
     assert listed.count() == 0
+
+
+def test_wide_sales_report_matches_long_form(spark, root):
+    long = {(r.salerep_id, r.store_id, r.product_id): r for r in sales.store_sales_by_sku(spark, root).collect()}
+    wide = sales.store_sales_wide(spark, root, skus=["SP007", "SP001", "SP999"])
+    for r in wide.collect():
+        for sku in ("SP007", "SP001", "SP999"):
+            lr = long.get((r.salerep_id, r.store_id, sku))
+            assert getattr(r, f"{sku}_orders") == (lr.n_orders if lr else 0)
+            assert getattr(r, f"{sku}_revenue") == (lr.revenue if lr else None)
+    assert wide.count() == len({(k[0], k[1]) for k in long})
