@@ -39,11 +39,22 @@ def row_sum(cols) -> Column:
     return out
 
 
+def round_half_even(x: Column, digits: int = 2) -> Column:
+    """Half-even rounding of a double at ``digits`` decimals, as SQL engines round doubles:
+    the value times 10^digits is rounded to the nearest integer, ties to even.
+
+    The tie is decided on the double itself, so 1143.215 (stored as 1143.21499...) gives
+    1143.21, the same result as other engines computing in doubles.
+    """
+    m = float(10 ** digits)
+    return F.rint(x.cast("double") * m) / m
+
+
 def ratio(num, den, scale: float = 100.0, digits: int = 2) -> Column:
-    """round half even(num × scale / den, digits); null when den is null or 0."""
+    """round half even(num × scale / den, digits) in doubles; null when den is null or 0."""
     n = _c(num).cast("double")
     d = _c(den).cast("double")
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(F.bround(n * scale / d, digits))
+    return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(round_half_even(n * scale / d, digits))
 
 
 def mask_zero(col) -> Column:

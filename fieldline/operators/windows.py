@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import round_half_even
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -35,7 +37,7 @@ def share_of_total(df: DataFrame, keys: Sequence[str], col: str, out: str, digit
     """Percentage of the partition sum, half-even rounded; null when the sum is 0."""
     tot = F.sum(col).over(Window.partitionBy(*keys)).cast("double")
     v = F.col(col).cast("double")
-    return df.withColumn(out, F.when(tot == 0, None).otherwise(F.bround(v * 100 / tot, digits)))
+    return df.withColumn(out, F.when(tot == 0, None).otherwise(round_half_even(v * 100 / tot, digits)))
 
 
 def last_event_date(df: DataFrame, key: Sequence[str], date: str, flag: str, out: str) -> DataFrame:
@@ -64,15 +66,20 @@ def dense_number(df: DataFrame, order: Sequence[str], out: str = "n", start: Col
                  buckets: int | None = None) -> DataFrame:
     """Number rows 1..n in a global order without a single-partition window.
 
-    Rows are range-partitioned on ``order``, numbered within each partition, and each
-    partition adds the row count of all partitions before it (a small per-partition
-    count table). ``start`` offsets the numbering, for continuing a stored maximum.
+    Rows are range-partitioned on ``order`` and numbered within each partition; each
+    partition then adds the row count of all partitions before it (a small
+    per-partition count table). The partition-numbered rows are checkpointed once,
+    so the numbering and the counts see the same partitions (adaptive execution may
+    coalesce partitions differently in two separately planned branches).
+    ``start`` offsets the numbering, for continuing a stored maximum.
     """
+    from ..session import cut_lineage
+
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    local = cut_lineage(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(
@@ -91,14 +98,18 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], o
     Rows are range-partitioned on (keys, order), so one large group is spread over
     several partitions. Each partition numbers its rows per group; a small table of
     per-(partition, group) counts gives each partition the count of the same
-    group's rows in all earlier partitions, which is added as an offset.
+    group's rows in all earlier partitions, which is added as an offset. As in
+    ``dense_number``, the partition-numbered rows are checkpointed once.
     """
+    from ..session import cut_lineage
+
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     kcols = [F.col(k) for k in keys]
     ranged = df.repartitionByRange(n, *kcols, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
+    # checkpointed once, so the numbering and the counts see the same partitions
+    local = cut_lineage(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order))))
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).select(

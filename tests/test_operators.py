@@ -153,3 +153,30 @@ def test_scope_by_role(spark, user, expected):
     rows = spark.createDataFrame([("R1",), ("R2",), ("R9",)], "staff_id string")
     got = sorted(r.staff_id for r in scope_to_user(rows, staff, user).collect())
     assert got == expected
+
+
+def test_half_even_rounding_follows_the_double(spark):
+    from fieldline.functions.numbers import ratio
+
+    df = spark.createDataFrame([(228643000, 20000000), (1, 8), (3, 8), (1, 0)], "n long, d long")
+    # 1143.215 is stored as 1143.2149...; 12.5 and 37.5 are exact ties that go to even
+    assert [r[0] for r in df.select(ratio("n", "d")).collect()] == [1143.21, 12.5, 37.5, None]
+    assert [r[0] for r in df.select(ratio("n", "d", scale=1.0, digits=1)).collect()][1:3] == [0.1, 0.4]
+
+
+def test_global_numbering_on_wide_rows(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+
+    from fieldline.plans.calls import normalise_calls
+    from fieldline.sources.tables import Tables
+
+    # wide rows: adaptive execution coalesces partitions differently per branch
+    rows = normalise_calls(Tables(spark, os.path.join(data_dir, "sf0.1")).call_log)
+    got = dense_number(rows, ["batch_id", "row_no"], out="keyid")
+    want = rows.withColumn("keyid", F.row_number().over(Window.orderBy("batch_id", "row_no")))
+    assert got.select("keyid").distinct().count() == got.count()
+    a = got.groupBy("batch_id").agg(F.min("keyid"), F.max("keyid"))
+    b = want.groupBy("batch_id").agg(F.min("keyid"), F.max("keyid"))
+    assert a.exceptAll(b).count() == 0
