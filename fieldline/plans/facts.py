@@ -50,9 +50,18 @@ def latest_outlets(outlets: DataFrame, tie: str | None = None, cols=None) -> Dat
         order.append(F.col(tie).asc_nulls_last())
     keep = [c for c in (cols or []) if c not in ("store_id", "update_hour")]
     src = outlets if cols is None else outlets.select("store_id", "update_hour", *keep)
+    # the remaining columns decide any further tie, so a recomputed task picks the same row
+    order += [F.col(c).asc_nulls_last() for c in src.columns
+              if c not in ("store_id", "update_hour", tie) and _orderable(src.schema[c].dataType)]
     return keep_one(src.where(F.col("store_id").isNotNull()), ["store_id"], order)
 
 
+def _orderable(t) -> bool:
+    from pyspark.sql import types as T
+
+    return not isinstance(t, (T.MapType, T.ArrayType, T.StructType))
+
+
 def store_attribute(outlets: DataFrame, col: str) -> DataFrame:
     """``store_id`` -> ``col`` taken from the store's latest row, ties broken by the smallest ``col``."""
     return latest_outlets(outlets, tie=col, cols=[col]).select("store_id", col)
