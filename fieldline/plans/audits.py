@@ -15,7 +15,7 @@ from ..functions.text import decode, media_url
 from ..operators.joins import lookup
 from ..operators.windows import keep_one
 from ..sources.tables import SCHEMAS, Tables
-from .facts import store_attribute
+from .facts import latest_outlets, store_attribute
 
 # form tag -> source name in the merchandising log
 POSM_SOURCES = {"posm_track": "tracking", "posm_check": "monitoring", "posm_handover": "handover"}
@@ -117,9 +117,7 @@ def survey_tables(audits: DataFrame, outlets: DataFrame, staff: DataFrame, by: s
     stores: per audited store its profile and audit count; quiz: answer counts per
     group, question and answer.
     """
-    stores = (outlets.where(F.col("store_id").isNotNull())
-              .transform(lambda o: keep_one(o, ["store_id"], [F.col("update_hour").desc_nulls_last(),
-                                                              F.col("region_id").asc_nulls_last()]))
+    stores = (latest_outlets(outlets, tie="region_id", cols=["store_lb", "store_type_id", "city_id", "region_id"])
               .select(F.col("store_id").alias("_sid"), "store_lb", "store_type_id", "city_id", "region_id"))
     names = (staff.where(F.col("staff_id").isNotNull()).dropDuplicates(["staff_id"])
              .select(F.col("staff_id").alias("_stid"), "staff_lb"))
