@@ -136,12 +136,38 @@ def facts_of_kept(kept: DataFrame, order_lines: DataFrame, outlets: DataFrame,
     return facts.select(*FACT_COLUMNS)
 
 
+# optional setting: a materialised fact table (written by ``write_order_facts``) that the
+# reports read instead of rebuilding the facts from the raw forms
+FACTS_TABLE_SETTING = "spark.fieldline.factsTable"
+
+
 def load_order_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned order-line fact table of the tables under ``root``."""
+    """Cleaned order-line fact table of the tables under ``root``.
+
+    When the session names a materialised fact table, that table is read instead of
+    rebuilding the facts (one scan instead of the form and line shuffles).
+    """
+    stored = spark.conf.get(FACTS_TABLE_SETTING, None)
+    if stored:
+        return spark.read.parquet(stored).select(*FACT_COLUMNS)
     t = Tables(spark, root)
     return order_facts(t.order_forms, t.order_lines, t.outlets, t.staff_roster, t.products)
 
 
+def write_order_facts(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Materialise the fact table once, partitioned by work month, for the reports to share.
+
+    Point ``spark.fieldline.factsTable`` at ``path`` afterwards; the reports then read it.
+    """
+    from ..functions.calendar import month_start
+
+    t = Tables(spark, root)
+    facts = order_facts(t.order_forms, t.order_lines, t.outlets, t.staff_roster, t.products)
+    (facts.withColumn("work_month", month_start("work_date"))
+     .write.mode("overwrite").partitionBy("work_month").parquet(path))
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
 def selected_order_facts(spark: SparkSession, root: str, first=None, last=None, region_id="All",
                          city_id="All", categ_id="All", store_type_id="All", staff_id="All") -> DataFrame:
     """Order facts narrowed by the report filters; the value 'All' disables a filter."""
