@@ -15,7 +15,7 @@ from ..functions.text import explode_tokens, tokens
 from ..operators.filters import live_rows
 from ..operators.windows import last_event_date
 from ..sources.tables import Tables
-from .facts import kept_forms, load_order_facts
+from .facts import kept_forms, latest_outlets, load_order_facts
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -209,3 +209,22 @@ def visit_route_km(spark: SparkSession, root: str) -> DataFrame:
                                             F.col("gps_lat"), F.col("gps_lon")))
     return legs.groupBy("staff_id", "work_date").agg(
         F.count(F.lit(1)).alias("n_checkins"), F.coalesce(F.sum("_km"), F.lit(0.0)).alias("km"))
+
+
+def visit_gps_distance(spark: SparkSession, root: str, far_km: float = 1.0) -> DataFrame:
+    """Per check-in with coordinates: the great-circle distance to its store's recorded position.
+
+    The store position is taken from the store's latest master row with usable
+    coordinates (non-null, non-zero). ``far`` flags check-ins more than ``far_km`` away.
+    """
+    t = Tables(spark, root)
+    usable = (F.col("gps_lat").isNotNull() & F.col("gps_lon").isNotNull() & (F.col("gps_lat") != 0)
+              & (F.col("gps_lon") != 0))
+    pos = (latest_outlets(t.outlets.where(usable), tie="gps_lat", cols=["gps_lat", "gps_lon"])
+           .select(F.col("store_id").alias("_sid"), F.col("gps_lat").alias("store_lat"),
+                   F.col("gps_lon").alias("store_lon")))
+    v = _visits(t).where(usable & F.col("store_id").isNotNull()).select(
+        "instance_id", "staff_id", "store_id", "work_date", "gps_lat", "gps_lon")
+    j = v.join(pos, v["store_id"] == pos["_sid"], "inner")
+    km = haversine_km(F.col("gps_lat"), F.col("gps_lon"), F.col("store_lat"), F.col("store_lon"))
+    return j.select("instance_id", "staff_id", "store_id", "work_date", km.alias("km"), (km > far_km).alias("far"))

@@ -105,3 +105,18 @@ SELECT staff_id, work_date, count(*) AS n_checkins,
        coalesce(sum(2 * 6371.0 * asin(sqrt(pow(sin(radians(gps_lat - plat) / 2), 2)
          + cos(radians(plat)) * cos(radians(gps_lat)) * pow(sin(radians(gps_lon - plon) / 2), 2)))), 0.0) AS km
 FROM l GROUP BY ALL"""
+
+VISIT_GPS_DISTANCE = "WITH " + LIVE_VISITS_CTE + """,
+pos AS (
+  SELECT store_id, gps_lat AS slat, gps_lon AS slon FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY update_hour DESC NULLS LAST, gps_lat ASC NULLS LAST,
+                                 gps_lon ASC NULLS LAST) AS rn
+    FROM outlets WHERE store_id IS NOT NULL AND gps_lat IS NOT NULL AND gps_lon IS NOT NULL
+      AND gps_lat <> 0 AND gps_lon <> 0) WHERE rn = 1),
+d AS (
+  SELECT v.instance_id, v.staff_id, v.store_id, v.work_date,
+         2 * 6371.0 * asin(sqrt(pow(sin(radians(p.slat - v.gps_lat) / 2), 2)
+           + cos(radians(v.gps_lat)) * cos(radians(p.slat)) * pow(sin(radians(p.slon - v.gps_lon) / 2), 2))) AS km
+  FROM visits v JOIN pos p ON v.store_id = p.store_id
+  WHERE v.gps_lat IS NOT NULL AND v.gps_lon IS NOT NULL AND v.gps_lat <> 0 AND v.gps_lon <> 0)
+SELECT *, km > 1.0 AS far FROM d"""
