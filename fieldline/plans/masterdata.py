@@ -157,8 +157,10 @@ def merge_master(master: DataFrame, prepared: DataFrame, stamp: DataFrame) -> Da
     the upload), insert (upload id unknown to the master), keep (everything else,
     and every test store). ``stamp`` is a one-row table whose ``_t`` is the run time.
     """
-    up = keep_one(prepared, ["store_id"], [F.col("uploaded_at").desc_nulls_last(), F.col("row_no").desc_nulls_last(),
-                                           F.col("upload_id").desc_nulls_last()])
+    order = [F.col("uploaded_at").desc_nulls_last(), F.col("row_no").desc_nulls_last()]
+    if "upload_id" in prepared.columns:
+        order.append(F.col("upload_id").desc_nulls_last())
+    up = keep_one(prepared, ["store_id"], order)
     cities = prepared.select(F.col("city_id").alias("_c")).where(F.col("_c").isNotNull()).distinct()
     reps = prepared.select(F.col("salerep_id").alias("_r")).where(F.col("_r").isNotNull()).distinct()
     m = (master.join(cities.withColumn("_in_city", F.lit(True)), master["city_id"] == cities["_c"], "left")

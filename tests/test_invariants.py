@@ -71,7 +71,7 @@ def test_reapplying_an_upload_with_ids_changes_no_business_field(spark, root):
 PLAN_MODULES = [facts, sales, kpis, visits, targets, receivables, audits, calls, masterdata]
 # jobs that write files, and the two whose Unicode normalisation is an Arrow-batched pandas function
 WRITERS = {"sales_report_bundle", "store_survey_report", "append_call_log", "merge_outlet_master",
-           "merge_outlets_by_natural_key", "export_outlet_master_csv", "export_new_stores_json"}
+           "merge_outlets_by_natural_key", "export_outlet_master_csv", "export_new_stores_json", "write_order_facts"}
 NFC_USERS = {"standardise_store_names", "ascii_store_names"}
 
 
