@@ -86,20 +86,23 @@ def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet")
     return counts
 
 
-def read_uploads(spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType | None = None) -> DataFrame:
-    """Scan many uploaded sheets at once, tagging rows with their file as ``upload_id``.
-
-    CSV uploads are read all-text, with multi-line quoted cells; rows keep the
-    file they came from, and ``row_no`` is assigned by ``promote_header`` from the
-    sheet's own row-number column when present.
+def read_uploads(spark: SparkSession, path: str, n_cells: int, sep: str = ",") -> DataFrame:
+    """Uploaded sheets exported as CSV: one row per sheet line, with exact line numbers.
+
+    Each file is one upload (``upload_id`` = its path). A sheet is small, so each file is
+    read whole by one task, which keeps its line order; lines are numbered from 1 with
+    ``posexplode`` and parsed into positional text cells ``c01`` ... ``c<n_cells>``.
+    Files are spread over tasks, so many uploads are read in parallel. Header rows are
+    found afterwards by ``sources.uploads.promote_header``.
     """
-    reader = spark.read
-    if fmt == "csv":
-        reader = reader.option("header", False).option("multiLine", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.format(fmt).load(path)
-    return df.withColumn("upload_id", F.col("_metadata.file_path"))
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("upload_id"), "value"))
+    lines = files.select("upload_id", F.posexplode(F.split("value", r"\r?\n")).alias("_pos", "_line"))
+    lines = lines.where(F.trim("_line") != "")
+    schema = ", ".join(f"c{i:02d} string" for i in range(1, n_cells + 1))
+    parsed = lines.select("upload_id", (F.col("_pos") + 1).cast("long").alias("row_no"),
+                          F.from_csv("_line", schema, {"sep": sep}).alias("_r"))
+    return parsed.select("upload_id", "row_no", "_r.*")
 
 
 def read_form(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

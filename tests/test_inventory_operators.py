@@ -133,3 +133,19 @@ def test_assigned_targets_latest_submission_and_value(spark):
     r = assigned_targets(headers, months, lines, products, facts).first()
     assert (r.target_value, r.target_qty, r.revenue, r.attainment) == (Decimal("40.00"), Decimal("5.00"),
                                                                         Decimal("20.00"), 50.0)
+
+
+def test_upload_intake_and_header_promotion(spark, tmp_path):
+    from fieldline.sources.files import read_uploads
+    from fieldline.sources.uploads import promote_header
+
+    # two made-up sheets: a banner line, the header (columns in different orders), data rows
+    (tmp_path / "a.csv").write_text(
+        "DANH SÁCH KHÁCH HÀNG,,\nTên KH,MÃ KH RTA,Mã Tỉnh/Thành Phố\nNT An,BLM00000001,BLM\nNT Bình,,HVA\n",
+        encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Mã Tỉnh/Thành Phố,Tên KH,Số ĐT\nNGS,NT Chi,0912\n,,\n", encoding="utf-8")
+    raw = read_uploads(spark, str(tmp_path), n_cells=3)
+    got = promote_header(raw).select("row_no", "store_lb", "store_id", "city_id", "store_phone").collect()
+    rows = sorted(tuple(r) for r in got)
+    assert rows == [(2, "NT Chi", None, "NGS", "0912"), (3, "NT An", "BLM00000001", "BLM", None),
+                    (4, "NT Bình", None, "HVA", None)]
