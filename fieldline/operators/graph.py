@@ -1,14 +1,14 @@
-"""Connected components of a membership graph, without materialising pairs.
-
-Members (stores) belong to groups (shared keys); two members are connected when
-they share a group, directly or through a chain. Instead of emitting every pair
-of a group (quadratic in the group's size), labels propagate through the groups:
-each round, a group takes the smallest label of its members and each member the
-smallest label of its groups. Both steps are ordinary aggregates with map-side
-combining, so one very large group costs one aggregate row, not its pairs. The
-loop stops when no label changes; lineage is cut every few rounds by a
-checkpoint to the shared checkpoint folder, so a lost executor never replays the
-whole iteration.
+"""Connected components of links or of shared groups, without materialising pairs.
+
+Links are rewritten round by round until every one points from a member to the smallest
+member of its component. Each round has two steps. In the first, a member hands its
+smallest neighbour to all larger neighbours; in the second, to all smaller ones. Long
+chains shorten by a constant factor each round, so the number of rounds grows with the
+logarithm of the longest chain, and the loop runs until nothing changes.
+
+Both steps are aggregates with map-side combining and joins that adaptive execution can
+split, so a very large group costs one link a member. Each round is written to the shared
+checkpoint folder, so a lost executor never replays the whole iteration.
 """
 
 from __future__ import annotations
@@ -19,24 +19,45 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 
-def components(membership: DataFrame, member: str = "member", group: str = "group",
-               max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
-    """``(member, label)`` where label is the smallest member id of its component.
+def _hand_on(neighbours: DataFrame) -> DataFrame:
+    """``neighbours`` (a, b) with ``m``, the smallest of a and all its b."""
+    smallest = neighbours.groupBy("a").agg(F.min("b").alias("m"))
+    return neighbours.join(smallest.select("a", F.least("a", "m").alias("m")), "a")
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(member, label)`` of every member that stands in a link; label is the smallest of its component.
 
-    ``membership`` holds (member, group) rows; members in no group are absent.
+    Links with a null end are ignored. A link from a member to itself makes it a component.
     """
-    m = membership.select(F.col(member).alias("m"), F.col(group).alias("g")).where(
-        F.col("m").isNotNull() & F.col("g").isNotNull()).distinct()
-    m = cut_lineage(m)
-    labels = m.groupBy("m").agg(F.min("m").alias("label"))
-    for i in range(max_rounds):
-        group_min = m.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        new = m.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "m").where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            labels = new
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    links = cut_lineage(links.distinct())
+    alone = links.where("a = b").select("a").distinct()
+    links = links.where("a > b")
+    before = None
+    while True:
+        # the sum tells two rounds apart whatever the order of their rows
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
             break
-        labels = new
-    return labels.select(F.col("m").alias(member), "label")
+        before = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        up = _hand_on(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
+        down = _hand_on(up)
+        links = cut_lineage(down.select("a", F.col("m").alias("b")).unionByName(down.select(F.col("b").alias("a"), F.col("m").alias("b")))
+                            .where("a > b").distinct())
+    labels = links.select(F.col("a").alias("member"), F.col("b").alias("label"))
+    roots = links.select("b").union(alone).distinct().select(F.col("b").alias("member"), F.col("b").alias("label"))
+    return labels.unionByName(roots).groupBy("member").agg(F.min("label").alias("label"))
+
+
+def components(membership: DataFrame, member: str = "member", group: str = "group") -> DataFrame:
+    """``(member, label)`` where label is the smallest member id of its component.
+
+    ``membership`` holds (member, group) rows. Two members are connected when they share
+    a group, directly or through a chain; members in no group are absent. Each member of
+    a group is linked to the group's smallest, so links grow with the rows, not the pairs.
+    """
+    rows = membership.select(F.col(member).alias("a"), F.col(group).alias("g")).where("a is not null and g is not null").distinct()
+    links = rows.join(rows.groupBy("g").agg(F.min("a").alias("b")), "g")
+    return link_components(links).select(F.col("member").alias(member), "label")

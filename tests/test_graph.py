@@ -46,3 +46,12 @@ def test_duplicate_clusters_match_candidate_pairs(spark):
         pairs = [(r.store_id_a, r.store_id_b) for r in masterdata.duplicate_store_candidates(spark, root).collect()]
         got = {r.store_id: (r.cluster_id, r.size) for r in masterdata.duplicate_store_clusters(spark, root).collect()}
         assert got == union_find(pairs)
+
+
+def test_long_chains_stay_one_component(spark):
+    n = 700
+    # made-up chains: one of 700 members in random order of ids, one of two, and a member alone
+    names = random.Random(3).sample(range(n), n)
+    rows = [(names[i + k], f"g{i}") for i in range(n - 1) for k in (0, 1)] + [(n + 1, "p"), (n + 2, "p"), (n + 5, "q"), (None, "q")]
+    got = {r.member: r.label for r in components(spark.createDataFrame(rows, "member long, group string")).collect()}
+    assert got == {**dict.fromkeys(range(n), 0), n + 1: n + 1, n + 2: n + 1, n + 5: n + 5}
