@@ -14,7 +14,8 @@ Two classes are linked when their sets have a Jaccard similarity of 0.75 or more
    all pairs. Within a cluster, whole shingle sets are compared: exact links. Large
    clusters are dealt out as pairs of blocks.
 
-A pair at the threshold is missed with a chance of about one in a million.
+A pair at the threshold is missed with a chance of about one in a hundred thousand, and
+less the more alike it is.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ WIDTH = 5
 SIMILARITY = 0.75
 TOKENS = 128  # of a signature
 TREES = 12
-BRANCHES = 3
+BRANCHES = 2
 LEVELS = 4
-SMALL_NODE = 200  # classes compared exhaustively
+SMALL_NODE = 1000  # classes compared exhaustively
 ALIKE = 0.56  # share of equal tokens, five deviations under the threshold
 BLOCK = 4000  # classes of a cluster compared at once
 FILTER_SLOTS = 1 << 22
@@ -215,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = cut_lineage(classify(docs))
-    classes = rows.where("class is not null").groupBy("class").agg(F.min("signature").alias("signature"))
+    classes = cut_lineage(rows.where("class is not null").groupBy("class").agg(F.min("signature").alias("signature")))
     clusters = cut_lineage(link_components(similar_classes(classes)))
     # which classes need their sets: a filter of fixed size, exact enough to keep most others out of the shuffle
     slots = clusters.select(F.pmod("member", F.lit(FILTER_SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
