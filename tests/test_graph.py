@@ -3,7 +3,7 @@
 import os
 import random
 
-from fieldline.operators.graph import components
+from fieldline.operators.graph import components, link_components
 from fieldline.plans import masterdata
 
 
@@ -55,3 +55,12 @@ def test_long_chains_stay_one_component(spark):
     rows = [(names[i + k], f"g{i}") for i in range(n - 1) for k in (0, 1)] + [(n + 1, "p"), (n + 2, "p"), (n + 5, "q"), (None, "q")]
     got = {r.member: r.label for r in components(spark.createDataFrame(rows, "member long, group string")).collect()}
     assert got == {**dict.fromkeys(range(n), 0), n + 1: n + 1, n + 2: n + 1, n + 5: n + 5}
+
+
+def test_links_spread_over_tasks_meet(spark):
+    rng = random.Random(5)
+    # made-up links: random ones, a chain, and a member linked to itself
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(140)] + [(i, i + 1) for i in range(400, 480)] + [(999, 999)]
+    links = spark.createDataFrame(pairs, "a long, b long").repartition(8)
+    got = {r.member: r.label for r in link_components(links, links_per_task=40).collect()}
+    assert got == {m: label for m, (label, _) in union_find(pairs).items()}
