@@ -38,7 +38,7 @@ TOKENS = 128  # of a signature
 TREES = 12
 BRANCHES = 2
 LEVELS = 4
-SMALL_NODE = 1000  # classes compared exhaustively
+SMALL_NODE = 2000  # classes compared exhaustively
 ALIKE = 0.56  # share of equal tokens, five deviations under the threshold
 BLOCK = 4000  # classes of a cluster compared at once
 FILTER_SLOTS = 1 << 22
