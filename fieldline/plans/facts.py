@@ -2,7 +2,7 @@
 
 Raw order forms arrive with deleted rows, test accounts, exact repeats and
 re-submissions (a new form with the same ``sales_code``). ``kept_forms`` resolves
-them to one form per order code; ``load_order_facts`` attaches the order lines and
+them to one form per order code; ``order_facts`` attaches the order lines and
 the store, rep and product attributes.
 
 Plan shape: the store and staff lookups happen on the form headers (one row per
@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.calendar import month_start
 from ..operators.filters import in_period, live_rows
 from ..operators.joins import lookup
 from ..operators.windows import keep_one
+from ..session import job_folder, root_tag
 from ..sources.tables import Tables
 
 def latest_version_order() -> list[Column]:
@@ -136,36 +138,23 @@ def facts_of_kept(kept: DataFrame, order_lines: DataFrame, outlets: DataFrame,
     return facts.select(*FACT_COLUMNS)
 
 
-# optional setting: a materialised fact table (written by ``write_order_facts``) that the
-# reports read instead of rebuilding the facts from the raw forms
-FACTS_TABLE_SETTING = "spark.fieldline.factsTable"
-
-
-def load_order_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned order-line fact table of the tables under ``root``.
-
-    When the session names a materialised fact table, that table is read instead of
-    rebuilding the facts (one scan instead of the form and line shuffles).
-    """
-    stored = spark.conf.get(FACTS_TABLE_SETTING, None)
-    if stored:
-        return spark.read.parquet(stored).select(*FACT_COLUMNS)
+def build_order_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned order-line facts of the tables under ``root``, which the reports start from."""
     t = Tables(spark, root)
     return order_facts(t.order_forms, t.order_lines, t.outlets, t.staff_roster, t.products)
 
 
-def write_order_facts(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Materialise the fact table once, partitioned by work month, for the reports to share.
+def load_order_facts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the fact table, partitioned by work month, and return it.
 
-    Point ``spark.fieldline.factsTable`` at ``path`` afterwards; the reports then read it.
+    Without a ``path`` each input folder has a table of its own in the jobs folder. The
+    DataFrame can be given to every report step that takes ``facts``.
     """
-    from ..functions.calendar import month_start
-
-    t = Tables(spark, root)
-    facts = order_facts(t.order_forms, t.order_lines, t.outlets, t.staff_roster, t.products)
+    path = path or job_folder(spark, "order_fact_table", root_tag(root))
+    facts = build_order_facts(spark, root)
     (facts.withColumn("work_month", month_start("work_date"))
      .write.mode("overwrite").partitionBy("work_month").parquet(path))
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return spark.read.schema(facts.schema).parquet(path).select(*FACT_COLUMNS)
 
 
 def selected_order_facts(spark: SparkSession, root: str, first=None, last=None, region_id="All",
@@ -174,7 +163,7 @@ def selected_order_facts(spark: SparkSession, root: str, first=None, last=None,
     from ..operators.filters import in_selection
 
     t = Tables(spark, root)
-    facts = in_period(load_order_facts(spark, root), "work_date", first, last)
+    facts = in_period(build_order_facts(spark, root), "work_date", first, last)
     attrs = (latest_outlets(t.outlets, tie="store_type_id", cols=["region_id", "store_type_id"])
              .select(F.col("store_id").alias("_sid"), "region_id", "store_type_id"))
     facts = facts.join(attrs, facts["store_id"] == attrs["_sid"], "left").drop("_sid")

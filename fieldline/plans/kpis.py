@@ -18,7 +18,7 @@ from ..operators.aggregates import pivot_measures, stack, total
 from ..operators.filters import live_rows, live_staff as live_staff_rows, scope_to_user
 from ..operators.joins import align, lookup
 from ..sources.tables import Tables
-from .facts import kept_forms, load_order_facts, store_attribute
+from .facts import kept_forms, build_order_facts, store_attribute
 
 KEY = ["staff_id", "year", "month"]
 
@@ -58,10 +58,22 @@ def monthly_kpis(facts: DataFrame, forms: DataFrame, returns: DataFrame, visits:
 
 def rep_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return monthly_kpis(load_order_facts(spark, root), kept_forms(t.order_forms), t.return_forms,
+    return monthly_kpis(build_order_facts(spark, root), kept_forms(t.order_forms), t.return_forms,
                         t.visit_checkins)
 
 
+def rep_kpi_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each rep's share of the month's payments, orders and buyers, and orders and buyers a working day."""
+    kpis = rep_monthly_kpis(spark, root)
+    month = Window.partitionBy("year", "month")  # a row for each rep
+    # in decimals, so that a quotient halfway between two roundings is seen as such
+    exact = lambda a, b: F.bround(a.cast("decimal(26,2)") / F.nullif(b, F.lit(0)).cast("decimal(26,2)"), 2).cast("double")
+    share = lambda c: exact(F.col(c) * 100, F.sum(c).over(month))
+    return kpis.select("staff_id", "year", "month", share("payment").alias("pct_payment"), share("n_orders").alias("pct_orders"),
+                       share("n_buyers").alias("pct_buyers"), exact(F.col("n_orders"), F.col("n_work")).alias("orders_avg"),
+                       exact(F.col("n_buyers"), F.col("n_work")).alias("buyers_avg"))
+
+
 def kpi_by_manager(spark: SparkSession, root: str, level: str = "ASM") -> DataFrame:
     """Monthly KPI sums per area ('ASM') or regional ('RSM') manager."""
     col = {"ASM": "supasm_id", "RSM": "suprsm_id"}[level.upper()]

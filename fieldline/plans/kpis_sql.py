@@ -156,3 +156,16 @@ SELECT *, CASE WHEN sum(money_total) OVER (PARTITION BY month) = 0 THEN NULL
                ELSE round_even(money_total::DOUBLE * 100 / (sum(money_total) OVER (PARTITION BY month))::DOUBLE, 2)
           END AS pct_value
 FROM g"""
+
+
+def _share(a: str, b: str) -> str:
+    return f"CASE WHEN {b} <> 0 THEN round_even(CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE), 2) END"
+
+
+REP_KPI_SHARES = f"""
+WITH k AS ({REP_MONTHLY_KPIS}),
+t AS (SELECT *, sum(payment) OVER m AS all_payment, sum(n_orders) OVER m AS all_orders, sum(n_buyers) OVER m AS all_buyers
+      FROM k WINDOW m AS (PARTITION BY year, month))
+SELECT staff_id, year, month, {_share('payment * 100', 'all_payment')} AS pct_payment, {_share('n_orders * 100', 'all_orders')} AS pct_orders,
+       {_share('n_buyers * 100', 'all_buyers')} AS pct_buyers, {_share('n_orders', 'n_work')} AS orders_avg, {_share('n_buyers', 'n_work')} AS buyers_avg
+FROM t"""

@@ -424,6 +424,23 @@ def new_store_approvals(spark: SparkSession, root: str) -> DataFrame:
                     "n_stores")
 
 
+def new_store_list(spark: SparkSession, root: str) -> DataFrame:
+    """Stores opened from the field, with the rep who opened them, their managers and distributor.
+
+    The latest version of a store counts; versions that tie and differ all appear.
+    """
+    t = Tables(spark, root)
+    opened = t.outlets.where(F.col("opened_at").isNotNull() & F.col("store_id").isNotNull())
+    latest = opened.groupBy("store_id").agg(F.max("update_hour").alias("_latest"))
+    opened = opened.join(latest, "store_id").where(F.col("update_hour").eqNullSafe(F.col("_latest")))
+    opened = opened.where((F.col("marked_as_deleted") == 0) & F.col("opened_by").startswith("fs"))
+    people = ["staff_id", "staff_lb", "supasm_lb", "suprsm_lb", "supsd_lb", "npp_id", "npp_lb"]
+    staff = keep_one(t.staff_roster.where(F.col("marked_as_deleted") == 0), ["username"], [F.col("staff_id").asc_nulls_last()])
+    stores = opened.select(F.to_date("opened_at").alias("opened_on"), "approve_status", "store_id", "store_lb", "store_owner_name",
+                           "store_phone", "store_add", "store_district_lb", "region_id", F.col("opened_by").alias("username"))
+    return stores.join(staff.select("username", *people), "username", "left").drop("username").distinct()
+
+
 def manager_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Four copies of each field-opened store: the submitter's own and its managers'."""
     t = Tables(spark, root)

@@ -266,3 +266,15 @@ k AS (""" + "\nUNION\n".join(
     + " AND ".join(f"{c} IS NOT NULL" for c in cols) for rule, cols in DUPLICATE_RULES.items()) + """),
 g AS (SELECT rule, key, count(*) AS group_size FROM k GROUP BY ALL HAVING count(*) > 1)
 SELECT k.rule, k.key, k.store_id, g.group_size FROM k JOIN g USING (rule, key)"""
+
+NEW_STORE_LIST = """
+WITH opened AS (
+  SELECT * FROM outlets WHERE opened_at IS NOT NULL
+  QUALIFY rank() OVER (PARTITION BY store_id ORDER BY update_hour DESC NULLS LAST) = 1),
+staff AS (
+  SELECT * FROM staff_roster WHERE marked_as_deleted = 0
+  QUALIFY row_number() OVER (PARTITION BY username ORDER BY staff_id NULLS LAST) = 1)
+SELECT DISTINCT CAST(o.opened_at AS DATE) AS opened_on, o.approve_status, o.store_id, o.store_lb, o.store_owner_name, o.store_phone,
+       o.store_add, o.store_district_lb, o.region_id, s.staff_id, s.staff_lb, s.supasm_lb, s.suprsm_lb, s.supsd_lb, s.npp_id, s.npp_lb
+FROM opened o LEFT JOIN staff s ON s.username = o.opened_by
+WHERE o.store_id IS NOT NULL AND o.marked_as_deleted = 0 AND o.opened_by LIKE 'fs%'"""

@@ -16,11 +16,11 @@ from ..operators.aggregates import pivot_measures, subtotals, total
 from ..operators.filters import in_period, not_test_store
 from ..operators.joins import lookup
 from ..sources.tables import Tables
-from .facts import facts_of_kept, kept_forms, latest_outlets, load_order_facts, store_attribute
+from .facts import facts_of_kept, kept_forms, latest_outlets, build_order_facts, store_attribute
 
 
 def _facts(spark, root, first=None, last=None) -> DataFrame:
-    return in_period(load_order_facts(spark, root), "work_date", first, last)
+    return in_period(build_order_facts(spark, root), "work_date", first, last)
 
 
 def sales_by_sku(facts: DataFrame, credit: str = "assigned") -> DataFrame:
@@ -71,6 +71,26 @@ def store_sales_subtotals(spark: SparkSession, root: str, first=None, last=None)
     return sales_subtotals(_facts(spark, root, first, last), t.staff_roster)
 
 
+def director_totals(facts: DataFrame, staff: DataFrame) -> DataFrame:
+    """Amounts, reps and stores per sales director of the stores' assigned reps, and a company total."""
+    directors = staff.where(F.col("staff_id").isNotNull()).groupBy(F.col("staff_id").alias("_rep")).agg(F.min("supsd_id").alias("sd_id"))
+    # one row for each rep and store meets the staff table, and feeds both levels
+    stores = facts.groupBy("salerep_id", "store_id").agg(
+        *(F.sum(c).alias(name) for c, name in (("product_total_money", "revenue"), ("pro_money_payment", "revenue_ck"), ("product_qty", "qty"))))
+    stores = lookup(stores, directors, "salerep_id", "_rep", ["store_id"])
+    amounts = [F.count_distinct("salerep_id").alias("n_reps"), F.count_distinct("store_id").alias("n_stores"),
+               *(total(c).alias(c) for c in ("revenue", "revenue_ck", "qty"))]
+    # an aggregate without keys has its row also when there are no sales
+    company = stores.agg(*amounts).select(F.lit(None).cast("string").alias("sd_id"), F.lit(True).alias("is_total"), "*")
+    each = stores.where(F.col("sd_id").isNotNull()).groupBy("sd_id").agg(*amounts)
+    return each.withColumn("is_total", F.lit(False)).select(*company.columns).unionByName(company)
+
+
+def director_sales_totals(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Sales per sales director with the company total."""
+    return director_totals(_facts(spark, root, first, last), Tables(spark, root).staff_roster)
+
+
 def header_totals(forms: DataFrame) -> DataFrame:
     """Order-level amounts per rep and store, each order counted once."""
     return forms.groupBy("staff_id", "store_id").agg(
@@ -99,7 +119,7 @@ def sell_through(spark: SparkSession, root: str, grain: str = "month") -> DataFr
     t = Tables(spark, root)
     keys = ["staff_id", "store_id", "product_id", "month"]
     bucket = month_start if grain == "month" else (lambda c: F.col(c))
-    sales = (load_order_facts(spark, root)
+    sales = (build_order_facts(spark, root)
              .where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
              .withColumn("month", bucket("work_date"))
              .groupBy(*keys).agg(total("product_qty").alias("sold")))
@@ -131,7 +151,7 @@ def sales_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def rep_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, orders and stores per rep and Sunday-start week of the month."""
-    facts = load_order_facts(spark, root).where(F.col("staff_id").isNotNull())
+    facts = build_order_facts(spark, root).where(F.col("staff_id").isNotNull())
     return (facts.groupBy("staff_id", month_start("work_date").alias("month"),
                           week_of_month("work_date").alias("week"))
             .agg(total("product_total_money").alias("revenue"),
@@ -141,7 +161,7 @@ def rep_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Category revenue per month and its share of the month's revenue."""
-    agg = (load_order_facts(spark, root)
+    agg = (build_order_facts(spark, root)
            .groupBy(month_start("work_date").alias("month"), "categ_id")
            .agg(total("product_total_money").alias("revenue")))
     # the window runs over the aggregate (months x categories), not over the facts
@@ -233,7 +253,7 @@ def product_month_trend(spark: SparkSession, root: str) -> DataFrame:
     The comparisons join the monthly aggregate (SKUs x months, small) to itself shifted
     by one and by twelve months, so months without sales never borrow a neighbour.
     """
-    agg = (load_order_facts(spark, root).where(F.col("product_id").isNotNull())
+    agg = (build_order_facts(spark, root).where(F.col("product_id").isNotNull())
            .groupBy("product_id", month_start("work_date").alias("month"))
            .agg(total("product_total_money").alias("revenue"), total("product_qty").alias("qty")))
     prev = agg.select("product_id", F.add_months("month", 1).alias("month"), F.col("revenue").alias("_prev"))
@@ -251,14 +271,14 @@ def store_sales_wide(spark: SparkSession, root: str, skus: list[str] | None = No
     """The sales-by-store report in its wide layout: one row per assigned rep and store,
     and per SKU the columns ``<sku>_orders``, ``<sku>_qty``, ``<sku>_revenue``, ``<sku>_revenue_ck``.
 
-    The SKU list fixes the columns; by default it is the product master's SKUs, a list
-    bounded by the product master (tens of entries), read once. All SKUs and measures come
+    The SKU list fixes the columns; by default it is every SKU in the product master or on
+    an order line, tens of entries. All SKUs and measures come
     from one aggregate over the long form.
     """
     t = Tables(spark, root)
     if skus is None:
-        skus = sorted(r[0] for r in t.products.where(F.col("product_id").isNotNull())
-                      .select("product_id").distinct().collect())
+        sold = t.order_lines.select("product_id").union(t.products.select("product_id"))
+        skus = sorted(r[0] for r in sold.where(F.col("product_id").isNotNull()).distinct().collect())
     long = sales_by_sku(_facts(spark, root, first, last))
     measures = {
         "orders": lambda hit: F.coalesce(F.sum(F.when(hit, F.col("n_orders"))), F.lit(0)).cast("bigint"),

@@ -146,3 +146,12 @@ SELECT a.product_id, a.month, a.revenue, a.qty, p.revenue AS revenue_prev_month,
             ELSE round_even((a.revenue - y.revenue)::DOUBLE * 100 / y.revenue::DOUBLE, 2) END AS pct_vs_last_year
 FROM a LEFT JOIN a p ON p.product_id = a.product_id AND p.month + INTERVAL 1 MONTH = a.month
 LEFT JOIN a y ON y.product_id = a.product_id AND y.month + INTERVAL 12 MONTH = a.month"""
+
+DIRECTOR_SALES_TOTALS = "WITH " + FACTS_CTE + """,
+sd AS (SELECT staff_id, min(supsd_id) AS sd_id FROM staff_roster WHERE staff_id IS NOT NULL GROUP BY ALL),
+f AS (SELECT facts.*, sd.sd_id FROM facts LEFT JOIN sd ON sd.staff_id = facts.salerep_id)
+SELECT sd_id, grouping(sd_id) = 1 AS is_total, count(DISTINCT salerep_id) AS n_reps, count(DISTINCT store_id) AS n_stores,
+       CAST(coalesce(sum(product_total_money), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(pro_money_payment), 0) AS DECIMAL(18,2)) AS revenue_ck,
+       CAST(coalesce(sum(product_qty), 0) AS DECIMAL(18,2)) AS qty
+FROM f GROUP BY GROUPING SETS ((sd_id), ()) HAVING sd_id IS NOT NULL OR grouping(sd_id) = 1"""

@@ -15,7 +15,7 @@ from ..functions.text import explode_tokens, tokens
 from ..operators.filters import live_rows
 from ..operators.windows import last_event_date
 from ..sources.tables import Tables
-from .facts import kept_forms, latest_outlets, load_order_facts
+from .facts import kept_forms, latest_outlets, build_order_facts
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -117,7 +117,7 @@ def no_purchase_by_sku(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     keys = ["store_id", "staff_id", "work_date"]
     # one aggregate over the facts feeds the keys, the SKU list and the bought SKUs
-    per_sku = (load_order_facts(spark, root).groupBy(*keys, "product_id")
+    per_sku = (build_order_facts(spark, root).groupBy(*keys, "product_id")
                .agg(F.sum("product_qty").alias("_qty")))
     key_rows = (_visits(t).select(*keys).unionByName(per_sku.select(*keys))
                 .where(F.col("store_id").isNotNull()).distinct())

@@ -48,7 +48,7 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None, m
     read in name order, hold the rows in that order.
     """
     out = as_text(df.orderBy(*order) if order else df)
-    (out.write.mode(mode).option("header", True).option("emptyValue", "").option("nullValue", "")
+    (out.write.mode(mode).option("header", True).option("emptyValue", "").option("nullValue", "").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
@@ -58,7 +58,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("multiLine", True).csv(path))
+          .option("multiLine", True).option("escape", '"').csv(path))
     return df.fillna("")
 
 
@@ -97,11 +97,13 @@ def read_uploads(spark: SparkSession, path: str, n_cells: int, sep: str = ",") -
     """
     files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("upload_id"), "value"))
-    lines = files.select("upload_id", F.posexplode(F.split("value", r"\r?\n")).alias("_pos", "_line"))
+    # a line break within quotes belongs to its cell
+    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)(?:\r?\n|$)'), F.lit(1))
+    lines = files.select("upload_id", F.posexplode(records).alias("_pos", "_line"))
     lines = lines.where(F.trim("_line") != "")
     schema = ", ".join(f"c{i:02d} string" for i in range(1, n_cells + 1))
     parsed = lines.select("upload_id", (F.col("_pos") + 1).cast("long").alias("row_no"),
-                          F.from_csv("_line", schema, {"sep": sep}).alias("_r"))
+                          F.from_csv("_line", schema, {"sep": sep, "escape": '"', "multiLine": "true"}).alias("_r"))
     return parsed.select("upload_id", "row_no", "_r.*")
 
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.calendar import parse_time
 from ..functions.calls import caller_account, to_seconds
 from ..operators.windows import dense_number
 from ..plans.calls import ANSWERED, normalise_calls
-from ..session import path_exists
-from .common import epoch_sink, latest_per_key, row_hash, run_available, stream_folder, table_stream
+from .common import collect_rows, read_epochs, row_hash, run_available, stream_folder, table_stream
 
 STREAM_HISTORY_COLUMNS = ["keyid", "batch_id", "row_no", "starttime", "ip_acc", "ip_display", "receiver_telno",
                           "call_status", "actual_duration"]
 
 
+KEY_ID = T.StructType([T.StructField("keyid", T.LongType())])
+
+
 def history_sink(spark: SparkSession, history: str):
     """Append each micro-batch to the history, numbering after the earlier epochs' maximum.
 
@@ -24,10 +27,8 @@ def history_sink(spark: SparkSession, history: str):
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = normalise_calls(batch)
-        start = 0
-        if path_exists(spark, history):
-            m = spark.read.parquet(history).where(F.col("epoch") < epoch_id).agg(F.max("keyid")).first()[0]
-            start = int(m or 0)
+        earlier = read_epochs(spark, history, KEY_ID).where(F.col("epoch") < epoch_id)
+        start = int(earlier.agg(F.max("keyid")).first()[0] or 0)
         numbered = dense_number(rows, ["batch_id", "row_no"], out="keyid", start=start)
         numbered.write.mode("overwrite").parquet(f"{history}/epoch={epoch_id}")
     return write
@@ -42,29 +43,13 @@ def stream_call_log_ingest(spark: SparkSession, root: str, max_files_per_trigger
     return spark.read.parquet(history).select(*STREAM_HISTORY_COLUMNS)
 
 
-def stream_agent_talk_time(spark: SparkSession, root: str, late_days: int = 60,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per agent and day: calls, answered calls, answer rate and talk time, kept current.
-
-    The state of an (agent, day) group holds the digests of its distinct rows, so
-    an exported row seen twice counts once; late files for earlier days update
-    their day while it is within ``late_days`` of the newest call seen.
-    """
-    base = stream_folder(spark, "agent_talk_time", root)
+def stream_agent_talk_time(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per agent and day: calls, answered calls, answer rate and talk time, kept current."""
     src = table_stream(spark, root, "call_log", max_files_per_trigger)
-    src = src.withColumn("_h", row_hash(src)).withColumn("_start", parse_time("starttime").cast("timestamp")).where(
-        F.col("_start").isNotNull())
-    answered = F.col("call_status") == ANSWERED
-    talk = F.collect_set(F.when(answered, F.struct(F.col("_h"), to_seconds("actual_duration").alias("t"))))
-    agg = (src.withWatermark("_start", f"{late_days} days")
-           .groupBy(caller_account("out_ipacc").alias("ip_acc"), F.window("_start", "1 day").alias("_w"))
-           .agg(F.size(F.collect_set("_h")).cast("bigint").alias("calls"),
-                F.size(F.collect_set(F.when(answered, F.col("_h")))).cast("bigint").alias("answered"),
-                F.aggregate(talk, F.lit(0).cast("bigint"),
-                            lambda acc, x: acc + F.coalesce(x["t"], F.lit(0)).cast("bigint")).alias("talk_seconds")))
-    agg = agg.select("ip_acc", F.to_date(F.col("_w.start")).alias("day"), "calls", "answered", "talk_seconds")
-    out = f"{base}/updates"
-    run_available(agg, f"{base}/checkpoint", epoch_sink(out), mode="update")
-    final = latest_per_key(spark.read.parquet(out), ["ip_acc", "day"])
-    return final.select("ip_acc", "day", "calls", "answered",
-                        (F.col("answered") / F.col("calls")).cast("double").alias("answer_rate"), "talk_seconds")
+    calls = src.select(row_hash(src).alias("row"), caller_account("out_ipacc").alias("ip_acc"), F.to_date(parse_time("starttime")).alias("day"),
+                       (F.col("call_status") == ANSWERED).alias("answered"), to_seconds("actual_duration").alias("seconds"))
+    rows = collect_rows(calls.where(F.col("day").isNotNull()), stream_folder(spark, "agent_talk_time", root))
+    return (rows.dropDuplicates(["row"]).groupBy("ip_acc", "day")
+            .agg(F.count("*").alias("calls"), F.count_if("answered").alias("answered"),
+                 F.coalesce(F.sum(F.when(F.col("answered"), F.col("seconds"))), F.lit(0)).cast("bigint").alias("talk_seconds"))
+            .select("ip_acc", "day", "calls", "answered", (F.col("answered") / F.col("calls")).cast("double").alias("answer_rate"), "talk_seconds"))

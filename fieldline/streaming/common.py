@@ -4,16 +4,17 @@ Every streaming job here writes through ``foreachBatch`` into an output folder
 with one sub-folder per micro-batch (``epoch=<id>``), overwritten as a whole. A
 micro-batch that is replayed after a failure therefore replaces its own earlier,
 partial output instead of adding to it, which together with the checkpointed
-source offsets and state gives exactly-once output. Readers of the output take,
-per key, the row of the latest epoch.
+source offsets gives exactly-once output. Repeats are removed and totals taken when
+the stored rows are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..session import job_folder, root_tag
+from ..session import job_folder, path_exists, root_tag
 from ..sources.tables import SCHEMAS
 
 
@@ -59,10 +60,20 @@ def run_available(df: DataFrame, checkpoint: str, sink, mode: str = "append") ->
     q.awaitTermination()
 
 
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """From update-mode output (all epochs), the newest row of every key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "epoch")
+def read_epochs(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The micro-batches written so far, with their ``epoch``; none if the first never ended."""
+    schema = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    return spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)
+
+
+def collect_rows(rows: DataFrame, folder: str) -> DataFrame:
+    """Store the rows of a stream that are new since the last run; return all stored so far.
+
+    Nothing is held in streaming state, so a row counts however late it arrives.
+    """
+    spark = rows.sparkSession
+    run_available(rows, f"{folder}/progress", epoch_sink(f"{folder}/rows"))
+    return read_epochs(spark, f"{folder}/rows", rows.schema).drop("epoch")
 
 
 def row_hash(df: DataFrame) -> F.Column:

@@ -11,7 +11,7 @@ from ..operators.windows import keep_one
 from ..plans.facts import facts_of_kept, latest_version_order
 from ..session import job_folder, path_exists, root_tag
 from ..sources.tables import Tables
-from .common import epoch_sink, run_available, stream_folder, table_stream
+from .common import collect_rows, stream_folder, table_stream
 
 FORM_FIELDS = ["instance_id", "submission_date", "staff_id", "work_date", "sum_money", "total_money_payment"]
 
@@ -21,28 +21,15 @@ def _version_key() -> F.Column:
     return F.struct(F.col("submission_date").isNotNull(), F.col("submission_date"), F.col("instance_id"))
 
 
-def stream_daily_sales(spark: SparkSession, root: str, late_days: int = 60,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily sales per rep over streamed order forms, re-submissions folded in.
 
-    The streaming state keeps, per order code and work day, the winning version
-    seen so far; each micro-batch emits the versions it changed. The daily totals
-    are then taken over the winning version of every order code, so a
-    re-submission that arrives later replaces its original. State for a work day
-    is dropped once the stream has moved ``late_days`` past it.
+    Every version of an order is stored; the winning one is chosen when reading, so a
+    re-submission replaces its original whichever arrives first.
     """
-    base = stream_folder(spark, "daily_sales", root)
-    forms = live_rows(table_stream(spark, root, "order_forms", max_files_per_trigger))
-    forms = forms.withColumn("_day_ts", F.col("work_date").cast("timestamp"))
-    versions = (forms.withWatermark("_day_ts", f"{late_days} days")
-                .groupBy("sales_code", F.window("_day_ts", "1 day").alias("_w"))
-                .agg(F.max_by(F.struct(*FORM_FIELDS), _version_key()).alias("v")))
-    versions = versions.select("sales_code", "v.*")
-    out = f"{base}/versions"
-    run_available(versions, f"{base}/checkpoint", epoch_sink(out), mode="update")
-    # the winner over every version ever emitted: associative, so epochs may repeat
-    winners = (spark.read.parquet(out).groupBy("sales_code")
-               .agg(F.max_by(F.struct(*FORM_FIELDS), _version_key()).alias("v")).select("v.*"))
+    forms = live_rows(table_stream(spark, root, "order_forms", max_files_per_trigger)).select("sales_code", *FORM_FIELDS)
+    versions = collect_rows(forms, stream_folder(spark, "daily_sales", root))
+    winners = versions.groupBy("sales_code").agg(F.max_by(F.struct(*FORM_FIELDS), _version_key()).alias("v")).select("v.*")
     return (winners.where(F.col("staff_id").isNotNull()).groupBy("staff_id", "work_date")
             .agg(F.count(F.lit(1)).alias("n_orders"), total("sum_money").alias("sum_money"),
                  total("total_money_payment").alias("total_money_payment")))
@@ -53,12 +40,11 @@ UPSERT_COLUMNS = ["sales_code", "instance_id", "line_no", "staff_id", "store_id"
 
 
 class FactTable:
-    """A versioned order-fact table: ``v=<k>`` folders plus a commit marker per version.
+    """Order forms and their lines as they were submitted: a folder for each batch, with a commit marker.
 
-    A version counts only once its marker is written, after its data, so a batch
-    interrupted before its commit leaves the table as it was; rerunning the batch
-    rewrites the same uncommitted version. The marker records the last submission
-    time (microseconds) the version includes.
+    A batch counts only once its marker is written, after its data, so one that was
+    interrupted leaves the table as it was and is written anew. The marker records the
+    last submission time (microseconds) that the table has taken.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -69,7 +55,7 @@ class FactTable:
         return f"{self.path}/_commits/{k}"
 
     def committed(self) -> int:
-        """Highest committed version (0 when nothing is committed)."""
+        """Number of committed batches."""
         k = 0
         while path_exists(self.spark, f"{self._marker(k + 1)}/_SUCCESS"):
             k += 1
@@ -80,12 +66,16 @@ class FactTable:
             return None
         return self.spark.read.schema("last_submission bigint").json(self._marker(k)).first()["last_submission"]
 
-    def read(self, k: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={k}/{part}")
+    def read(self, part: str, like: DataFrame) -> DataFrame:
+        """The forms or lines of all committed batches."""
+        folders = [f"{self.path}/batch={k}/{part}" for k in range(1, self.committed() + 1)]
+        return self.spark.read.schema(like.schema).parquet(*folders) if folders else like.limit(0)
 
-    def commit(self, k: int, kept: DataFrame, facts: DataFrame, last_submission: int) -> None:
-        kept.write.mode("overwrite").parquet(f"{self.path}/v={k}/kept")
-        facts.write.mode("overwrite").parquet(f"{self.path}/v={k}/facts")
+    def commit(self, forms: DataFrame, lines: DataFrame, last_submission: int) -> None:
+        k = self.committed() + 1
+        forms.write.mode("overwrite").parquet(f"{self.path}/batch={k}/forms")
+        stored = self.spark.read.schema(forms.schema).parquet(f"{self.path}/batch={k}/forms")
+        lines.join(stored.select("instance_id").distinct(), "instance_id", "left_semi").write.mode("overwrite").parquet(f"{self.path}/batch={k}/lines")
         marker = self.spark.createDataFrame([(int(last_submission),)], "last_submission bigint")
         marker.coalesce(1).write.mode("overwrite").json(self._marker(k))
 
@@ -94,52 +84,31 @@ def _submitted_micros() -> F.Column:
     return F.unix_micros(F.col("submission_date").cast("timestamp"))
 
 
-def upsert_batch(table: FactTable, t: Tables, upper: int) -> None:
-    """Merge the forms submitted after the last commit, up to ``upper`` (micros), into the table.
-
-    The winner per order code is the latest version over the previous winners and
-    the new forms. Only order codes whose winner changed have their lines replaced.
-    """
-    k = table.committed()
-    last = table.last_submission(k)
-    forms = live_rows(t.order_forms)
-    sub = _submitted_micros()
-    if last is None:
-        batch = forms.where(F.col("submission_date").isNull() | (sub <= upper))
-    else:
-        batch = forms.where((sub > last) & (sub <= upper))
-    if k == 0:
-        kept = keep_one(batch, ["sales_code"], latest_version_order())
-        facts = facts_of_kept(kept, t.order_lines, t.outlets, t.staff_roster, t.products)
-    else:
-        old_kept = table.read(k, "kept")
-        old_facts = table.read(k, "facts")
-        kept = keep_one(old_kept.unionByName(batch), ["sales_code"], latest_version_order())
-        changed = (kept.join(old_kept.select("sales_code", F.col("instance_id").alias("_old")), "sales_code", "left")
-                   .where(F.col("_old").isNull() | (F.col("_old") != F.col("instance_id"))).drop("_old"))
-        fresh = facts_of_kept(changed, t.order_lines, t.outlets, t.staff_roster, t.products)
-        facts = old_facts.join(changed.select("sales_code"), "sales_code", "left_anti").unionByName(fresh)
-    table.commit(k + 1, kept, facts, upper)
+def unseen_forms(table: FactTable, t: Tables) -> DataFrame:
+    """Live order forms that no committed batch holds, however late they arrived."""
+    forms = live_rows(t.order_forms).where(F.col("instance_id").isNotNull())
+    return forms.join(table.read("forms", t.order_forms).select("instance_id").distinct(), "instance_id", "left_anti").select(*t.order_forms.columns)
 
 
 def upsert_order_facts(spark: SparkSession, root: str, batches: int = 4, path: str | None = None) -> DataFrame:
-    """Keep the order-fact table current by merging submissions in ``batches`` time slices.
+    """Keep the order facts current by adding new submissions in ``batches`` time slices.
 
-    Slice bounds are approximate quantiles of the submission time (a few values)
-    plus the latest submission time, so every form is taken. A rerun continues
-    from the last committed slice and, with nothing new, leaves the table as is.
+    A batch writes its own forms and lines and nothing else. Which version of an order
+    counts, and which store took over a closed one, is decided when the table is read.
+    Slice bounds are approximate quantiles of the submission time of the forms not yet
+    taken; forms without one go with the first slice. A rerun with nothing new leaves the
+    table as it is.
     """
     t = Tables(spark, root)
-    table = FactTable(spark, path or job_folder(spark, "order_facts", root_tag(root)))
-    subs = live_rows(t.order_forms).where(F.col("submission_date").isNotNull()).select(_submitted_micros().alias("us"))
-    qs = subs.approxQuantile("us", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
-    top = subs.agg(F.max("us")).first()[0]
-    bounds = sorted({int(q) for q in qs} | ({int(top)} if top is not None else set()))
-    if not bounds:
-        bounds = [0]
-    for b in bounds:
+    table = FactTable(spark, path or job_folder(spark, "order_submissions", root_tag(root)))
+    new = unseen_forms(table, t).withColumn("_us", _submitted_micros())
+    count, top = new.agg(F.count("*"), F.max("_us")).first()
+    if count:
+        cuts = new.where("_us is not null").approxQuantile("_us", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
         done = table.last_submission(table.committed())
-        if done is not None and b <= done:
-            continue
-        upsert_batch(table, t, b)
-    return table.read(table.committed(), "facts").select(*UPSERT_COLUMNS)
+        for bound in sorted({int(c) for c in cuts} | {top or 0}):
+            batch = unseen_forms(table, t).where(F.coalesce(_submitted_micros() <= bound, F.lit(True)))
+            table.commit(batch, t.order_lines, max(bound, done or 0))
+    kept = keep_one(table.read("forms", t.order_forms), ["sales_code"], latest_version_order())
+    facts = facts_of_kept(kept, table.read("lines", t.order_lines), t.outlets, t.staff_roster, t.products)
+    return facts.select(*UPSERT_COLUMNS)

@@ -5,29 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import epoch_sink, latest_per_key, run_available, stream_folder, table_stream
+from .common import collect_rows, row_hash, stream_folder, table_stream
 
 
-def stream_visit_counts(spark: SparkSession, root: str, late_days: int = 60,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Visits, visited stores and first visit per rep and work day, kept current.
-
-    Repeated check-ins share their form id, so counting distinct form ids counts
-    each visit once; the per-group state is the set of form and store ids of that
-    rep-day, dropped once the stream has moved ``late_days`` past the day.
-    """
-    base = stream_folder(spark, "visit_counts", root)
+def stream_visit_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits, visited stores and first visit per rep and work day, kept current."""
     v = table_stream(spark, root, "visit_checkins", max_files_per_trigger)
-    v = v.where((F.col("marked_as_deleted") == 0) & F.col("staff_id").isNotNull()).withColumn(
-        "_day_ts", F.col("work_date").cast("timestamp"))
-    agg = (v.withWatermark("_day_ts", f"{late_days} days")
-           .groupBy("staff_id", F.window("_day_ts", "1 day").alias("_w"))
-           .agg(F.size(F.collect_set("instance_id")).cast("bigint").alias("n_visits"),
-                F.size(F.collect_set("store_id")).cast("bigint").alias("n_stores"),
-                F.min("starttime").alias("first_visit"),
-                F.min("work_date").alias("work_date")))
-    agg = agg.select("staff_id", "work_date", "n_visits", "n_stores", "first_visit")
-    out = f"{base}/updates"
-    run_available(agg, f"{base}/checkpoint", epoch_sink(out), mode="update")
-    return latest_per_key(spark.read.parquet(out), ["staff_id", "work_date"]).select(
-        "staff_id", "work_date", "n_visits", "n_stores", "first_visit")
+    v = v.withColumn("row", row_hash(v)).where((F.col("marked_as_deleted") == 0) & F.col("staff_id").isNotNull())
+    rows = collect_rows(v.select("row", "staff_id", "work_date", "store_id", "starttime"), stream_folder(spark, "visit_counts", root))
+    return (rows.dropDuplicates(["row"]).groupBy("staff_id", "work_date")
+            .agg(F.count("*").alias("n_visits"), F.count_distinct("store_id").alias("n_stores"), F.min("starttime").alias("first_visit")))

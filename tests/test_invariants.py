@@ -139,18 +139,8 @@ def test_wide_sales_report_matches_long_form(spark, root):
     assert wide.count() == len({(k[0], k[1]) for k in long})
 
 
-def test_reports_read_materialised_facts(spark, root, tmp_path):
-    path = str(tmp_path / "facts")
-    facts.write_order_facts(spark, root, path)
-    built = kpis.rep_monthly_kpis(spark, root)
-    before = rows_of_spark(built)
-    spark.conf.set(facts.FACTS_TABLE_SETTING, path)
-    try:
-        plan = facts.load_order_facts(spark, root)._jdf.queryExecution().optimizedPlan().toString()
-        assert "order_lines" not in plan
-        after = rows_of_spark(kpis.rep_monthly_kpis(spark, root))
-        # reports with a period read the stored table too
-        assert sales.store_sales_by_sku(spark, root, "2019-01-01", "2019-01-31").count() > 0
-    finally:
-        spark.conf.unset(facts.FACTS_TABLE_SETTING)
-    assert sorted(before, key=str) == sorted(after, key=str)
+def test_each_folder_has_its_own_fact_table(spark, root):
+    other = os.path.join(os.path.dirname(root), "sf0.001")
+    first, second = facts.load_order_facts(spark, root), facts.load_order_facts(spark, other)
+    assert sorted(rows_of_spark(first), key=str) == sorted(rows_of_spark(facts.build_order_facts(spark, root)), key=str)
+    assert sorted(rows_of_spark(second), key=str) == sorted(rows_of_spark(facts.build_order_facts(spark, other)), key=str)

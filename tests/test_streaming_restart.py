@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldline.sources.tables import Tables
-from fieldline.streaming import calls
+from fieldline.streaming import calls, sales, streams_sql, visits
 from fieldline.streaming.common import epoch_sink
 
+from .compare import assert_same, duck
+
 
 def test_replayed_epoch_replaces_its_output(spark, tmp_path):
     out = str(tmp_path / "out")
@@ -52,3 +56,40 @@ def test_files_arriving_between_runs(spark, tmp_path):
     # all rows of the first run keep their ids; the new ones come after them
     assert hist.where(F.col("batch_id").isin(batches[half:])).agg(F.min("keyid")).first()[0] > m1
     assert "pin" not in hist.columns
+
+
+@pytest.mark.parametrize("job, table, order, sql", [
+    (visits.stream_visit_counts, "visit_checkins", "work_date", streams_sql.STREAM_VISIT_COUNTS),
+    (sales.stream_daily_sales, "order_forms", "work_date", streams_sql.STREAM_DAILY_SALES),
+    (calls.stream_agent_talk_time, "call_log", "starttime", streams_sql.STREAM_AGENT_TALK_TIME),
+])
+def test_newest_files_first_lose_nothing(spark, tmp_path, job, table, order, sql):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = getattr(Tables(spark, root), table).withColumn("part", F.ntile(5).over(Window.orderBy(F.col(order).desc())))
+    folder = str(tmp_path / f"{table}.parquet")
+    for part in range(1, 6):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(folder)
+        if part == 3:
+            job(spark, str(tmp_path), max_files_per_trigger=1)  # stops here, then goes on with the rest
+    assert_same(job(spark, str(tmp_path), max_files_per_trigger=1), duck(root), sql)
+
+
+def test_forms_that_arrive_late_join_the_facts(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for table in ("order_lines", "outlets", "staff_roster", "products"):
+        os.symlink(f"{root}/{table}.parquet", tmp_path / f"{table}.parquet")
+    forms = Tables(spark, root).order_forms
+    late = F.pmod(F.xxhash64("instance_id"), F.lit(10)) == 0
+    path = str(tmp_path / "order_forms.parquet")
+    forms.where(~late).write.parquet(path)
+    sales.upsert_order_facts(spark, str(tmp_path), batches=2).count()
+    forms.where(late).write.mode("append").parquet(path)
+    assert_same(sales.upsert_order_facts(spark, str(tmp_path), batches=2), duck(root), streams_sql.UPSERT_ORDER_FACTS)
+
+
+def test_history_survives_a_stop_during_its_first_write(spark, tmp_path):
+    history = tmp_path / "history"
+    (history / "epoch=0" / "_temporary").mkdir(parents=True)  # what a stopped writer leaves
+    raw = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).call_log.drop("pin")
+    calls.history_sink(spark, str(history))(raw, 0)
+    assert spark.read.parquet(str(history)).select("keyid").distinct().count() == raw.count()
