@@ -28,6 +28,7 @@ from .word_pieces import CACHED_WORDS, ship_file, tokenizer_file
 
 # a space followed by white space does not start a word of its own
 JOINED_SPACES = re.compile(r" \s|\s $")
+WORDS_AT_ONCE = 1000
 LENGTHS = np.array([[1 + (control >> 2 * k & 3) for k in range(4)] for control in range(256)], np.uint8)
 
 
@@ -59,18 +60,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # in bytes; a byte-level token has a character for each
+        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words behind their space, many in one text, and cut the ids where each word ends."""
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = words[first:first + WORDS_AT_ONCE]
+            ids = np.array(self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = np.cumsum([1 + len(w.encode()) for w in part])
+            cuts = 4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 4
+            packed = ids.tobytes()
+            self.words.update(zip(part, (packed[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. A word begins with its space, where the library cuts as well."""
         apart = [None if JOINED_SPACES.search(t) else t.split(" ") for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = [*{w for words in apart if words for w in words[1:]}.difference(self.words)]
-        self.words.update(zip(new, self._encode([" " + w for w in new])))
+        if not self.words:  # a space at the end of a text
+            self.words[""] = self._encode([" "])[0]
+        self._learn([*{w for words in apart if words for w in words[1:]}.difference(self.words)])
         whole = iter(self._encode([words[0] if words else t for words, t in zip(apart, texts)]))
         return [next(whole) + b"".join(map(self.words.__getitem__, words[1:] if words else ())) for words in apart]
 
@@ -128,8 +143,9 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1, np.int64)
         for batch in batches:
-            for packed, n in zip(batch["ids"], batch["n_tokens"].to_pylist()):
-                seen = np.bincount(unpack(packed, n))
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
+                seen = np.bincount(np.concatenate([unpack(x, n) for x, n in zip(part["ids"], part["n_tokens"].to_pylist())]))
                 if len(seen) > len(table):
                     table = np.pad(table, (0, len(seen) - len(table)))
                 table[:len(seen)] += seen
