@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from .shingles import hash_words, text_slices, window_hashes
 
 WIDTH = 20  # words
-SHARE_BYTES = 16 << 20  # text for each share of the hashes
+SHARE_BYTES = 24 << 20  # text for each share of the hashes
+SETTLED_BYTES = 12 << 20  # text whose repeats a task settles at once
 FIRST_ID = -(1 << 63)  # stands for a null doc_id, so those documents come first
 
 # doc and tie tell a document: its id and a hash of its text
@@ -38,26 +39,36 @@ def _windows(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return window_hashes(hashes, WIDTH)[bounds[:-1][owner] + within], owner
 
 
-def _first_of_each(hashes: np.ndarray, doc: np.ndarray, tie: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _Documents:
+    """The documents of some rows, by a rank in the order of (doc, tie)."""
+
+    def __init__(self, doc: np.ndarray, tie: np.ndarray):
+        order = np.lexsort((tie, doc))
+        new = np.concatenate([[True], (np.diff(doc[order]) != 0) | (np.diff(tie[order]) != 0)])[:len(order)]
+        self.doc, self.tie = doc[order][new], tie[order][new]
+        self.rank = np.empty(len(order), np.int32)  # of each row
+        self.rank[order] = np.cumsum(new) - 1
+
+
+def _first_of_each(hashes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries hold the first document of their hash, and which have an earlier one."""
-    order = np.lexsort((tie, doc, hashes))
-    h, d, t = hashes[order], doc[order], tie[order]
+    order = np.lexsort((rank, hashes))
+    h, r = hashes[order], rank[order]
     new = np.concatenate([[True], h[1:] != h[:-1]])[:len(h)]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    later = (d != d[first]) | (t != t[first])
+    del h
+    later = r != np.repeat(r[new], np.diff(np.append(np.flatnonzero(new), len(r))))
     return order[new], order[later]
 
 
-def _packed(kind: int, hashes: np.ndarray, share: np.ndarray, doc: np.ndarray, tie: np.ndarray) -> pa.RecordBatch:
+def _packed(kind: int, hashes: np.ndarray, share: np.ndarray, rank: np.ndarray, documents: _Documents) -> pa.RecordBatch:
     """A row for each document and share, with its hashes one after another."""
-    order = np.lexsort((share, tie, doc))
-    hashes, share, doc, tie = hashes[order], share[order], doc[order], tie[order]
-    new = (np.diff(doc) != 0) | (np.diff(tie) != 0) | (np.diff(share) != 0)
-    starts = np.concatenate([[0], np.flatnonzero(new) + 1])[:len(hashes)].astype(np.int64)
+    order = np.lexsort((share, rank))
+    hashes, share, rank = hashes[order], share[order], rank[order]
+    starts = np.concatenate([[0], np.flatnonzero((np.diff(rank) != 0) | (np.diff(share) != 0)) + 1])[:len(hashes)].astype(np.int64)
     ends = 8 * np.append(starts, len(hashes))
     data = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(hashes.tobytes())])
     return pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), kind, np.int32)), pa.array(share[starts].astype(np.int32)),
-                                       pa.array(doc[starts]), pa.array(tie[starts]), data.cast(pa.binary())],
+                                       pa.array(documents.doc[rank[starts]]), pa.array(documents.tie[rank[starts]]), data.cast(pa.binary())],
                                       ["kind", "share", "doc", "tie", "hashes"])
 
 
@@ -68,18 +79,19 @@ def repeated_windows(texts: DataFrame, shares: int) -> DataFrame:
     """
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, ties = batch["doc"].to_numpy(), batch["tie"].to_numpy()
-            found = []
+            documents = _Documents(batch["doc"].to_numpy(), batch["tie"].to_numpy())
+            found, size = [], 0
             for first, data, offsets in text_slices(batch["text"]):
                 words = hash_words(data, offsets, fold_case=False)
                 hashes, owner = _windows(words.hashes, words.bounds)
-                found.append((hashes, owner + first))
-            hashes, owner = (np.concatenate(x) for x in zip(*found)) if found else (np.array([], np.uint64), np.array([], np.int64))
-            doc, tie = docs[owner], ties[owner]
-            firsts, later = _first_of_each(hashes, doc, tie)
-            share = (hashes % np.uint64(shares)).astype(np.int64)
-            yield _packed(0, hashes[firsts], share[firsts], doc[firsts], tie[firsts])
-            yield _packed(1, hashes[later], share[later], doc[later], tie[later])
+                found.append((hashes, documents.rank[owner + first]))
+                size += len(data)
+                if size >= SETTLED_BYTES or first + len(offsets) > batch.num_rows:
+                    hashes, rank = (np.concatenate(x) for x in zip(*found))
+                    found, size = [], 0
+                    share = (hashes % np.uint64(shares)).astype(np.int32)
+                    for kind, some in enumerate(_first_of_each(hashes, rank)):
+                        yield _packed(kind, hashes[some], share[some], rank[some], documents)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # one partition: some shares of the hashes of all documents
@@ -93,10 +105,11 @@ def repeated_windows(texts: DataFrame, shares: int) -> DataFrame:
             packed = table["hashes"].to_pylist()
             counts = np.array([len(p) // 8 for p in packed], np.int64)
             hashes = np.frombuffer(b"".join(packed), np.uint64)
-            del packed
-            doc, tie = (np.repeat(table[c].to_numpy(), counts) for c in ("doc", "tie"))
-            _, later = _first_of_each(hashes, doc, tie)
-            yield _packed(1, hashes[later], np.zeros(len(later), np.int64), doc[later], tie[later]).select(["doc", "tie", "hashes"])
+            documents = _Documents(table["doc"].to_numpy(), table["tie"].to_numpy())
+            del packed, table, claims
+            rank = np.repeat(documents.rank, counts)
+            _, later = _first_of_each(hashes, rank)
+            yield _packed(1, hashes[later], np.zeros(len(later), np.int32), rank[later], documents).select(["doc", "tie", "hashes"])
 
     claims = texts.mapInArrow(claim, f"kind int, share int, {KEYS}, hashes binary")
     return claims.repartition(shares, "share").mapInArrow(settle, f"{KEYS}, hashes binary")
