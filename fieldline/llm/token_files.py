@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import job_folder
-from .word_pieces import CACHED_WORDS, ship_file, tokenizer_file
+from .bpe_codec import byte_characters
+from .word_pieces import CACHED_WORDS, WordTable, ship_file, tokenizer_file
 
-# a space followed by white space does not start a word of its own
-JOINED_SPACES = re.compile(r" \s|\s $")
-WORDS_AT_ONCE = 1000
+# white space that the split keeps together
+LONG_SPACE = re.compile(r"\s\s(?:\s|$)")
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 LENGTHS = np.array([[1 + (control >> 2 * k & 3) for k in range(4)] for control in range(256)], np.uint8)
 
 
@@ -51,7 +52,13 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once."""
+    """Encodes texts with the tokenizers library, each distinct word once.
+
+    A word is what follows a space, or a line break with what follows it. The byte-level
+    split cuts there as well, so the words' ids end to end are the text's ids. Only longer
+    runs of white space are one piece. Texts that hold them or an added token are encoded
+    whole.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
@@ -60,34 +67,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # in bytes; a byte-level token has a character for each
-        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        ids = 1 + max(self.tokenizer.get_vocab().values())
+        self.type = np.dtype("<u2" if ids <= 1 << 16 else "<u4")  # short ids halve the copying
+        self.packed = [i.to_bytes(self.type.itemsize, "little") for i in range(ids)]
+        self.to_characters = {byte: character for character, byte in byte_characters().items()}
+        self.pieces = WordTable(self._piece)  # a run of letters with or without a space before it, or of punctuation
         self.words: dict[str, bytes] = {}
 
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.type).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        characters = piece.encode().decode("latin-1").translate(self.to_characters)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(characters)])
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words behind their space, many in one text, and cut the ids where each word ends."""
-        for first in range(0, len(words), WORDS_AT_ONCE):
-            part = words[first:first + WORDS_AT_ONCE]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False).ids, "<u4")
-            ends = np.cumsum([1 + len(w.encode()) for w in part])
-            cuts = 4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 4
-            packed = ids.tobytes()
-            self.words.update(zip(part, (packed[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))))
+        return [self._pack(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        others = []
+        for word in words:
+            letters = word.rstrip(PUNCTUATION)
+            if letters.isalpha():
+                ids = self.pieces[" " + letters]
+            elif letters[:1] == "\n" and letters[1:].isalpha():
+                ids = self.pieces["\n"] + self.pieces[letters[1:]]
+            else:
+                others.append(word)
+                continue
+            self.words[word] = ids + self.pieces[word[len(letters):]] if len(letters) < len(word) else ids
+        self.words.update(zip(others, self._encode([w if w[:1] == "\n" else " " + w for w in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. A word begins with its space, where the library cuts as well."""
-        apart = [None if JOINED_SPACES.search(t) else t.split(" ") for t in texts]
+        """Ids of each text, in the bytes of ``type``."""
+        whole = lambda t: LONG_SPACE.search(t) or any(token in t for token in self.added)
+        apart = [None if whole(t) else t.replace("\n", " \n").split(" ") for t in texts]
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        if not self.words:  # a space at the end of a text
-            self.words[""] = self._encode([" "])[0]
-        self._learn([*{w for words in apart if words for w in words[1:]}.difference(self.words)])
-        whole = iter(self._encode([words[0] if words else t for words, t in zip(apart, texts)]))
-        return [next(whole) + b"".join(map(self.words.__getitem__, words[1:] if words else ())) for words in apart]
+        self._learn(set().union(*(words[1:] for words in apart if words)).difference(self.words))
+        starts = iter(self._encode([words[0] if words else t for words, t in zip(apart, texts)]))
+        return [next(starts) + b"".join(map(self.words.__getitem__, words[1:] if words else ())) for words in apart]
 
 
 @lru_cache(maxsize=2)
@@ -109,23 +130,20 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder
     """
     spark = docs.sparkSession
     shipped = ship_file(spark, vocabulary_file)
-    end = np.array([end_id], "<u4").tobytes()
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = word_encoder(shipped()), 0
+        end = end_id.to_bytes(encoder.type.itemsize, "little")
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
                 ids = [packed + end for packed in encoder.encode(part["text"].to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
+                counts = np.array([len(x) // len(end) for x in ids], np.int64)
                 starts = start + np.cumsum(counts) - counts
                 start += int(counts.sum())
-                # two of the four bytes are enough for most vocabularies
-                short = [np.frombuffer(x, "<u4") for x in ids]
-                packed = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in short]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["part"], pa.array(starts), pa.array(counts),
-                                                  pa.array(packed, pa.binary())], ["doc_id", "part", "start", "n_tokens", "ids"])
+                                                  pa.array(ids, pa.binary())], ["doc_id", "part", "start", "n_tokens", "ids"])
 
     text = F.coalesce("text", F.lit(""))
     ordered = (docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tie"))

@@ -56,6 +56,13 @@ def test_packed_ranks_round_trip():
     assert len(token_files.pack_ranks(ranks)[1]) == 1 + 1 + 2 + 2 + 3 + 3 + 4 + 4 + 1
 
 
+def test_word_encoder_equals_library(folder):
+    path = f"{folder}/byte_bpe_50k.json"
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    for text, packed in zip(odd_strings(), encoder.encode(odd_strings())):
+        assert np.frombuffer(packed, encoder.type).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("rows", [None, []])
 def test_token_files_hold_every_document_in_order(spark, folder, tmp_path, rows):
     path = f"{folder}/byte_bpe_50k.json"
