@@ -93,26 +93,36 @@ def repeated_windows(texts: DataFrame, shares: int) -> DataFrame:
                     for kind, some in enumerate(_first_of_each(hashes, rank)):
                         yield _packed(kind, hashes[some], share[some], rank[some], documents)
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # one partition: some shares of the hashes of all documents
-        claims = []
-        for batch in batches:
-            settled = pc.equal(batch["kind"], 1)
-            yield batch.filter(settled).select(["doc", "tie", "hashes"])
-            claims.append(batch.filter(pc.invert(settled)))
+    def settle_share(claims: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if claims:
             table = pa.Table.from_batches(claims)
             packed = table["hashes"].to_pylist()
             counts = np.array([len(p) // 8 for p in packed], np.int64)
             hashes = np.frombuffer(b"".join(packed), np.uint64)
             documents = _Documents(table["doc"].to_numpy(), table["tie"].to_numpy())
-            del packed, table, claims
+            del packed, table
             rank = np.repeat(documents.rank, counts)
             _, later = _first_of_each(hashes, rank)
             yield _packed(1, hashes[later], np.zeros(len(later), np.int32), rank[later], documents).select(["doc", "tie", "hashes"])
 
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a partition can hold several shares; memory holds one
+        claims, current = [], None
+        for batch in batches:
+            settled = pc.equal(batch["kind"], 1)
+            yield batch.filter(settled).select(["doc", "tie", "hashes"])
+            batch = batch.filter(pc.invert(settled))
+            share = batch["share"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(share)] if len(share) else []
+            for first, last in zip(cuts, cuts[1:]):
+                if share[first] != current:
+                    yield from settle_share(claims)
+                    claims, current = [], share[first]
+                claims.append(batch.slice(first, last - first))
+        yield from settle_share(claims)
+
     claims = texts.mapInArrow(claim, f"kind int, share int, {KEYS}, hashes binary")
-    return claims.repartition(shares, "share").mapInArrow(settle, f"{KEYS}, hashes binary")
+    return claims.repartition(shares, "share").sortWithinPartitions("share").mapInArrow(settle, f"{KEYS}, hashes binary")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def test_near_duplicate_groups(spark, monkeypatch, small_node, block):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("share_bytes", [1 << 24, 100])
+def test_repeated_passages(spark, monkeypatch, share_bytes):
+    monkeypatch.setattr(substring_dedup, "SHARE_BYTES", share_bytes)
     seen, want = set(), {}
     for doc, text in sorted(set(documents()), key=lambda r: r[0]):
         words, gone = WORD.findall(text or ""), set()
