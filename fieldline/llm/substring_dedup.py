@@ -89,9 +89,11 @@ def repeated_windows(texts: DataFrame, shares: int) -> DataFrame:
                 if size >= SETTLED_BYTES or first + len(offsets) > batch.num_rows:
                     hashes, rank = (np.concatenate(x) for x in zip(*found))
                     found, size = [], 0
-                    share = (hashes % np.uint64(shares)).astype(np.int32)
-                    for kind, some in enumerate(_first_of_each(hashes, rank)):
-                        yield _packed(kind, hashes[some], share[some], rank[some], documents)
+                    first_here, later = _first_of_each(hashes, rank)
+                    share = (hashes[first_here] % np.uint64(shares)).astype(np.int32)
+                    yield _packed(0, hashes[first_here], share, rank[first_here], documents)
+                    # settled hashes only travel along, so a document's stay in one row
+                    yield _packed(1, hashes[later], rank[later] % shares, rank[later], documents)
 
     def settle_share(claims: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if claims:
