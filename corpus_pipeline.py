@@ -41,7 +41,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take out passages that an earlier document holds; drop documents with nothing left."""
-    return _with_text(remove_repeats(docs).where("kept_text != ''"), "kept_text")
+    return _with_text(remove_repeats(docs).where("n_removed < n_words"), "kept_text")
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .line_quality import words as split_words
 from .shingles import hash_words, text_slices, window_hashes
 
 WIDTH = 20  # words
@@ -130,7 +131,8 @@ def repeated_windows(texts: DataFrame, shares: int) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``kept_text``, n_words and n_removed.
 
-    The kept words are joined by one space. A null text has no words and stays null.
+    ``kept_text`` is the text without its repeated passages. White space around a passage
+    stays, so a text without repeats is left as it is. A null text has no words and stays null.
     Rows equal in doc_id and text count as one document; rows of equal doc_id with other
     texts are ordered by a hash of the text, and null doc_ids come first. Existing
     columns with the names added here are replaced.
@@ -163,10 +165,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     steps[where] += 1
                     steps[where + WIDTH] -= 1
                     stays = np.cumsum(steps)[:-1] == 0
-                    whole = data[offsets[i]:offsets[i + 1]].tobytes().split()
-                    kept.append(b" ".join(w for w, s in zip(whole, stays.tolist()) if s) if len(where) else b" ".join(whole))
-                    n_words.append(len(whole))
-                    n_removed.append(len(whole) - int(stays.sum()))
+                    # each run of removed words goes from its first byte to its last
+                    edges = start + np.flatnonzero(np.diff(stays, prepend=True, append=True))
+                    froms, tos = [offsets[i], *words.ends[edges[1::2] - 1]], [*words.starts[edges[::2]], offsets[i + 1]]
+                    kept.append(b"".join(data[a:b].tobytes() for a, b in zip(froms, tos)))
+                    n_words.append(int(stop - start))
+                    n_removed.append(int(stop - start - stays.sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
                 ["row", "kept_text", "n_words", "n_removed"])
@@ -181,4 +185,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document once repeated passages are gone, as counts and a digest."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"))
+    # the digest is of the kept words, joined by one space
+    kept = F.array_join(split_words(F.coalesce("kept_text", F.lit(""))), " ")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -1,10 +1,12 @@
 """Document operators against brute force on small made-up texts."""
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from fieldline.llm import decontamination, language_id, line_quality, near_duplicates, sharding, substring_dedup
 
 from .texts import WORD, documents, lower, prose, table
@@ -64,17 +66,35 @@ def test_repeated_passages(spark, monkeypatch, share_bytes):
     monkeypatch.setattr(substring_dedup, "SHARE_BYTES", share_bytes)
     seen, want = set(), {}
     for doc, text in sorted(set(documents()), key=lambda r: r[0]):
-        words, gone = WORD.findall(text or ""), set()
+        places = list(WORD.finditer(text or ""))
+        words, gone, cut = [m[0] for m in places], set(), set()
         for i in range(len(words) - 19):
             window = tuple(words[i:i + 20])
             gone |= set(range(i, i + 20)) if window in seen else set()
             seen.add(window)
-        want[doc] = (None if text is None else " ".join(w for i, w in enumerate(words) if i not in gone), len(words), len(gone))
+        for i in gone:  # a word goes, and so does the space between two that go
+            cut |= set(range(places[i].start(), places[i + 1].start() if i + 1 in gone else places[i].end()))
+        kept = None if text is None else "".join(c for at, c in enumerate(text) if at not in cut)
+        want[doc] = (kept, len(words), len(gone))
     got = substring_dedup.remove_repeats(table(spark)).collect()
     assert len(got) == len(documents()) and {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in got} == want
     assert {r.kept for r in got} == {"mine"} and substring_dedup.remove_repeats(table(spark, [])).count() == 0
 
 
+def test_removed_passages_leave_the_layout(spark, tmp_path):
+    rng = random.Random(13)
+    passage, lines = prose(rng, 25), [prose(rng, 8) for _ in range(4)]
+    first = f"{lines[0]}\n\n\t{passage}\n  {lines[1]}\n"
+    rows = [(1, first), (2, f"{lines[2]}\n\n{passage}\n\t{lines[3]}"), (3, f" {passage}\n")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = corpus_pipeline.repeated_passages(spark, table(spark, rows).select(*corpus_pipeline.COLUMNS), str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: first, 2: f"{lines[2]}\n\n\n\t{lines[3]}"}
+    # digests are of the words that stay, whatever parts them
+    want = {1: " ".join(first.split()), 2: f"{lines[2]} {lines[3]}", 3: ""}
+    digests = {r.doc_id: r.kept_sha256 for r in substring_dedup.document_repeats(spark, str(tmp_path)).collect()}
+    assert digests == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in want.items()}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(9)
     items = [(i, prose(rng, rng.randint(14, 50))) for i in range(8)] + [(8, None), (9, "too short"), (10, "")]
