@@ -4,22 +4,22 @@ One variable-order Markov model learns the URLs that the path rules allow, anoth
 those that they block. A URL that no rule decides gets the difference of the two
 log-likelihoods per character, held against a threshold calibrated on the decided URLs.
 
-The models are tables of fixed size: counts of hashed n-grams of every order, which all
-URLs of the corpus add to in one aggregate. The probability of a character after a
-context blends in the one after the next shorter context, the more so the rarer the
-context is.
+The models are exact counts of n-grams, in tables that grow with the URLs. The probability
+of a character after a context blends in the one after the next shorter context, the more
+so the rarer the context is. URLs are dealt out in small blocks: a block asks for each of
+its n-grams once, so those that all URLs share do not pile up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup
+from ..session import cut_lineage
+
 #: host, start of the path, verdict
 PATH_RULES = [
     ("org", "/", "allow"),
@@ -29,8 +29,10 @@ PATH_RULES = [
     ("com", "/de/", "block"),
 ]
 ORDER = 5  # longest context, in bytes
-SLOTS = 1 << 17  # of each order's table
+SYMBOL_BITS = 9  # a symbol is a byte plus one, START or END
+START, END = 0, 257
 BLEND = 4.0  # weight of the shorter context, in observations
+BLOCK = 64  # URLs
 BINS = 400  # of the calibration histogram, over scores from -2 to 2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,82 +53,104 @@ def fitting_rule(host: Column, path: Column, rules=PATH_RULES) -> Column:
     return found
 
 
-def _grams(urls: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The URL index of each character to predict; for each order, the slots of its context and of both."""
-    padded = np.frombuffer(b"".join(b"\0" * ORDER + u + b"\n" for u in urls), np.uint8).astype(np.uint64)
+def url_ngrams(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character to predict, the index of its URL and its n-gram of the highest order.
+
+    An n-gram has its characters from high to low bits, so the low bits are those of lower orders.
+    """
     lengths = np.fromiter((len(u) + 1 for u in urls), np.int64, len(urls))
     owner = np.repeat(np.arange(len(urls)), lengths)
     at = np.arange(len(owner)) + ORDER * (owner + 1)
-    context = np.zeros(len(at), np.uint64)
-    slots = []
+    data = np.frombuffer(b"".join(b"\0" * ORDER + u + b"\0" for u in urls), np.uint8)
+    symbols = np.full(len(data), START, np.int64)
+    symbols[at] = data[at] + np.int64(1)
+    symbols[np.cumsum(lengths + ORDER) - 1] = END
+    ngrams = np.zeros(len(at), np.int64)
+    for back in range(ORDER + 1):
+        ngrams |= symbols[at - back] << SYMBOL_BITS * back
+    return owner, ngrams
+
+
+def _of_order(ngram: str, order: int) -> Column:
+    return F.col(ngram).bitwiseAND(F.lit((1 << SYMBOL_BITS * (order + 1)) - 1))
+
+
+def block_ngrams(urls: DataFrame) -> DataFrame:
+    """block, ngram and its count in each model (n0, n1), for ``urls``: block, url, model (0, 1 or -1) and n, how often it stands."""
+    def count(table: pa.Table) -> pa.Table:
+        owner, ngrams = url_ngrams(table["url"].cast(pa.binary()).to_pylist())
+        model, n = table["model"].to_numpy()[owner], table["n"].to_numpy()[owner]
+        found, where = np.unique(ngrams, return_inverse=True)
+        sums = [np.bincount(where, n * (model == which), len(found)).astype(np.int64) for which in (0, 1)]
+        return pa.table([np.full(len(found), table["block"][0].as_py()), found, *sums], ["block", "ngram", "n0", "n1"])
+
+    return urls.groupBy("block").applyInArrow(count, "block long, ngram long, n0 long, n1 long")
+
+
+def count_ngrams(found: DataFrame) -> DataFrame:
+    """order, ngram, its count in each model (n0, n1) and that of its context (of0, of1)."""
+    orders = F.array(*(F.struct(F.lit(k).alias("order"), _of_order("ngram", k).alias("ngram")) for k in range(ORDER + 1)))
+    counts = found.select("n0", "n1", F.inline(orders)).groupBy("order", "ngram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    counts = counts.withColumn("context", F.shiftright("ngram", SYMBOL_BITS))
+    contexts = counts.groupBy("order", "context").agg(F.sum("n0").alias("of0"), F.sum("n1").alias("of1"))
+    return counts.join(contexts, ["order", "context"]).drop("context")
+
+
+def ngram_scores(counts: DataFrame) -> DataFrame:
+    """ngram of the highest order and the log-likelihood of its last character under model 1 less that under model 0.
+
+    ``free`` is for URLs in neither model. ``own0`` and ``own1`` are for those counted in
+    one: there one occurrence is left out.
+    """
+    chances = None
     for order in range(ORDER + 1):
+        rows = counts.where(F.col("order") == order)
         if order:
-            context = (context + padded[at - order] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            context ^= context >> np.uint64(29)
-        both = (context + padded[at] + np.uint64(7)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        slots.append(tuple(((x ^ x >> np.uint64(32)) % np.uint64(SLOTS)).astype(np.int64) for x in (context, both)))
-    return owner, slots
+            rows = rows.withColumn("shorter", _of_order("ngram", order - 1)).join(chances, "shorter")
 
+        def chance(model: int, own: int) -> Column:
+            name = f"p{model}{own}"
+            shorter = F.col(name) if order else F.lit(1 / END)  # any byte or the end
+            left = lambda n: F.greatest(F.col(f"{n}{model}") - own, F.lit(0))
+            return ((left("n") + BLEND * shorter) / (left("of") + BLEND)).alias(name)
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 4096) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        chances = rows.select(F.col("ngram").alias("shorter"), *(chance(model, own) for model in (0, 1) for own in (0, 1)))
+    return chances.select(F.col("shorter").alias("ngram"), (F.log("p10") - F.log("p00")).alias("free"),
+                          (F.log("p10") - F.log("p01")).alias("own0"), (F.log("p11") - F.log("p00")).alias("own1"))
 
 
-def count_grams(urls: DataFrame) -> np.ndarray:
-    """Counts as an array (model, order, context or n-gram, slot) of ``urls``: url binary, model 0 or 1.
+def score_urls(urls: DataFrame) -> DataFrame:
+    """url, model, n and score of distinct ``urls``: url, model (0, 1 or -1) and n, how often it stands.
 
-    Each task adds up its own table first, so the shuffle carries tables, not URLs.
-    """
-    shape = (2, ORDER + 1, 2, SLOTS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(shape, np.int64)
-        for batch in _slices(batches):
-            model = np.array(batch["model"].to_pylist(), np.int64)
-            owner, slots = _grams(batch["url"].to_pylist())
-            for which in (0, 1):
-                mine = model[owner] == which
-                for order, pair in enumerate(slots):
-                    for part, slot in enumerate(pair):
-                        table[which, order, part] += np.bincount(slot[mine], minlength=SLOTS)
-        flat = table.reshape(-1)
-        used = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], ["slot", "n"])
-
-    sums = urls.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(int(np.prod(shape)), np.float32)
-    table[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.float32)
-    return table.reshape(shape)
-
-
-def score_urls(urls: list[bytes], table: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Log-likelihood per character under model 1 less that under model 0.
-
-    ``known`` has the model that a URL was counted in, else -1; its own counts are left out.
+    The score is the log-likelihood per character under model 1 less that under model 0.
+    A URL's own characters do not count in its model.
     """
-    owner, slots = _grams(urls)
-    difference = np.zeros(len(owner))
-    for which, sign in ((0, -1), (1, 1)):
-        own = (known[owner] == which).astype(np.float32)
-        chance = np.full(len(owner), 1 / 256)
-        for order, (context, both) in enumerate(slots):
-            seen = np.maximum(table[which, order, 0][context] - own, 0)
-            hits = np.minimum(np.maximum(table[which, order, 1][both] - own, 0), seen)
-            chance = (hits + BLEND * chance) / (seen + BLEND)
-        difference += sign * np.log(chance)
-    return np.bincount(owner, difference, len(urls)) / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
+    urls = cut_lineage(urls)
+    urls = urls.withColumn("block", F.pmod(F.xxhash64("url"), F.lit(urls.count() // BLOCK + 1)))
+    found = cut_lineage(block_ngrams(urls))
+    scores = found.select("block", "ngram").join(ngram_scores(cut_lineage(count_ngrams(found))), "ngram")
+
+    def score(table: pa.Table, values: pa.Table) -> pa.Table:
+        owner, ngrams = url_ngrams(table["url"].cast(pa.binary()).to_pylist())
+        known = values["ngram"].to_numpy()
+        order = np.argsort(known)
+        at = order[np.searchsorted(known, ngrams, sorter=order)]
+        each = np.stack([values[c].to_numpy() for c in ("free", "own0", "own1")])[table["model"].to_numpy()[owner] + 1, at]
+        mean = np.bincount(owner, each, table.num_rows) / np.bincount(owner, minlength=table.num_rows)
+        return table.select(["url", "model", "n"]).append_column("score", pa.array(mean))
+
+    return urls.groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(score, "url string, model int, n long, score double")
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
     """The score that best parts the URLs of the two models, each model counting the same.
 
-    ``scored`` has ``model`` and ``score``. With URLs of one model only, or none: 0.
+    ``scored`` has ``model``, ``score`` and ``n``, how often the URL stands. With URLs of one
+    model only, or none: 0.
     """
     bins = F.floor((F.least(F.greatest("score", F.lit(-2.0)), F.lit(1.999)) + 2) * (BINS / 4)).cast("int")
     counts = np.zeros((2, BINS))
-    for model, at, n in scored.groupBy("model", bins.alias("bin")).count().collect():  # 2 * BINS rows at most
+    for model, at, n in scored.groupBy("model", bins.alias("bin")).agg(F.sum("n")).collect():  # 2 * BINS rows at most
         counts[model, at] = n
     if not counts.sum(axis=1).all():
         return 0.0
@@ -147,19 +171,11 @@ def filter_urls(pages: DataFrame, rules=PATH_RULES) -> DataFrame:
     parted = pages.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
     parted = parted.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
     model = F.when(F.col("_rule.verdict") == "allow", 1).when(F.col("_rule.verdict") == "block", 0)
-    decided = parted.where(model.isNotNull()).select(F.col("url").cast("binary").alias("url"), model.alias("model"))
-    table = pages.sparkSession.sparkContext.broadcast(count_grams(decided))
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for urls, known in batches:
-            scores = [score_urls(list(urls[i:i + 4096]), table.value, known[i:i + 4096].to_numpy(np.int64))
-                      for i in range(0, len(urls), 4096)]
-            yield pd.Series(np.concatenate(scores) if scores else np.array([], float))
-
-    threshold = calibrated_threshold(decided.select("model", score("url", "model").alias("score")))
-    text = F.coalesce(F.col("url"), F.lit("")).cast("binary")
-    scored = parted.withColumn("score", F.when(F.col("url").isNotNull(), score(text, F.coalesce(model, F.lit(-1)))))
+    urls = parted.where("url is not null").groupBy("url", F.coalesce(model, F.lit(-1)).alias("model")).agg(F.count("*").alias("n"))
+    scores = cut_lineage(score_urls(urls))
+    threshold = calibrated_threshold(scores.where("model >= 0"))
+    salt = [c for c, kind in pages.dtypes if "map<" not in kind]  # maps have no hash
+    scored = lookup(parted, scores.select(F.col("url").alias("_url"), "score"), "url", "_url", salt)
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return (scored.withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce(F.col("_rule.verdict"), judged)})
             .drop("_rule"))

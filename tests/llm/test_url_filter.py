@@ -1,8 +1,12 @@
 """URL rules and the language-model verdict."""
 
+import math
 import random
+from collections import Counter
 
-from fieldline.llm.url_filter import filter_urls
+import pytest
+
+from fieldline.llm.url_filter import BLEND, ORDER, filter_urls
 
 
 def test_parts_rules_and_learned_verdicts(spark):
@@ -25,5 +29,38 @@ def test_parts_rules_and_learned_verdicts(spark):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_scores_rest_on_exact_counts_of_many_ngrams(spark):
+    rng = random.Random(5)
+    # made-up paths of random letters: more different n-grams than a table of fixed size keeps apart
+    path = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60))
+    urls = [f"http://{rng.choice(['a.com/fr', 'a.com/de', 'a.net'])}/{path()}" for _ in range(6000)]
+    urls += urls[:50]
+    symbols = lambda u: ["start"] * ORDER + list(u) + ["end"]
+    counts = {"/fr/": Counter(), "/de/": Counter()}
+    for u in urls:
+        for part in counts:
+            if f"a.com{part}" in u:
+                s = symbols(u)
+                for at in range(ORDER, len(s)):
+                    for order in range(ORDER + 1):
+                        counts[part][tuple(s[at - order:at + 1])] += 1
+                        counts[part][order, tuple(s[at - order:at])] += 1
+
+    def likelihood(u, part):
+        s, total, own = symbols(u), 0.0, f"a.com{part}" in u
+        for at in range(ORDER, len(s)):
+            chance = 1 / 257
+            for order in range(ORDER + 1):
+                seen, hits = counts[part][order, tuple(s[at - order:at])], counts[part][tuple(s[at - order:at + 1])]
+                chance = (max(hits - own, 0) + BLEND * chance) / (max(seen - own, 0) + BLEND)
+            total += math.log(chance)
+        return total / (len(s) - ORDER)
+
+    got = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
+    assert Counter(r.url for r in got) == Counter(urls)
+    for row in got[::20]:
+        assert row.score == pytest.approx(likelihood(row.url, "/fr/") - likelihood(row.url, "/de/"), abs=1e-9)
+
+
 def test_without_rows(spark):
     assert filter_urls(spark.createDataFrame([], "url string")).count() == 0
