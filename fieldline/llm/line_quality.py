@@ -20,7 +20,9 @@ BOILERPLATE = ["all rights reserved", "cookie policy", "enable javascript", "jav
                "terms of service", "terms of use", "log in to", "sign up for", "subscribe to our", "skip to content",
                "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados", "lorem ipsum"]
 MARKS = r"[#*$%&|<>!=_~^{}\[\]\\]"  # rare in prose
-FURNITURE_CHARS = 300  # the longest line that can be navigation or boilerplate
+BOILERPLATE_CHARS = 300  # lines from this length on may hold a phrase of BOILERPLATE
+SEPARATORS = 3  # the fewest in a line of navigation
+SEPARATOR_CHARS = 100  # the most characters of such a line for each separator
 MAX_LOST = 0.2  # share of a document's word characters that may go with its lines
 
 
@@ -85,10 +87,10 @@ def good_line(line: Column) -> Column:
     """Whether a line reads as prose: the punctuation, navigation and boilerplate rules."""
     ends_well = F.substring(line, -8, 8).rlike("[.!?:;…。！？][\"'”’»)\\]]*\\s*$")
     calm = F.regexp_count(line, F.lit(MARKS)) * 10 <= F.length(line)
-    # both stand on short lines only
-    navigation = F.regexp_count(line, F.lit("[|»›·•]")) >= 3
-    boilerplate = line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b")
-    return ends_well & calm & ~((F.length(line) < FURNITURE_CHARS) & (navigation | boilerplate))
+    dense = F.greatest(F.length(line), F.lit(SEPARATORS * SEPARATOR_CHARS))
+    navigation = F.regexp_count(line, F.lit("[|»›·•]")) * SEPARATOR_CHARS >= dense
+    boilerplate = (F.length(line) < BOILERPLATE_CHARS) & line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b")
+    return ends_well & calm & ~navigation & ~boilerplate
 
 
 def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:

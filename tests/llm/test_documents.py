@@ -35,6 +35,17 @@ def test_line_quality_verdicts(spark):
     assert (got[2].kept, got[3].kept, got[3].lost) == (False, True, 0.0)
 
 
+def test_navigation_is_told_at_any_length(spark):
+    rng = random.Random(12)
+    # made-up menus that end in a full stop, and prose of the same length with three separators
+    menus = [" | ".join(prose(rng, 2)[:-1] for _ in range(n)) + "." for n in (5, 60, 400)]
+    asides = " · ".join(prose(rng, 60) for _ in range(4))
+    assert len(menus[1]) > 300 and len(asides) > 300
+    got = {r.doc_id: r for r in line_quality.clean_lines(table(spark, [*enumerate(menus), (9, asides)])).collect()}
+    assert [got[i].clean_text for i in (0, 1, 2, 9)] == ["", "", "", asides]
+    assert [got[i].kept for i in (1, 2, 9)] == [False, False, True]
+
+
 def brute_groups(rows):
     sets, group = [], list(range(len(rows)))
     for _, text in rows:
