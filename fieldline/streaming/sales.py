@@ -75,7 +75,16 @@ class FactTable:
         k = self.committed() + 1
         forms.write.mode("overwrite").parquet(f"{self.path}/batch={k}/forms")
         stored = self.spark.read.schema(forms.schema).parquet(f"{self.path}/batch={k}/forms")
-        lines.join(stored.select("instance_id").distinct(), "instance_id", "left_semi").write.mode("overwrite").parquet(f"{self.path}/batch={k}/lines")
+        self._finish(k, lines.join(stored.select("instance_id").distinct(), "instance_id", "left_semi"), last_submission)
+
+    def commit_lines(self, lines: DataFrame, like: DataFrame) -> None:
+        """A batch of lines alone, whose forms (columns as in ``like``) earlier batches hold."""
+        k = self.committed() + 1
+        like.limit(0).write.mode("overwrite").parquet(f"{self.path}/batch={k}/forms")
+        self._finish(k, lines, self.last_submission(k - 1))
+
+    def _finish(self, k: int, lines: DataFrame, last_submission: int) -> None:
+        lines.write.mode("overwrite").parquet(f"{self.path}/batch={k}/lines")
         marker = self.spark.createDataFrame([(int(last_submission),)], "last_submission bigint")
         marker.coalesce(1).write.mode("overwrite").json(self._marker(k))
 
@@ -90,17 +99,28 @@ def unseen_forms(table: FactTable, t: Tables) -> DataFrame:
     return forms.join(table.read("forms", t.order_forms).select("instance_id").distinct(), "instance_id", "left_anti").select(*t.order_forms.columns)
 
 
+def late_lines(table: FactTable, t: Tables) -> DataFrame:
+    """Order lines that no committed batch holds although one holds their form."""
+    forms = table.read("forms", t.order_forms).select("instance_id").distinct()
+    known = t.order_lines.join(forms, "instance_id", "left_semi").select(*t.order_lines.columns)
+    return known.subtract(table.read("lines", t.order_lines))
+
+
 def upsert_order_facts(spark: SparkSession, root: str, batches: int = 4, path: str | None = None) -> DataFrame:
     """Keep the order facts current by adding new submissions in ``batches`` time slices.
 
     A batch writes its own forms and lines and nothing else. Which version of an order
     counts, and which store took over a closed one, is decided when the table is read.
     Slice bounds are approximate quantiles of the submission time of the forms not yet
-    taken; forms without one go with the first slice. A rerun with nothing new leaves the
-    table as it is.
+    taken; forms without one go with the first slice. Lines that arrived after their form
+    was taken are a batch of their own. A rerun with nothing new leaves the table as it is.
     """
     t = Tables(spark, root)
     table = FactTable(spark, path or job_folder(spark, "order_submissions", root_tag(root)))
+    if table.committed():
+        late = late_lines(table, t)
+        if not late.isEmpty():
+            table.commit_lines(late, t.order_forms)
     new = unseen_forms(table, t).withColumn("_us", _submitted_micros())
     count, top = new.agg(F.count("*"), F.max("_us")).first()
     if count:

@@ -87,6 +87,22 @@ def test_forms_that_arrive_late_join_the_facts(spark, tmp_path):
     assert_same(sales.upsert_order_facts(spark, str(tmp_path), batches=2), duck(root), streams_sql.UPSERT_ORDER_FACTS)
 
 
+def test_lines_that_arrive_after_their_form_join_the_facts(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    for table in ("order_forms", "outlets", "staff_roster", "products"):
+        os.symlink(f"{root}/{table}.parquet", tmp_path / f"{table}.parquet")
+    lines = Tables(spark, root).order_lines
+    late = F.pmod(F.xxhash64("instance_id", "line_no"), F.lit(10)) == 0
+    path = str(tmp_path / "order_lines.parquet")
+    lines.where(~late).write.parquet(path)
+    before = sales.upsert_order_facts(spark, str(tmp_path), batches=2).count()
+    lines.where(late).write.mode("append").parquet(path)
+    for _ in range(2):  # the second run finds nothing new
+        after = sales.upsert_order_facts(spark, str(tmp_path), batches=2)
+        assert_same(after, duck(root), streams_sql.UPSERT_ORDER_FACTS)
+    assert after.count() > before
+
+
 def test_history_survives_a_stop_during_its_first_write(spark, tmp_path):
     history = tmp_path / "history"
     (history / "epoch=0" / "_temporary").mkdir(parents=True)  # what a stopped writer leaves
