@@ -22,6 +22,7 @@ from ..operators.filters import in_period, live_rows
 from ..operators.joins import lookup
 from ..operators.windows import keep_one
 from ..session import job_folder, root_tag
+from ..sources.snapshots import replace_table
 from ..sources.tables import Tables
 
 def latest_version_order() -> list[Column]:
@@ -145,16 +146,14 @@ def build_order_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_order_facts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the fact table, partitioned by work month, and return it.
+    """Write a new version of the fact table, partitioned by work month, and return it.
 
     Without a ``path`` each input folder has a table of its own in the jobs folder. The
     DataFrame can be given to every report step that takes ``facts``.
     """
     path = path or job_folder(spark, "order_fact_table", root_tag(root))
-    facts = build_order_facts(spark, root)
-    (facts.withColumn("work_month", month_start("work_date"))
-     .write.mode("overwrite").partitionBy("work_month").parquet(path))
-    return spark.read.schema(facts.schema).parquet(path).select(*FACT_COLUMNS)
+    facts = build_order_facts(spark, root).withColumn("work_month", month_start("work_date"))
+    return replace_table(facts, path, partition_by="work_month").select(*FACT_COLUMNS)
 
 
 def selected_order_facts(spark: SparkSession, root: str, first=None, last=None, region_id="All",

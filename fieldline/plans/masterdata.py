@@ -18,9 +18,11 @@ from ..operators.filters import not_test_store
 from ..operators.graph import components
 from ..operators.quality import Rule, in_allowed, known_in, not_null, unique_within, violations
 from ..operators.windows import keep_one, number_within
-from ..session import job_folder, root_tag
+from ..session import cut_lineage, job_folder, root_tag
 from ..sources.files import json_array_line, read_csv_text, write_csv, write_json_rows
+from ..sources.snapshots import publish, replace_table
 from ..sources.tables import SCHEMAS, Tables
+from ..sources.uploads import promote_header, sheet_headers
 from .facts import latest_outlets
 
 # weekday tokens of the visit schedule, in week order, and their upload column suffixes
@@ -235,32 +237,76 @@ def upload_with_ids(upload: DataFrame, outlets: DataFrame, staff: DataFrame) ->
     return prepared.where(F.col("store_id").isNotNull()).unionByName(new)
 
 
+def merged_snapshot(prepared: DataFrame, outlets: DataFrame, staff: DataFrame, stamp: DataFrame) -> DataFrame:
+    """The master after a merge, with managers and viewers taken from the staff table."""
+    return refresh_managers(merge_master(latest_outlets(outlets, tie="salerep_id"), prepared, stamp), staff)
+
+
+def upload_stamp(upload: DataFrame, run_time=None) -> DataFrame:
+    """One row whose ``_t`` is the run time: as given, or the time of the newest upload."""
+    if run_time is None:
+        return upload.agg(F.max("uploaded_at").alias("_t"))
+    return upload.sparkSession.range(1).select(F.lit(str(run_time)).cast("timestamp_ntz").alias("_t"))
+
+
 def merge_outlet_master(spark: SparkSession, root: str, run_time=None, out: str | None = None,
                         reject_invalid: bool = False) -> DataFrame:
     """Validate the upload, merge it into the master, write the new snapshot and return it.
 
     ``run_time`` stamps changed rows; by default the time of the newest upload. With
-    ``reject_invalid`` every upload that has a rule violation is left out whole.
+    ``reject_invalid`` every upload that has a rule violation is left out whole. Each run
+    writes a new version below ``out``; the one before stays readable until it is finished.
     """
     t = Tables(spark, root)
+    target = out or job_folder(spark, "store_master", root_tag(root))
+    # the upload's violations are recorded first, next to the snapshot they lead to
+    violated = replace_table(upload_rule_violations(t.outlet_uploads, t.outlets, t.staff_roster), target.rstrip("/") + "_violations")
     upload = t.outlet_uploads
     if reject_invalid:
-        bad = upload_rule_violations(upload, t.outlets, t.staff_roster).select("upload_id").distinct()
-        upload = upload.join(bad, "upload_id", "left_anti")
-    master = latest_outlets(t.outlets, tie="salerep_id")
-    prepared = upload_with_ids(upload, t.outlets, t.staff_roster)
-    if run_time is None:
-        stamp = upload.agg(F.max("uploaded_at").alias("_t"))
-    else:
-        stamp = spark.range(1).select(F.lit(str(run_time)).cast("timestamp_ntz").alias("_t"))
-    merged = merge_master(master, prepared, stamp)
-    snapshot = refresh_managers(merged, t.staff_roster)
-    target = out or job_folder(spark, "store_master", root_tag(root))
-    # the upload's violations are recorded first, next to the snapshot they led to
-    upload_rule_violations(t.outlet_uploads, t.outlets, t.staff_roster).write.mode("overwrite").parquet(
-        target.rstrip("/") + "_violations")
-    snapshot.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*MERGE_COLUMNS)
+        upload = upload.join(violated.select("upload_id").distinct(), "upload_id", "left_anti")
+    # several steps of the merge look at the prepared rows, which are worked out once
+    prepared = cut_lineage(upload_with_ids(upload, t.outlets, t.staff_roster))
+    snapshot = merged_snapshot(prepared, t.outlets, t.staff_roster, upload_stamp(upload, run_time))
+    return replace_table(snapshot, target).select(*MERGE_COLUMNS)
+
+
+def import_outlet_sheets(spark: SparkSession, root: str, run_time=None, out: str | None = None) -> DataFrame:
+    """Take raw store sheets into the store master; returns what became of each sheet.
+
+    A sheet is accepted or rejected as a whole: it needs a header with every known label, at
+    least one data row and no violated rule. The accepted ones are merged together. Written
+    below ``out``: the new ``master``, the ``violations`` with their row and column, and the
+    rows of ``rejected`` sheets as they came.
+    """
+    t = Tables(spark, root)
+    out = (out or job_folder(spark, "sheet_import", root_tag(root))).rstrip("/")
+    headers = cut_lineage(sheet_headers(t.sheet_rows).withColumn("complete", ~F.array_contains("positions", 0)))
+    rows = cut_lineage(promote_header(t.sheet_rows, headers))
+    known = rows.join(headers.where("complete"), "upload_id", "left_semi")
+    violated = replace_table(upload_rule_violations(known, t.outlets, t.staff_roster), f"{out}/violations")
+
+    counts = rows.groupBy("upload_id").agg(F.count("*").alias("n_rows"), F.count_if(F.coalesce(squish("store_id"), F.lit("")) == "").alias("n_new"))
+    faults = violated.groupBy("upload_id").agg(F.count("*").alias("n_violations"))
+    report = (t.sheet_rows.select("upload_id").distinct().join(headers, "upload_id", "left").join(counts, "upload_id", "left")
+              .join(faults, "upload_id", "left"))
+    checked = lambda c: F.when(F.col("complete"), F.coalesce(c, F.lit(0)))
+    report = report.select("upload_id", "header_row", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                           checked("n_violations").alias("n_violations"), checked("n_new").alias("n_new"))
+    accepted = F.coalesce((F.col("n_rows") > 0) & (F.col("n_violations") == 0), F.lit(False))
+    report = cut_lineage(report.select("upload_id", F.when(accepted, "accepted").otherwise("rejected").alias("status"),
+                                       "header_row", "n_rows", "n_violations", "n_new"))
+
+    good = report.where("status = 'accepted'").select("upload_id")
+    publish(t.sheet_rows.join(good, "upload_id", "left_anti"), f"{out}/rejected")
+    upload = known.join(good, "upload_id", "left_semi")
+    prepared = cut_lineage(upload_with_ids(upload, t.outlets, t.staff_roster))
+    publish(merged_snapshot(prepared, t.outlets, t.staff_roster, upload_stamp(upload, run_time)), f"{out}/master")
+    return report
+
+
+def promoted_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Data rows of the raw store sheets in the columns of the upload table."""
+    return promote_header(Tables(spark, root).sheet_rows)
 
 
 def merge_outlets_by_natural_key(spark: SparkSession, root: str, run_time=None, out: str | None = None) -> DataFrame:
@@ -284,12 +330,8 @@ def merge_outlets_by_natural_key(spark: SparkSession, root: str, run_time=None,
     p = p.join(mk, key, "left").withColumn("store_id", F.col("_mid")).drop(*key, "_mid")
     new = allocate_ids(p.where(F.col("store_id").isNull()), t.outlets).drop("prefix")
     with_ids = p.where(F.col("store_id").isNotNull()).unionByName(new)
-    stamp = (t.outlet_uploads.agg(F.max("uploaded_at").alias("_t")) if run_time is None
-             else spark.range(1).select(F.lit(str(run_time)).cast("timestamp_ntz").alias("_t")))
-    merged = merge_master(master, with_ids, stamp)
-    target = out or job_folder(spark, "store_master_by_key", root_tag(root))
-    refresh_managers(merged, t.staff_roster).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*MERGE_COLUMNS)
+    snapshot = merged_snapshot(cut_lineage(with_ids), t.outlets, t.staff_roster, upload_stamp(t.outlet_uploads, run_time))
+    return replace_table(snapshot, out or job_folder(spark, "store_master_by_key", root_tag(root))).select(*MERGE_COLUMNS)
 
 
 # ---------------------------------------------------------------- snapshot views

@@ -91,7 +91,7 @@ def read_uploads(spark: SparkSession, path: str, n_cells: int, sep: str = ",") -
 
     Each file is one upload (``upload_id`` = its path). A sheet is small, so each file is
     read whole by one task, which keeps its line order; lines are numbered from 1 with
-    ``posexplode`` and parsed into positional text cells ``c01`` ... ``c<n_cells>``.
+    ``posexplode`` and parsed into ``cells``, a list of ``n_cells`` texts.
     Files are spread over tasks, so many uploads are read in parallel. Header rows are
     found afterwards by ``sources.uploads.promote_header``.
     """
@@ -104,7 +104,7 @@ def read_uploads(spark: SparkSession, path: str, n_cells: int, sep: str = ",") -
     schema = ", ".join(f"c{i:02d} string" for i in range(1, n_cells + 1))
     parsed = lines.select("upload_id", (F.col("_pos") + 1).cast("long").alias("row_no"),
                           F.from_csv("_line", schema, {"sep": sep, "escape": '"', "multiLine": "true"}).alias("_r"))
-    return parsed.select("upload_id", "row_no", "_r.*")
+    return parsed.select("upload_id", "row_no", F.array(*[f"_r.c{i:02d}" for i in range(1, n_cells + 1)]).alias("cells"))
 
 
 def read_form(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

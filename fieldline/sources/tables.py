@@ -88,6 +88,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("batch_id", S), ("row_no", L), ("starttime", S), ("out_ipacc", S), ("out_telno", S),
         ("receiver_telno", S), ("call_status", S), ("call_duration", S),
         ("actual_duration", S), ("pin", S)),
+    "week_plan": _schema(
+        ("plan_id", S), ("line_no", L), ("username", S), ("staff_id", S), ("submission_date", TS), ("work_date", D),
+        ("store_id", S), ("product_id", S), ("target_qty", MONEY), ("target_money", MONEY)),
+    "target_lines": _schema(
+        ("form_id", S), ("username", S), ("staff_id", S), ("period", S), ("submission_date", TS), ("product_id", S),
+        ("target_qty", MONEY)),
+    "respondent_forms": _schema(
+        ("instance_id", S), ("form", S), ("sampling_id", S), ("username", S), ("submission_date", TS), ("company_lb", S),
+        ("company_size", S), ("city_id", S), ("respondent_lb", S), ("respondent_sex", S), ("respondent_phone", S),
+        ("shift", S), ("response", S), ("decline_reason", S), ("appoint_date", TS), ("a1", S), ("a2", I), ("a3", S)),
+    "sheet_rows": _schema(("upload_id", S), ("row_no", L), ("uploaded_at", TS), ("cells", T.ArrayType(S))),
 }
 
 

@@ -1,49 +1,44 @@
 """Raw uploaded sheets: find the in-sheet header row and name the columns from it.
 
-Spreadsheets arrive as positional cells (``c01``, ``c02``, ...) with banner rows
-above the real header. Each upload may order its columns differently. The header
-row is the first row of an upload holding one of the marker labels; its labels
-are mapped to canonical column names through a label table. Cells are then
-turned to long form (upload, row, position, value), joined to their upload's
-position-to-name table and pivoted back on the fixed list of canonical names, so
-the whole step is a join and one grouped aggregate, never a per-upload loop.
+Sheets arrive row by row as lists of cells, with banner rows above the header. Each sheet
+may order its columns differently, so its header gives a list of positions, one for each
+known column. The rows of the sheet then pick their cells by position: one join on the
+sheet, and no cell ever becomes a row of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import squish
 
-# canonical upload column <- header label of the store sheet, in sheet order
+# upload column: its label in the header of a store sheet
 STORE_SHEET_LABELS = {
-    "store_hnumber": "Số Nhà",
+    "store_id": "Mã KH",
+    "legacy_store_id": "Mã KH cũ",
+    "store_lb": "Tên KH",
+    "store_hnumber": "Số nhà",
     "store_street": "Đường",
     "store_ward_lb": "Phường/Xã",
     "store_district_lb": "Quận/Huyện",
+    "city_id": "Mã tỉnh",
+    "region_id": "Mã khu vực",
     "store_type_id": "Loại KH",
+    "store_owner_name": "Họ tên chủ",
+    "store_owner_dob": "Ngày sinh",
+    "store_phone": "Số ĐT",
+    "store_status": "Trạng thái",
+    "username": "Tài khoản",
     "visitday_id_mon": "Thứ 2",
     "visitday_id_tue": "Thứ 3",
     "visitday_id_wed": "Thứ 4",
     "visitday_id_thu": "Thứ 5",
     "visitday_id_fri": "Thứ 6",
     "visitday_id_sat": "Thứ 7",
-    "store_owner_name": "Họ & Tên",
-    "store_owner_dob": "Ngày tháng năm sinh",
-    "store_phone": "Số ĐT",
-    "store_status": "Trạng Thái KH",
-    "username": "rtWork Account",
-    "legacy_store_id": "Mã KH",
-    "store_id": "MÃ KH RTA",
-    "store_lb": "Tên KH",
-    "city_id": "Mã Tỉnh/Thành Phố",
-    "region_id": "Mã Khu vực",
 }
-# labels that identify the header row of a store sheet
-STORE_SHEET_MARKERS = ["MÃ KH", "TÊN KH", "ASM"]
+# columns whose label marks a row as the header
+STORE_SHEET_MARKERS = ("store_id", "store_lb")
 
 
 def label_key(col) -> Column:
@@ -51,35 +46,34 @@ def label_key(col) -> Column:
     return F.upper(squish(col))
 
 
-def promote_header(raw: DataFrame, labels: dict[str, str] = STORE_SHEET_LABELS,
-                   markers: Sequence[str] = STORE_SHEET_MARKERS, cell_prefix: str = "c") -> DataFrame:
-    """Rows after each upload's header row, with cells named by the header's labels.
+def sheet_headers(sheets: DataFrame, labels: dict[str, str] = STORE_SHEET_LABELS, markers=STORE_SHEET_MARKERS) -> DataFrame:
+    """One row for each sheet with a header: ``header_row`` and ``positions`` of the known columns.
+
+    The header is the first row that holds the label of a marker column. ``positions`` has an
+    entry for each label in order, from 1, and 0 where the sheet lacks it; a label that
+    repeats counts where it stands first.
+    """
+    keys = F.transform("cells", label_key)
+    marked = sheets.select("upload_id", "row_no", keys.alias("keys")).where(
+        F.arrays_overlap("keys", F.array(*[F.lit(labels[m].upper()) for m in markers])))
+    header = marked.groupBy("upload_id").agg(F.min("row_no").alias("header_row"), F.min_by("keys", "row_no").alias("keys"))
+    wanted = F.array(*[F.lit(label.upper()) for label in labels.values()])
+    positions = F.transform(wanted, lambda label: F.coalesce(F.array_position("keys", label), F.lit(0)).cast("int"))
+    return header.select("upload_id", "header_row", positions.alias("positions"))
+
+
+def promote_header(sheets: DataFrame, headers: DataFrame | None = None, labels: dict[str, str] = STORE_SHEET_LABELS) -> DataFrame:
+    """Data rows of raw sheets, with their cells in the columns that the sheet's header names.
 
-    ``raw`` holds ``upload_id``, ``row_no`` and positional text cells whose names
-    start with ``cell_prefix``. Banner rows (above the header), the header row and
-    rows with no non-blank cell are dropped; unknown labels are ignored, and
-    canonical columns absent from an upload are null.
+    ``sheets`` has upload_id, row_no, cells (a list of texts) and any other columns, which
+    stay. Rows above the header, the header itself, rows without a filled cell under a known
+    label and sheets without a header are left out; unknown labels are ignored, and a column
+    that the sheet lacks is null.
     """
-    cells = [c for c in raw.columns if c.startswith(cell_prefix) and c[len(cell_prefix):].isdigit()]
-    long = raw.select("upload_id", "row_no", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.col(c).alias("value")) for i, c in enumerate(cells)])).alias("_c")
-    ).select("upload_id", "row_no", "_c.pos", "_c.value")
-    marker_keys = [m.upper() for m in markers]
-    is_marker = label_key("value").isin(*marker_keys)
-    header_row = (long.where(is_marker).groupBy("upload_id").agg(F.min("row_no").alias("_header_row")))
-    name_of = F.create_map(*[x for canon, lb in labels.items() for x in (F.lit(lb.upper()), F.lit(canon))])
-    heads = (long.join(header_row, "upload_id")
-             .where(F.col("row_no") == F.col("_header_row"))
-             .select("upload_id", "pos", F.try_element_at(name_of, label_key("value")).alias("name"))
-             .where(F.col("name").isNotNull()))
-    # one label per position; the first position wins when a label repeats
-    heads = heads.withColumn("_rn", F.row_number().over(Window.partitionBy("upload_id", "name").orderBy("pos"))) \
-        .where("_rn = 1").drop("_rn")
-    body = long.join(header_row, "upload_id").where(F.col("row_no") > F.col("_header_row")).drop("_header_row")
-    named = body.join(heads, ["upload_id", "pos"])
-    names = list(labels)
-    wide = named.groupBy("upload_id", "row_no").pivot("name", names).agg(F.first("value"))
-    blank = F.lit(True)
-    for n in names:
-        blank = blank & (F.col(n).isNull() | (F.trim(F.col(n)) == ""))
-    return wide.where(~blank).select("upload_id", "row_no", *names)
+    headers = sheet_headers(sheets, labels) if headers is None else headers
+    others = [c for c in sheets.columns if c != "cells" and c not in labels]
+    rows = sheets.join(headers, "upload_id").where(F.col("row_no") > F.col("header_row"))
+    # filtered while the cells are one column, before they get their names
+    picked = rows.select(*others, F.transform("positions", lambda at: F.get("cells", at - 1)).alias("picked"))
+    filled = picked.where(F.exists("picked", lambda cell: F.coalesce(squish(cell), F.lit("")) != ""))
+    return filled.select(*others, *[F.get("picked", F.lit(i)).alias(name) for i, name in enumerate(labels)])

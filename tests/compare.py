@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABLES = ["products", "staff_roster", "outlets", "outlet_uploads", "order_forms", "order_lines",
-          "visit_checkins", "return_forms", "store_audits", "rep_targets", "balance_lines", "call_log"]
+          "visit_checkins", "return_forms", "store_audits", "rep_targets", "balance_lines", "call_log",
+          "week_plan", "target_lines", "respondent_forms", "sheet_rows"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -14,4 +14,4 @@ def test_written_cells_read_back(spark, tmp_path):
 def test_upload_cells_keep_their_line_breaks(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('Banner,\r\na,"two\nlines, ""quoted"""\r\n\r\nlast,row')
     rows = read_uploads(spark, str(tmp_path / "sheet.csv"), 2).sort("row_no").collect()
-    assert [(r.row_no, r.c01, r.c02) for r in rows] == [(1, "Banner", None), (2, "a", 'two\nlines, "quoted"'), (4, "last", "row")]
+    assert [(r.row_no, *r.cells) for r in rows] == [(1, "Banner", None), (2, "a", 'two\nlines, "quoted"'), (4, "last", "row")]

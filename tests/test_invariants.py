@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldline.plans import audits, calls, facts, kpis, masterdata, receivables, sales, targets, visits
+from fieldline.sources.snapshots import read_current
 from fieldline.sources.tables import Tables
 
 from .compare import rows_of_spark
@@ -112,10 +113,10 @@ def test_merge_writes_a_full_snapshot(spark, root, tmp_path):
     t = Tables(spark, root)
     out = str(tmp_path / "master")
     result = masterdata.merge_outlet_master(spark, root, out=out)
-    snap = spark.read.parquet(out)
+    snap = read_current(spark, out)
     assert set(t.outlets.columns) <= set(snap.columns)
     assert snap.count() == result.count() == snap.select("store_id").distinct().count()
-    viol = spark.read.parquet(out + "_violations")
+    viol = read_current(spark, out + "_violations")
     assert viol.count() == masterdata.upload_violations(spark, root).count()
     # kept stores keep their other master columns unchanged
     kept = snap.where("action = 'keep'").select("store_id", "store_add", "store_owner_name", "gps_lat")

@@ -141,9 +141,9 @@ def test_upload_intake_and_header_promotion(spark, tmp_path):
 
     # two made-up sheets: a banner line, the header (columns in different orders), data rows
     (tmp_path / "a.csv").write_text(
-        "DANH SÁCH KHÁCH HÀNG,,\nTên KH,MÃ KH RTA,Mã Tỉnh/Thành Phố\nNT An,BLM00000001,BLM\nNT Bình,,HVA\n",
+        "DANH SÁCH KHÁCH HÀNG,,\nTên KH,MÃ  KH ,Mã Tỉnh\nNT An,BLM00000001,BLM\nNT Bình,,HVA\n",
         encoding="utf-8")
-    (tmp_path / "b.csv").write_text("Mã Tỉnh/Thành Phố,Tên KH,Số ĐT\nNGS,NT Chi,0912\n,,\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("Mã Tỉnh,Tên KH,Số ĐT\nNGS,NT Chi,0912\n,,\n", encoding="utf-8")
     raw = read_uploads(spark, str(tmp_path), n_cells=3)
     got = promote_header(raw).select("row_no", "store_lb", "store_id", "city_id", "store_phone").collect()
     rows = sorted(tuple(r) for r in got)
