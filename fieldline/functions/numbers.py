@@ -57,6 +57,21 @@ def ratio(num, den, scale: float = 100.0, digits: int = 2) -> Column:
     return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(round_half_even(n * scale / d, digits))
 
 
+def exact_percent(num, den) -> Column:
+    """num × 100 / den, the exact quotient rounded half to even to 2 places; null when den is null or 0.
+
+    Works on whole numbers, so a quotient next to a half is never taken for one.
+    """
+    n, d = _c(num).cast("decimal(28,4)"), _c(den).cast("decimal(28,4)")
+    hundredths = F.abs(n) * 10_000
+    whole = F.floor(hundredths / F.nullif(F.abs(d), F.lit(0)))
+    # the division itself is rounded, so its floor can be one too large
+    whole = F.when(whole * F.abs(d) > hundredths, whole - 1).otherwise(whole)
+    twice = (hundredths - whole * F.abs(d)) * 2
+    up = (twice > F.abs(d)) | ((twice == F.abs(d)) & (whole % 2 == 1))
+    return F.signum(n) * F.signum(d) * (whole + up.cast("int")).cast("double") / 100
+
+
 def mask_zero(col) -> Column:
     """Zero, NaN and infinity become null."""
     c = _c(col)

@@ -41,10 +41,16 @@ def share_of_total(df: DataFrame, keys: Sequence[str], col: str, out: str, digit
 
 
 def last_event_date(df: DataFrame, key: Sequence[str], date: str, flag: str, out: str) -> DataFrame:
-    """Latest ``date`` with ``flag`` true on or before each row's date, within ``key``."""
-    w = (Window.partitionBy(*key).orderBy(F.unix_date(F.col(date)))
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out, F.max(F.when(F.col(flag), F.col(date))).over(w))
+    """Latest ``date`` with ``flag`` true on or before each row's date, within ``key``.
+
+    The running date is kept for days, not for rows: a key has at most one row a day in the
+    window, and its rows then look up their day, however many tasks they are spread over.
+    """
+    days = df.groupBy(*key, date).agg(F.max(flag).alias("_hit"))
+    w = Window.partitionBy(*key).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.select(*[F.col(c).alias(f"_day_{c}") for c in [*key, date]], F.max(F.when(F.col("_hit"), F.col(date))).over(w).alias(out))
+    same = [F.col(c).eqNullSafe(F.col(f"_day_{c}")) for c in [*key, date]]
+    return df.join(days, same).drop(*[f"_day_{c}" for c in [*key, date]])
 
 
 def next_stop(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: Sequence[str],

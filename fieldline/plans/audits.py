@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import clock, month_start
-from ..functions.text import decode, media_url
+from ..functions.text import decode, media_url, squish
 from ..operators.joins import lookup
 from ..operators.windows import keep_one
+from ..session import job_folder, root_tag
+from ..sources.snapshots import replace_table
 from ..sources.tables import SCHEMAS, Tables
 from .facts import latest_outlets, store_attribute
 
@@ -147,11 +149,42 @@ def survey_tables(audits: DataFrame, outlets: DataFrame, staff: DataFrame, by: s
 
 def store_survey_report(spark: SparkSession, root: str, by: str = "staff", out: str | None = None) -> DataFrame:
     """Write the five survey tables as one multi-table report; return each table's row count."""
-    from ..session import job_folder
     from ..sources.files import write_report
 
     t = Tables(spark, root)
     tables = survey_tables(t.store_audits, t.outlets, t.staff_roster, by)
-    counts = write_report(tables, out or job_folder(spark, "store_survey_report", by))
+    counts = write_report(tables, out or job_folder(spark, "store_survey_report", root_tag(root), by))
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, rows bigint")
 
+
+# form: the table that its rows go to
+SURVEY_TABLES = {"stock": "stock", "posm_track": "merchandising", "posm_check": "merchandising", "posm_handover": "merchandising",
+                 "competitor": "competitor", "quiz": "quiz"}
+SURVEY_COLUMNS = ["instance_id", "form", "staff_id", "staff_lb", "region_id", "region_lb", "store_id", "store_lb", "store_add", "work_date",
+                  "starttime", "product_id", "product_lb", "posm_id", "posm_lb", "qty", "verdict", "image1", "competitor_brand",
+                  "competitor_price", *[f"q{i}" for i in range(1, 8)], "note"]
+
+
+def survey_rows(t: Tables) -> DataFrame:
+    """Survey rows with names in place of ids, decoded verdicts and a column for each quiz answer."""
+    stores = latest_outlets(t.outlets, tie="store_lb", cols=["store_lb", "store_add", "region_id"]).drop("update_hour").withColumnRenamed("store_id", "_store")
+    names = t.staff_roster.where(F.col("staff_id").isNotNull()).groupBy(F.col("staff_id").alias("_staff")).agg(F.min("staff_lb").alias("staff_lb"))
+    regions = t.staff_roster.where(F.col("region_id").isNotNull()).groupBy(F.col("region_id").alias("_region")).agg(F.min("region_lb").alias("region_lb"))
+    # a fixed list of products
+    products = F.broadcast(t.products.where(F.col("product_id").isNotNull()).groupBy(F.col("product_id").alias("_product")).agg(F.min("product_lb").alias("product_lb")))
+    stores = lookup(stores, regions, "region_id", "_region", ["_store"])
+    rows = lookup(lookup(t.store_audits.distinct(), stores, "store_id", "_store", ["instance_id"]), names, "staff_id", "_staff", ["instance_id"])
+    rows = rows.join(products, F.col("product_id") == F.col("_product"), "left")
+    filled = lambda c: F.when(squish(c) != "", F.col(c))
+    return rows.withColumns({"verdict": decode("evaluate", VERDICTS), "note": filled("note"), "image1": filled("image1")} | {
+        f"q{i}": F.get("quiz_answers", F.lit(i - 1)) for i in range(1, 8)}).select(*SURVEY_COLUMNS)
+
+
+def store_survey_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the decoded survey rows and return them.
+
+    One pass over the forms writes them all; each kind has a folder of its own below the
+    version (``report=stock``, ``merchandising``, ``competitor`` and ``quiz``).
+    """
+    rows = survey_rows(Tables(spark, root)).withColumn("report", F.coalesce(decode("form", SURVEY_TABLES), F.lit("other")))
+    return replace_table(rows, out or job_folder(spark, "store_survey_rows", root_tag(root)), partition_by="report").select(*SURVEY_COLUMNS)

@@ -63,3 +63,16 @@ _AUDIT_COLUMNS = ["instance_id", "username", "staff_id", "store_id", "work_date"
 FORM_COLUMN_PROFILE = "\nUNION ALL\n".join(
     f"SELECT form, '{c}' AS column, count(*) AS rows, count({c}) AS filled, count({c}) = 0 AS empty "
     f"FROM store_audits GROUP BY form" for c in _AUDIT_COLUMNS)
+
+STORE_SURVEY_ROWS = """
+WITH stores AS (
+  SELECT store_id, store_lb, store_add, region_id FROM outlets WHERE store_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY update_hour DESC NULLS LAST, store_lb NULLS LAST, store_add NULLS LAST, region_id NULLS LAST) = 1),
+regions AS (SELECT region_id, min(region_lb) AS region_lb FROM staff_roster GROUP BY ALL)
+SELECT instance_id, form, a.staff_id, staff_lb, s.region_id, r.region_lb, a.store_id, store_lb, store_add, work_date, starttime, a.product_id,
+       product_lb, posm_id, posm_lb, qty, CASE evaluate WHEN '1' THEN 'Tốt' WHEN '2' THEN 'Đạt' WHEN '3' THEN 'Không đạt' ELSE evaluate END AS verdict,
+       CASE WHEN trim(image1) != '' THEN image1 END AS image1, competitor_brand, competitor_price, quiz_answers[1] AS q1, quiz_answers[2] AS q2,
+       quiz_answers[3] AS q3, quiz_answers[4] AS q4, quiz_answers[5] AS q5, quiz_answers[6] AS q6, quiz_answers[7] AS q7,
+       CASE WHEN regexp_matches(note, '[^\\s]') THEN note END AS note
+FROM (SELECT DISTINCT * FROM store_audits) a LEFT JOIN stores s ON a.store_id = s.store_id LEFT JOIN regions r ON s.region_id = r.region_id
+LEFT JOIN staff_roster f ON a.staff_id = f.staff_id LEFT JOIN products p ON a.product_id = p.product_id"""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.calls import caller_account, caller_display, respondent_phone, to_hms, to_seconds
 from ..functions.calendar import parse_time
-from ..operators.aggregates import concat_group
 from ..operators.windows import dense_number
 from ..sources.tables import Tables
 
@@ -74,7 +73,7 @@ def _phone_rows(calls: DataFrame) -> DataFrame:
 def call_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per respondent phone: answered talk time per agent as one line, and the first call."""
     t = Tables(spark, root)
-    return _call_summary_of(t.call_log)
+    return summarise_calls(t.call_log)
 
 
 def call_duration_seconds(spark: SparkSession, root: str) -> DataFrame:
@@ -127,55 +126,8 @@ def call_export_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("copies") >= 2).select("batch_id", "row_no", "copies")
 
 
-# coded survey answers and their labels
-SEX_LABELS = {"1": "Nữ", "2": "Nam"}
-EDUCATION_LABELS = {"1": "Không có", "2": "Tiểu học", "3": "Trung học cơ sở", "4": "Trung học phổ thông",
-                    "5": "Đào tạo nghề", "6": "Bằng cấp cao", "98": "Không biết", "99": "Không muốn trả lời"}
-SHIFT_LABELS = {"1": "Sáng", "2": "Chiều", "3": "Tối"}
-REACHED_LABELS = {True: "Có", False: "Không"}
-KEY_LENGTH = 41
-
-
-def verify_survey(survey: DataFrame, sample: DataFrame, calls: DataFrame, first=None, last=None) -> DataFrame:
-    """Survey submissions matched to the respondent sample, flagged when the respondent was reached.
-
-    Both forms keep the latest submission of each form id. A survey matches its
-    sample record on the first ``KEY_LENGTH`` characters of their keys. A respondent
-    is reached when an answered call went to their phone; the per-phone call
-    summary (talk time per agent, first call) is attached. Coded answers are
-    decoded, and submissions are kept within the optional date range.
-    """
-    from ..functions.text import decode
-    from ..operators.filters import in_period
-    from ..operators.joins import join_on_prefix
-    from ..operators.windows import keep_one
-
-    def latest(df):
-        return keep_one(df, ["instance_id"], [F.col("submission_date").desc_nulls_last()])
-
-    sv = latest(survey).select(F.col("instance_id").alias("survey_id"), "submission_date", "survey_key",
-                               "answer_sex", "answer_age", "answer_education")
-    sm = latest(sample).select(F.col("instance_id").alias("sample_id"), "sample_key", "respondent_name",
-                               "respondent_sex", "respondent_phone", "shift")
-    j = join_on_prefix(sv, sm, "survey_key", "sample_key", KEY_LENGTH, how="left")
-    answered = _phone_rows(calls.where(F.col("call_status") == ANSWERED)).select("phone").distinct() \
-        .withColumn("_reached", F.lit(True))
-    j = j.join(answered, j["respondent_phone"] == answered["phone"], "left").drop("phone")
-    summary = _call_summary_of(calls).withColumnRenamed("phone", "_phone")
-    j = j.join(summary, j["respondent_phone"] == summary["_phone"], "left").drop("_phone")
-    j = j.withColumn("date", F.to_date("submission_date"))
-    j = in_period(j, "date", first, last)
-    reached = F.coalesce(F.col("_reached"), F.lit(False))
-    return j.select(
-        "survey_id", "survey_key", "submission_date", "date", decode("answer_sex", SEX_LABELS).alias("answer_sex"),
-        "answer_age", decode("answer_education", EDUCATION_LABELS).alias("answer_education"),
-        "sample_id", "respondent_name", decode("respondent_sex", SEX_LABELS).alias("respondent_sex"),
-        "respondent_phone", decode("shift", SHIFT_LABELS).alias("shift"),
-        F.when(reached, F.lit(REACHED_LABELS[True])).otherwise(F.lit(REACHED_LABELS[False])).alias("calling"),
-        "talk_by_agent", "first_call")
-
-
-def _call_summary_of(calls: DataFrame) -> DataFrame:
+def summarise_calls(calls: DataFrame) -> DataFrame:
+    """Per respondent phone: the first answered call, and the talk time in all and by agent."""
     c = _phone_rows(calls.where(F.col("call_status") == ANSWERED).dropDuplicates())
     c = c.select("phone", caller_account("out_ipacc").alias("ip_acc"), caller_display("out_ipacc").alias("ip_display"),
                  parse_time("starttime").alias("_start"), to_seconds("actual_duration").alias("_talk"))
@@ -183,8 +135,8 @@ def _call_summary_of(calls: DataFrame) -> DataFrame:
         F.min("_start").alias("first"), F.coalesce(F.sum("_talk"), F.lit(0)).cast("bigint").alias("talk"),
         F.min_by("ip_display", F.struct(F.col("_start").isNull(), "_start", "ip_display")).alias("ip_display"))
     entry = F.concat(F.coalesce("ip_display", F.lit("")), F.lit(": "), to_hms("talk"))
-    lines = concat_group(per_agent, ["phone"], entry,
-                         [F.col("first").isNull(), F.col("first"), F.col("ip_acc")], "talk_by_agent")
-    totals = per_agent.groupBy("phone").agg(F.min("first").alias("first_call"),
+    # agents by their first call, missing times last
+    order = F.struct(F.col("first").isNull(), "first", "ip_acc", entry.alias("entry"))
+    phones = per_agent.groupBy("phone").agg(F.min("first").alias("first_call"), F.array_sort(F.collect_list(order)).alias("agents"),
                                             F.sum("talk").cast("bigint").alias("total_seconds"))
-    return totals.join(lines, "phone").select("phone", "first_call", "talk_by_agent", "total_seconds")
+    return phones.select("phone", "first_call", F.array_join("agents.entry", ", ").alias("talk_by_agent"), "total_seconds")

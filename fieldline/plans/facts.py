@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
-from ..operators.filters import in_period, live_rows
+from ..operators.filters import in_period, live_rows, not_test_store
 from ..operators.joins import lookup
 from ..operators.windows import keep_one
 from ..session import job_folder, root_tag
@@ -59,6 +59,12 @@ def latest_outlets(outlets: DataFrame, tie: str | None = None, cols=None) -> Dat
     return keep_one(src.where(F.col("store_id").isNotNull()), ["store_id"], order)
 
 
+def active_stores(outlets: DataFrame) -> DataFrame:
+    """Latest rows of stores that are open, not deleted and no test stores."""
+    return latest_outlets(outlets, tie="salerep_id").where(
+        (F.col("marked_as_deleted") == 0) & F.col("store_status").isin("ON", "ON1/2") & not_test_store("store_id"))
+
+
 def _orderable(t) -> bool:
     from pyspark.sql import types as T
 
@@ -142,7 +148,7 @@ def facts_of_kept(kept: DataFrame, order_lines: DataFrame, outlets: DataFrame,
 def build_order_facts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned order-line facts of the tables under ``root``, which the reports start from."""
     t = Tables(spark, root)
-    return order_facts(t.order_forms, t.order_lines, t.outlets, t.staff_roster, t.products)
+    return t.given("order_facts") or order_facts(t.order_forms, t.order_lines, t.outlets, t.staff_roster, t.products)
 
 
 def load_order_facts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -17,8 +17,10 @@ from ..functions.numbers import ratio
 from ..operators.aggregates import pivot_measures, stack, total
 from ..operators.filters import live_rows, live_staff as live_staff_rows, scope_to_user
 from ..operators.joins import align, lookup
+from ..session import cut_lineage, job_folder, root_tag
+from ..sources.snapshots import current_path, publish
 from ..sources.tables import Tables
-from .facts import kept_forms, build_order_facts, store_attribute
+from .facts import build_order_facts, facts_of_kept, kept_forms, store_attribute
 
 KEY = ["staff_id", "year", "month"]
 
@@ -260,3 +262,55 @@ def return_reasons(spark: SparkSession, root: str) -> DataFrame:
     # the window runs over the aggregate (months x reasons)
     month_total = F.sum("money_total").over(Window.partitionBy("month"))
     return g.withColumn("pct_value", ratio("money_total", month_total))
+
+
+REFRESHED = {"revenue": "revenue", "payment": "payment", "n_orders": "orders", "n_buyers": "buyers", "n_work": "work"}
+
+
+def _kpis_of(t: Tables, forms: dict[str, DataFrame], months: DataFrame) -> DataFrame:
+    """Rep KPIs of some months; ``forms`` has the order forms, returns and check-ins to use."""
+    in_months = lambda df: df.where(F.col("starttime").isNotNull()).join(months, month_start("starttime") == F.col("_month"), "left_semi")
+    # orders are resolved to their latest submission first, which may lie in another month
+    kept = in_months(kept_forms(forms["order_forms"]))
+    facts = facts_of_kept(kept, t.order_lines, t.outlets, t.staff_roster, t.products)
+    return monthly_kpis(facts, kept, in_months(forms["return_forms"]), in_months(forms["visit_checkins"]))
+
+
+def refresh_rep_kpis(spark: SparkSession, root: str, since=None, out: str | None = None) -> DataFrame:
+    """Bring the stored rep KPIs up to date with forms submitted from ``since`` on; returns what changed.
+
+    Only months that such a form touches are worked out again: its own, and for an order that
+    was submitted again also the month it stood in before. All other months are copied from
+    the stored table. The first run works out every month. Each run writes a new version
+    below ``out``, and the one before stays readable until it is complete. By default
+    ``since`` is the start of the month of the latest order.
+    """
+    t = Tables(spark, root)
+    folder = out or job_folder(spark, "rep_kpis", root_tag(root))
+    if since is None:
+        since = t.order_forms.agg(F.trunc(F.max("work_date"), "month")).first()[0] or "1970-01-01"
+    is_new = F.coalesce(F.col("submission_date") >= F.lit(str(since)).cast("timestamp_ntz"), F.lit(False))
+    forms = {name: getattr(t, name) for name in ("order_forms", "return_forms", "visit_checkins")}
+    earlier = {name: df.where(~is_new) for name, df in forms.items()}
+
+    resubmitted = t.order_forms.where(is_new).select("sales_code").distinct()
+    touched = stack([t.order_forms.join(resubmitted, "sales_code", "left_semi").select("starttime"),
+                     *[forms[name].where(is_new).select("starttime") for name in ("return_forms", "visit_checkins")]])
+    # a row for each month of the calendar at most
+    months = cut_lineage(touched.where(F.col("starttime").isNotNull()).select(month_start("starttime").alias("_month")).distinct())
+    old, new = (cut_lineage(_kpis_of(t, f, F.broadcast(months))) for f in (earlier, forms))
+
+    stored = current_path(spark, folder)
+    if stored is None:
+        table = rep_monthly_kpis(spark, root)
+    else:
+        month = F.make_date("year", "month", F.lit(1))
+        table = spark.read.schema(new.schema).parquet(stored).join(F.broadcast(months), month == F.col("_month"), "left_anti").unionByName(new)
+    publish(table, folder)
+
+    sides = [k.select(*KEY, *[F.col(c).alias(f"{side}_{name}") for c, name in REFRESHED.items()]) for side, k in (("old", old), ("new", new))]
+    both = align(sides, KEY).fillna(0)
+    changed = F.lit(False)
+    for name in REFRESHED.values():
+        changed = changed | (F.col(f"old_{name}") != F.col(f"new_{name}"))
+    return both.where(changed).select(*KEY, *[f"{side}_{name}" for name in REFRESHED.values() for side in ("old", "new")])

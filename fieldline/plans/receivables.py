@@ -44,3 +44,18 @@ def receivables_by_order(spark: SparkSession, root: str) -> DataFrame:
     return (t.balance_lines.groupBy("npp_id", "store_id", "sales_code", "work_date")
             .agg(*[total(c).alias(c) for c in ("money", "discount", "paymented", "balance_now")],
                  F.count_distinct("product_id").alias("n_skus")))
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Outstanding balance of each distributor and store by days since the statement.
+
+    ``as_of`` is a date; by default that of the latest statement. Later lines don't count.
+    """
+    lines = Tables(spark, root).balance_lines
+    day = lines.agg(F.max("work_date").alias("as_of")) if as_of is None else spark.range(1).select(F.lit(str(as_of)).cast("date").alias("as_of"))
+    open_ = lines.where("balance_now != 0").join(F.broadcast(day), F.col("work_date") <= F.col("as_of"))  # one row
+    age = F.date_diff("as_of", "work_date")
+    due = lambda first, last, name: F.coalesce(F.sum(F.when(age.between(first, last), F.col("balance_now"))), F.lit(0)).cast("decimal(18,2)").alias(name)
+    return open_.groupBy("npp_id", "store_id").agg(
+        due(0, 30, "due_0_30"), due(31, 60, "due_31_60"), due(61, 90, "due_61_90"), due(91, 1 << 30, "due_over_90"),
+        total("balance_now").alias("balance"), F.min("work_date").alias("oldest_date"), F.count("*").alias("n_lines"))

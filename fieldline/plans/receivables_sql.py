@@ -27,3 +27,12 @@ SELECT npp_id, store_id, sales_code, work_date, """ + ", ".join(
     _sum(c) for c in ["money", "discount", "paymented", "balance_now"]) + """,
        count(DISTINCT product_id) AS n_skus
 FROM balance_lines GROUP BY ALL"""
+
+RECEIVABLES_AGING = """
+WITH aged AS (
+  SELECT *, date_diff('day', work_date, (SELECT max(work_date) FROM balance_lines)) AS age FROM balance_lines WHERE balance_now != 0)
+SELECT npp_id, store_id, coalesce(sum(balance_now) FILTER (age <= 30), 0) AS due_0_30,
+       coalesce(sum(balance_now) FILTER (age BETWEEN 31 AND 60), 0) AS due_31_60,
+       coalesce(sum(balance_now) FILTER (age BETWEEN 61 AND 90), 0) AS due_61_90, coalesce(sum(balance_now) FILTER (age > 90), 0) AS due_over_90,
+       sum(balance_now) AS balance, min(work_date) AS oldest_date, count(*) AS n_lines
+FROM aged GROUP BY ALL"""

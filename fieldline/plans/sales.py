@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from ..functions.numbers import ratio
 from ..functions.calendar import month_start, week_of_month, week_of_year, weekday_abbr
 from ..operators.aggregates import pivot_measures, subtotals, total
-from ..operators.filters import in_period, not_test_store
+from ..operators.filters import in_period
 from ..operators.joins import lookup
 from ..sources.tables import Tables
-from .facts import facts_of_kept, kept_forms, latest_outlets, build_order_facts, store_attribute
+from .facts import active_stores, facts_of_kept, kept_forms, latest_outlets, build_order_facts, store_attribute
 
 
 def _facts(spark, root, first=None, last=None) -> DataFrame:
@@ -106,9 +106,7 @@ def store_header_totals(spark: SparkSession, root: str, first=None, last=None) -
 def stores_without_sales(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """Active stores with no order in the period (whole history when no bounds are given)."""
     t = Tables(spark, root)
-    stores = latest_outlets(t.outlets, tie="salerep_id").where(
-        (F.col("marked_as_deleted") == 0) & F.col("store_status").isin("ON", "ON1/2")
-        & not_test_store("store_id"))
+    stores = active_stores(t.outlets)
     sold = _facts(spark, root, first, last).where(F.col("store_id").isNotNull()).select("store_id")
     return (stores.join(sold, "store_id", "left_anti")
             .select("store_id", "store_lb", "salerep_id", "city_id", "store_type_id"))
@@ -232,7 +230,7 @@ def sales_report_bundle(spark: SparkSession, root: str, out: str | None = None,
     so every table comes from the same consistent input. Without ``out`` the tables
     go to a run folder under the checkpoint folder.
     """
-    from ..session import cut_lineage, job_folder
+    from ..session import cut_lineage, job_folder, root_tag
     from ..sources.files import write_report
 
     t = Tables(spark, root)
@@ -241,7 +239,7 @@ def sales_report_bundle(spark: SparkSession, root: str, out: str | None = None,
                       "work_date", first, last)
     facts = cut_lineage(facts)
     tables = sales_report(facts, forms, t.staff_roster)
-    out = out or job_folder(spark, "sales_report_bundle")
+    out = out or job_folder(spark, "sales_report_bundle", root_tag(root))
     counts = write_report(tables, out)
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, rows bigint")
 

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import weekday_abbr
+from ..functions.calendar import month_start, weekday_abbr
+from ..functions.numbers import exact_percent
 from ..functions.text import explode_tokens, tokens
 from ..operators.filters import live_rows
+from ..operators.joins import align, lookup
 from ..operators.windows import last_event_date
+from ..session import cut_lineage
 from ..sources.tables import Tables
-from .facts import kept_forms, latest_outlets, build_order_facts
+from .facts import active_stores, build_order_facts, kept_forms, latest_outlets, store_remap
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -52,7 +55,8 @@ def schedule_size(spark: SparkSession, root: str) -> DataFrame:
                       "planned")
 
 
-def _visits(t: Tables) -> DataFrame:
+def live_visits(t: Tables) -> DataFrame:
+    """Check-ins of production accounts that were not deleted, exact repeats once."""
     return live_rows(t.visit_checkins).dropDuplicates()
 
 
@@ -60,7 +64,7 @@ def visit_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per rep and day: visited stores, buying stores and visited-minus-buying where positive."""
     t = Tables(spark, root)
     keys = ["staff_id", "work_date"]
-    v = _visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
+    v = live_visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
     o = kept_forms(t.order_forms).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
     visited = v.groupBy(*keys).agg(F.count_distinct("store_id").alias("visited"))
     buying = o.groupBy(*keys).agg(F.count_distinct("store_id").alias("buying"))
@@ -73,7 +77,7 @@ def visit_purchase_flags(spark: SparkSession, root: str) -> DataFrame:
     """Each visited (rep, store, day), flagged when the rep took an order there that day."""
     t = Tables(spark, root)
     keys = ["staff_id", "store_id", "work_date"]
-    v = _visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
+    v = live_visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
     visits = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_visits"))
     orders = kept_forms(t.order_forms).select(*keys).where(
         F.col("staff_id").isNotNull() & F.col("store_id").isNotNull()).distinct().withColumn("bought", F.lit(True))
@@ -88,7 +92,7 @@ def _purchase_events(t: Tables) -> DataFrame:
     counts as a purchase).
     """
     keys = ["store_id", "staff_id", "work_date"]
-    v = _visits(t).select(*keys, F.lit(False).alias("_buy"))
+    v = live_visits(t).select(*keys, F.lit(False).alias("_buy"))
     o = kept_forms(t.order_forms).select(
         *keys, F.coalesce(F.col("total_money_payment") != 0, F.lit(True)).alias("_buy"))
     ev = v.unionByName(o).where(F.col("store_id").isNotNull())
@@ -119,7 +123,7 @@ def no_purchase_by_sku(spark: SparkSession, root: str) -> DataFrame:
     # one aggregate over the facts feeds the keys, the SKU list and the bought SKUs
     per_sku = (build_order_facts(spark, root).groupBy(*keys, "product_id")
                .agg(F.sum("product_qty").alias("_qty")))
-    key_rows = (_visits(t).select(*keys).unionByName(per_sku.select(*keys))
+    key_rows = (live_visits(t).select(*keys).unionByName(per_sku.select(*keys))
                 .where(F.col("store_id").isNotNull()).distinct())
     bought = (per_sku.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
                             & F.coalesce(F.col("_qty") != 0, F.lit(False)))
@@ -182,7 +186,7 @@ def store_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
     scheduled gap is 7 divided by the number of scheduled weekdays for that pair.
     """
     t = Tables(spark, root)
-    days = (_visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
+    days = (live_visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull())
             .select("store_id", "staff_id", "work_date").distinct())
     w = Window.partitionBy("store_id", "staff_id").orderBy("work_date")
     gaps = days.withColumn("_gap", F.datediff("work_date", F.lag("work_date").over(w)))
@@ -201,7 +205,7 @@ def store_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
 def visit_route_km(spark: SparkSession, root: str) -> DataFrame:
     """Per rep and day: check-ins with coordinates, and the great-circle distance between them in time order."""
     t = Tables(spark, root)
-    v = (_visits(t).where(F.col("staff_id").isNotNull() & F.col("gps_lat").isNotNull() & F.col("gps_lon").isNotNull()
+    v = (live_visits(t).where(F.col("staff_id").isNotNull() & F.col("gps_lat").isNotNull() & F.col("gps_lon").isNotNull()
                           & (F.col("gps_lat") != 0) & (F.col("gps_lon") != 0))
          .select("staff_id", "work_date", "starttime", "instance_id", "gps_lat", "gps_lon"))
     w = Window.partitionBy("staff_id", "work_date").orderBy("starttime", "instance_id")
@@ -223,8 +227,76 @@ def visit_gps_distance(spark: SparkSession, root: str, far_km: float = 1.0) -> D
     pos = (latest_outlets(t.outlets.where(usable), tie="gps_lat", cols=["gps_lat", "gps_lon"])
            .select(F.col("store_id").alias("_sid"), F.col("gps_lat").alias("store_lat"),
                    F.col("gps_lon").alias("store_lon")))
-    v = _visits(t).where(usable & F.col("store_id").isNotNull()).select(
+    v = live_visits(t).where(usable & F.col("store_id").isNotNull()).select(
         "instance_id", "staff_id", "store_id", "work_date", "gps_lat", "gps_lon")
     j = v.join(pos, v["store_id"] == pos["_sid"], "inner")
     km = haversine_km(F.col("gps_lat"), F.col("gps_lon"), F.col("store_lat"), F.col("store_lon"))
     return j.select("instance_id", "staff_id", "store_id", "work_date", km.alias("km"), (km > far_km).alias("far"))
+
+
+def rep_visit_route_vs_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per rep and day: stops and distance of the scheduled route against the check-ins and the way travelled.
+
+    The schedule is summed for each weekday before it is spread over the dates, so a route
+    is worked out once and not once a week. Days run from the first check-in to the last.
+    """
+    t = Tables(spark, root)
+    v = live_visits(t).where(F.col("staff_id").isNotNull())
+    located = F.coalesce((F.col("gps_lat") != 0) & (F.col("gps_lon") != 0), F.lit(False))
+    order = Window.partitionBy("staff_id", "work_date", "located").orderBy("starttime", "instance_id")
+    legs = v.withColumn("located", located).withColumn("km", F.when(F.col("located"), haversine_km(
+        F.lag("gps_lat").over(order), F.lag("gps_lon").over(order), F.col("gps_lat"), F.col("gps_lon"))))
+    travelled = legs.groupBy("staff_id", "work_date").agg(
+        F.count("*").alias("visits"), F.count_if("located").alias("located"), F.sum("km").alias("actual_km"))
+    routes = route_legs(spark, root).groupBy(F.col("salerep_id").alias("staff_id"), "day").agg(
+        F.count("*").alias("planned_stops"), F.sum("km").alias("planned_km"))
+    # a row for each date of the calendar
+    span = v.agg(F.min("work_date").alias("first"), F.max("work_date").alias("last")).where(F.col("first").isNotNull())
+    dates = span.select(F.explode(F.sequence("first", "last")).alias("work_date"))
+    dates = F.broadcast(dates.withColumn("day", weekday_abbr("work_date")))
+    planned = routes.join(dates, "day").select("staff_id", "work_date", "planned_stops", "planned_km")
+    days = align([planned, travelled], ["staff_id", "work_date"]).fillna(0)
+    return days.select("staff_id", "work_date", "planned_stops", "planned_km", "visits", "located", "actual_km",
+                       (F.col("actual_km") - F.col("planned_km")).alias("diff_km"))
+
+
+PERIODS = ["month", "quarter", "year"]
+
+
+def team_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, quarter and year: how many of each team's stores were visited and bought.
+
+    An order belongs to one store, and a store to one rep and that rep's managers. So each
+    store is settled once for each period, and the teams are plain sums of their stores:
+    nothing is counted twice at any level, and no distinct count meets the order lines.
+    """
+    t = Tables(spark, root)
+    managers = t.staff_roster.where(F.col("staff_id").isNotNull()).groupBy(F.col("staff_id").alias("_rep")).agg(
+        F.min("supasm_id").alias("asm"), F.min("suprsm_id").alias("rsm"), F.min("supsd_id").alias("sd"))
+    stores = lookup(active_stores(t.outlets).select("store_id", F.col("salerep_id").alias("rep")), managers, "rep", "_rep", ["store_id"])
+    member = lambda level: F.struct(F.lit(level).alias("level"), (F.lit(None).cast("string") if level == "total" else F.col(level)).alias("staff_id"))
+    teams = stores.select("store_id", F.explode(F.filter(
+        F.array(*[member(level) for level in ("rep", "asm", "rsm", "sd", "total")]),
+        lambda team: team["staff_id"].isNotNull() | (team["level"] == "total"))).alias("team")).select("store_id", "team.*")
+
+    successors = store_remap(t.outlets).withColumnRenamed("store_id", "_retired")
+    visits = lookup(live_visits(t).where(F.col("staff_id").isNotNull() & F.col("store_id").isNotNull()), successors, "store_id", "_retired", ["instance_id"])
+    seen = visits.select(F.coalesce("merged_into", "store_id").alias("store_id"), "work_date", F.lit(None).cast("string").alias("sales_code"))
+    events = build_order_facts(spark, root).select("store_id", "work_date", "sales_code").unionByName(seen).distinct()
+    by_month = events.groupBy("store_id", month_start("work_date").alias("month")).agg(
+        F.max(F.col("sales_code").isNull().cast("int")).alias("visited"), F.count("sales_code").alias("n_orders"))
+    grains = F.explode(F.array(*[F.struct(F.lit(p).alias("grain"), F.to_date(F.date_trunc(p, "month")).alias("period")) for p in PERIODS]))
+    by_store = cut_lineage(by_month.select("store_id", grains.alias("of"), "visited", "n_orders").groupBy("store_id", "of").agg(
+        F.max("visited").alias("visited"), F.sum("n_orders").alias("n_orders")))
+
+    # every team has a row in every period; the periods are those of the calendar
+    periods = F.broadcast(by_store.agg(F.collect_set("of").alias("periods")))
+    sizes = teams.groupBy("level", "staff_id").agg(F.count("*").alias("n_stores"))
+    total_size = stores.agg(F.count("*").alias("n_stores")).select(F.lit("total").alias("level"), F.lit(None).cast("string").alias("staff_id"), "n_stores")
+    sizes = sizes.where("level != 'total'").unionByName(total_size)
+    sizes = sizes.join(periods).select(F.explode("periods").alias("of"), "level", "staff_id", "n_stores")
+    done = by_store.join(teams, "store_id").groupBy("of", "level", "staff_id").agg(
+        F.sum("visited").alias("visited"), F.count_if(F.col("n_orders") > 0).alias("buying"), F.sum("n_orders").alias("n_orders"))
+    rows = align([sizes, done], ["of", "level", "staff_id"]).fillna(0, ["visited", "buying", "n_orders"])
+    return rows.select("of.grain", "of.period", "level", "staff_id", "n_stores", "visited", "buying", "n_orders",
+                       exact_percent("buying", "n_stores").alias("coverage"))

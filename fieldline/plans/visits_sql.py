@@ -120,3 +120,63 @@ d AS (
   FROM visits v JOIN pos p ON v.store_id = p.store_id
   WHERE v.gps_lat IS NOT NULL AND v.gps_lon IS NOT NULL AND v.gps_lat <> 0 AND v.gps_lon <> 0)
 SELECT *, km > 1.0 AS far FROM d"""
+
+_STOPS = """
+stops AS (
+  SELECT DISTINCT salerep_id, unnest(string_split(trim(visitday_id), ' ')) AS day, store_id, gps_lat, gps_lon FROM outlets
+  WHERE marked_as_deleted = 0 AND salerep_id IS NOT NULL AND visitday_id IS NOT NULL AND gps_lat != 0 AND gps_lon != 0),
+planned_legs AS (
+  SELECT *, lead(gps_lat) OVER w AS to_lat, lead(gps_lon) OVER w AS to_lon FROM stops WHERE day != ''
+  WINDOW w AS (PARTITION BY salerep_id, day ORDER BY gps_lat, store_id NULLS FIRST, gps_lon))"""
+
+
+def _km(a: str, b: str, c: str, d: str) -> str:
+    return (f"2 * 6371.0 * asin(sqrt(pow(sin(radians({c} - {a}) / 2), 2) "
+            f"+ cos(radians({a})) * cos(radians({c})) * pow(sin(radians({d} - {b}) / 2), 2)))")
+
+
+REP_VISIT_ROUTE_VS_PLAN = "WITH " + _STOPS + f""",
+routes AS (
+  SELECT salerep_id, day, count(*) AS n, coalesce(sum({_km("gps_lat", "gps_lon", "to_lat", "to_lon")}), 0) AS km FROM planned_legs GROUP BY ALL),
+v AS (SELECT DISTINCT * FROM visit_checkins WHERE marked_as_deleted = 0 AND starts_with(username, 'fs') AND staff_id IS NOT NULL),
+dates AS (SELECT unnest(generate_series((SELECT min(work_date) FROM v), (SELECT max(work_date) FROM v), INTERVAL 1 DAY))::DATE AS d),
+planned AS (SELECT salerep_id AS staff_id, d AS work_date, n, km FROM routes JOIN dates ON strftime(d, '%a') = day),
+located AS (
+  SELECT *, lag(gps_lat) OVER w AS from_lat, lag(gps_lon) OVER w AS from_lon FROM v WHERE gps_lat != 0 AND gps_lon != 0
+  WINDOW w AS (PARTITION BY staff_id, work_date ORDER BY starttime, instance_id)),
+way AS (SELECT staff_id, work_date, count(*) AS located, sum({_km("from_lat", "from_lon", "gps_lat", "gps_lon")}) AS km FROM located GROUP BY ALL),
+made AS (SELECT staff_id, work_date, count(*) AS visits FROM v GROUP BY ALL)
+SELECT staff_id, work_date, coalesce(p.n, 0) AS planned_stops, coalesce(p.km, 0) AS planned_km, coalesce(visits, 0) AS visits,
+       coalesce(located, 0) AS located, coalesce(w.km, 0) AS actual_km, coalesce(w.km, 0) - coalesce(p.km, 0) AS diff_km
+FROM planned p FULL JOIN made USING (staff_id, work_date) LEFT JOIN way w USING (staff_id, work_date)"""
+
+TEAM_COVERAGE = "WITH " + FACTS_CTE + """,
+stores AS (
+  SELECT o.store_id, o.salerep_id AS rep, s.supasm_id AS asm, s.suprsm_id AS rsm, s.supsd_id AS sd FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY update_hour DESC NULLS LAST, salerep_id NULLS LAST) AS rn
+    FROM outlets WHERE store_id IS NOT NULL) o LEFT JOIN staff_roster s ON o.salerep_id = s.staff_id
+  WHERE rn = 1 AND o.marked_as_deleted = 0 AND store_status IN ('ON', 'ON1/2') AND NOT starts_with(o.store_id, 'TEST')),
+teams AS (
+  SELECT store_id, 'rep' AS level, rep AS staff_id FROM stores WHERE rep IS NOT NULL
+  UNION ALL SELECT store_id, 'asm', asm FROM stores WHERE asm IS NOT NULL
+  UNION ALL SELECT store_id, 'rsm', rsm FROM stores WHERE rsm IS NOT NULL
+  UNION ALL SELECT store_id, 'sd', sd FROM stores WHERE sd IS NOT NULL
+  UNION ALL SELECT store_id, 'total', NULL FROM stores),
+events AS (
+  SELECT store_id, work_date, sales_code FROM facts
+  UNION ALL
+  SELECT coalesce(r.merged_into, v.store_id), work_date, NULL FROM visit_checkins v LEFT JOIN remap r ON v.store_id = r.store_id
+  WHERE marked_as_deleted = 0 AND starts_with(username, 'fs') AND v.staff_id IS NOT NULL AND v.store_id IS NOT NULL),
+dated AS (
+  SELECT 'month' AS grain, date_trunc('month', work_date)::DATE AS period, * FROM events
+  UNION ALL SELECT 'quarter', date_trunc('quarter', work_date)::DATE, * FROM events
+  UNION ALL SELECT 'year', date_trunc('year', work_date)::DATE, * FROM events),
+sizes AS (SELECT level, staff_id, count(*) AS n_stores FROM teams GROUP BY ALL),
+done AS (
+  SELECT grain, period, level, staff_id, count(DISTINCT CASE WHEN sales_code IS NULL THEN store_id END) AS visited,
+         count(DISTINCT CASE WHEN sales_code IS NOT NULL THEN store_id END) AS buying, count(DISTINCT sales_code) AS n_orders
+  FROM dated JOIN teams USING (store_id) GROUP BY ALL)
+SELECT p.grain, p.period, s.level, s.staff_id, n_stores, coalesce(visited, 0) AS visited, coalesce(buying, 0) AS buying,
+       coalesce(n_orders, 0) AS n_orders, round_even(coalesce(buying, 0) * 100.0::DOUBLE / n_stores, 2) AS coverage
+FROM (SELECT DISTINCT grain, period FROM dated) p CROSS JOIN sizes s
+LEFT JOIN done d ON p.grain = d.grain AND p.period = d.period AND s.level = d.level AND s.staff_id IS NOT DISTINCT FROM d.staff_id"""

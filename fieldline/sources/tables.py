@@ -119,12 +119,25 @@ def read_table(spark: SparkSession, root: str, name: str, where=None) -> DataFra
 
 
 class Tables:
-    """Lazy accessor for the tables under one folder: ``Tables(spark, root).order_forms``."""
+    """Lazy accessor for the tables under one folder: ``Tables(spark, root).order_forms``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Reports that take a folder also take a ``Tables``, some of whose tables may be replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | Tables):
         self.spark = spark
-        self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self.root = root.root if isinstance(root, Tables) else root
+        self._cache: dict[str, DataFrame] = dict(root._cache) if isinstance(root, Tables) else {}
+
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same tables with some others in place of theirs."""
+        other = Tables(self.spark, self)
+        other._cache.update(tables)
+        return other
+
+    def given(self, name: str) -> DataFrame | None:
+        """A table that was put in by ``replaced`` and has no file of its own."""
+        return self._cache.get(name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:

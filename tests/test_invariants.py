@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fieldline.plans import audits, calls, facts, kpis, masterdata, receivables, sales, targets, visits
+from fieldline.plans import audits, calls, facts, kpis, masterdata, planning, receivables, sales, survey, targets, visits
 from fieldline.sources.snapshots import read_current
 from fieldline.sources.tables import Tables
 
@@ -69,10 +69,11 @@ def test_reapplying_an_upload_with_ids_changes_no_business_field(spark, root):
     _same(once.select(*fields), twice.select(*fields))
 
 
-PLAN_MODULES = [facts, sales, kpis, visits, targets, receivables, audits, calls, masterdata]
+PLAN_MODULES = [facts, sales, kpis, visits, targets, planning, receivables, audits, calls, survey, masterdata]
 # jobs that write files, and the two whose Unicode normalisation is an Arrow-batched pandas function
 WRITERS = {"sales_report_bundle", "store_survey_report", "append_call_log", "merge_outlet_master",
-           "merge_outlets_by_natural_key", "export_outlet_master_csv", "export_new_stores_json", "write_order_facts"}
+           "merge_outlets_by_natural_key", "export_outlet_master_csv", "export_new_stores_json",
+           "import_outlet_sheets", "store_survey_rows", "refresh_rep_kpis", "load_order_facts"}
 NFC_USERS = {"standardise_store_names", "ascii_store_names"}
 
 

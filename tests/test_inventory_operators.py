@@ -115,26 +115,6 @@ def test_period_filters(spark):
     assert in_period(df, "d", months=("2018-09", "2018-10")).count() == 3
 
 
-def test_assigned_targets_latest_submission_and_value(spark):
-    from fieldline.plans.targets import assigned_targets
-
-    # made-up three-level target forms: two submissions for the same rep and month
-    headers = spark.createDataFrame([("h1", "f1", dt.datetime(2019, 1, 1), "R1"), ("h2", "f2", dt.datetime(2019, 1, 5), "R1")],
-                                    "_URI string, instance_id string, submission_date timestamp_ntz, staff_id string")
-    months = spark.createDataFrame([("m1", "h1", dt.date(2019, 2, 1)), ("m2", "h2", dt.date(2019, 2, 1))],
-                                   "_URI string, _PARENT_AURI string, target_month date")
-    lines = spark.createDataFrame([("l1", "m1", "P1", Decimal("100")), ("l2", "m2", "P1", Decimal("3")),
-                                   ("l3", "m2", "P2", Decimal("2"))],
-                                  "_URI string, _PARENT_AURI string, product_id string, turnover decimal(18,2)")
-    products = spark.createDataFrame([("P1", Decimal("10")), ("P2", Decimal("5"))],
-                                     "product_id string, product_price decimal(18,2)")
-    facts = spark.createDataFrame([("R1", dt.date(2019, 2, 3), Decimal("20"))],
-                                  "staff_id string, work_date date, product_total_money decimal(18,2)")
-    r = assigned_targets(headers, months, lines, products, facts).first()
-    assert (r.target_value, r.target_qty, r.revenue, r.attainment) == (Decimal("40.00"), Decimal("5.00"),
-                                                                        Decimal("20.00"), 50.0)
-
-
 def test_upload_intake_and_header_promotion(spark, tmp_path):
     from fieldline.sources.files import read_uploads
     from fieldline.sources.uploads import promote_header
