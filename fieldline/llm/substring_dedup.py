@@ -5,9 +5,12 @@ also start earlier: in a document of smaller id, or further up in the same one.
 that a repeat covers is removed.
 
 Tasks first settle repeats among their own documents, so the most common passage is sent
-on once a task, not once a document. What is left is dealt out by hash and travels in
-packed arrays: a row for each document and share of the hashes. The answers, the hashes
-that an earlier document holds, come back the same way and meet the text.
+on once a task, not once a document. What is left is dealt out in shares and travels in
+packed arrays, a row for each document and share. A window's share hangs on the smallest
+hash of five neighbouring words in it. Equal windows agree on that, and so do most
+neighbours, which therefore travel together: however many shares there are, a document is
+split into no more rows than it has such smallest hashes. The answers, the hashes that an
+earlier document holds, come back the same way and meet the text.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ from .line_quality import words as split_words
 from .shingles import hash_words, text_slices, window_hashes
 
 WIDTH = 20  # words
-SHARE_BYTES = 24 << 20  # text for each share of the hashes
+GRAM = 5  # words
+SHARE_BYTES = 24 << 20  # text for each share of the windows
+LEAST_SHARES = 32
 SETTLED_BYTES = 12 << 20  # text whose repeats a task settles at once
 FIRST_ID = -(1 << 63)  # stands for a null doc_id, so those documents come first
 
@@ -32,12 +37,23 @@ FIRST_ID = -(1 << 63)  # stands for a null doc_id, so those documents come first
 KEYS = "doc long, tie long"
 
 
-def _windows(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that lie within one text, and the text of each."""
+def _windows(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that lie within one text, the text of each, and the word where each starts."""
     counts = np.maximum(np.diff(bounds) - WIDTH + 1, 0)
     owner = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return window_hashes(hashes, WIDTH)[bounds[:-1][owner] + within], owner
+    starts = bounds[:-1][owner] + np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return window_hashes(hashes, WIDTH)[starts], owner, starts
+
+
+def _smallest_grams(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of ``GRAM`` neighbouring words within each window."""
+    smallest, left = window_hashes(hashes, GRAM), WIDTH - GRAM
+    step = 1
+    while left:  # each step doubles the grams that an entry covers, as far as needed
+        step = min(step, left)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        left, step = left - step, 2 * step
+    return smallest
 
 
 class _Documents:
@@ -84,15 +100,15 @@ def repeated_windows(texts: DataFrame, shares: int) -> DataFrame:
             found, size = [], 0
             for first, data, offsets in text_slices(batch["text"]):
                 words = hash_words(data, offsets, fold_case=False)
-                hashes, owner = _windows(words.hashes, words.bounds)
-                found.append((hashes, documents.rank[owner + first]))
+                hashes, owner, starts = _windows(words.hashes, words.bounds)
+                share = (_smallest_grams(words.hashes)[starts] % np.uint64(shares)).astype(np.int32)
+                found.append((hashes, documents.rank[owner + first], share))
                 size += len(data)
                 if size >= SETTLED_BYTES or first + len(offsets) > batch.num_rows:
-                    hashes, rank = (np.concatenate(x) for x in zip(*found))
+                    hashes, rank, share = (np.concatenate(x) for x in zip(*found))
                     found, size = [], 0
                     first_here, later = _first_of_each(hashes, rank)
-                    share = (hashes[first_here] % np.uint64(shares)).astype(np.int32)
-                    yield _packed(0, hashes[first_here], share, rank[first_here], documents)
+                    yield _packed(0, hashes[first_here], share[first_here], rank[first_here], documents)
                     # settled hashes only travel along, so a document's stay in one row
                     yield _packed(1, hashes[later], rank[later] % shares, rank[later], documents)
 
@@ -142,7 +158,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumns({"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)), "tie": F.xxhash64(text)})
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = keyed.where("text is not null").select("doc", "tie", F.col("text").cast("binary").alias("text"))
-    repeats = repeated_windows(texts, shares=size // SHARE_BYTES + 1)
+    repeats = repeated_windows(texts, shares=max(LEAST_SHARES, size // SHARE_BYTES + 1))
     repeats = repeats.groupBy("doc", "tie").agg(F.collect_list("hashes").alias("hashes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +167,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             kept, n_words, n_removed = [], [], []
             for first, data, offsets in text_slices(batch["text"].cast(pa.binary())):
                 words = hash_words(data, offsets, fold_case=False)
-                hashes, owner = _windows(words.hashes, words.bounds)
+                hashes, owner, _ = _windows(words.hashes, words.bounds)
                 cuts = np.searchsorted(owner, np.arange(len(offsets)))
                 for i in range(len(offsets) - 1):
                     own, start, stop = hashes[cuts[i]:cuts[i + 1]], words.bounds[i], words.bounds[i + 1]
