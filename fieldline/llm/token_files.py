@@ -5,8 +5,9 @@ have small numbers. A rank takes as many whole bytes as it needs, one to four. T
 lengths stand apart from the data, as two bits each in control bytes of four. Decoding
 looks up each control byte in a table for its four lengths and then gathers the data.
 
-A written folder holds two tables: ``documents``, in ascending order of doc_id, with
-doc_id, start (ids before the document), n_tokens, control and data; and ``ranks``, with
+A written folder holds three tables. The files of ``documents``, taken by name, have the
+documents in ascending order of doc_id: part, doc_id, start (ids before the document in its
+part), n_tokens, control and data. ``parts`` has the ids before each part, and ``ranks``
 the id of each rank.
 """
 
@@ -30,27 +31,60 @@ from .word_pieces import CACHED_WORDS, WordTable, ship_file, tokenizer_file
 # white space that the split keeps together
 LONG_SPACE = re.compile(r"\s\s(?:\s|$)")
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+SLICE_ROWS = 512  # encoded or packed at once
 LENGTHS = np.array([[1 + (control >> 2 * k & 3) for k in range(4)] for control in range(256)], np.uint8)
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of an array of ranks below 2**32."""
+def _starts(counts: np.ndarray) -> np.ndarray:
+    """Where each of some neighbouring runs begins, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+
+def _binary(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary column whose row i has the bytes from ``starts[i]`` to ``starts[i + 1]``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.tobytes()), pa.py_buffer(data.tobytes())]).cast(pa.binary())
+
+
+def _control_places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each document's control bytes begin, and the place of each rank's length in them."""
+    controls = _starts(-(-counts // 4))
+    return controls, np.arange(counts.sum()) + np.repeat(4 * controls[:-1] - _starts(counts)[:-1], counts)
+
+
+def pack_ranks(ranks: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of documents, whose ranks below 2**32 stand end to end."""
     lengths = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    fours = np.zeros(-len(ranks) % 4 + len(ranks), np.uint8)
-    fours[:len(ranks)] = lengths - 1
+    controls, places = _control_places(counts)
+    fours = np.zeros(4 * controls[-1], np.uint8)
+    fours[places] = lengths - 1
     control = (fours.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    return control.tobytes(), data.tobytes()
+    return _binary(control, controls), _binary(data, _starts(lengths)[_starts(counts)])
 
 
-def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ranks that ``pack_ranks`` packed."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    ranks = np.zeros((n, 4), np.uint8)
-    ranks[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
+def unpack_ranks(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ranks that ``pack_ranks`` packed, from the bytes of its columns."""
+    lengths = LENGTHS[control].reshape(-1)[_control_places(counts)[1]]
+    ranks = np.zeros((len(lengths), 4), np.uint8)
+    ranks[np.arange(4) < lengths[:, None]] = data
     return ranks.view("<u4").reshape(-1)
 
 
+def _bytes(column: pa.Array) -> np.ndarray:
+    """All bytes of a binary column without nulls."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Some rows at a time, and their token counts."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(first, SLICE_ROWS)
+            yield part, part["n_tokens"].to_numpy()
+
+
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
@@ -133,65 +167,61 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = word_encoder(shipped()), 0
+        encoder = word_encoder(shipped())
         end = end_id.to_bytes(encoder.type.itemsize, "little")
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
                 ids = [packed + end for packed in encoder.encode(part["text"].to_pylist())]
-                counts = np.array([len(x) // len(end) for x in ids], np.int64)
-                starts = start + np.cumsum(counts) - counts
-                start += int(counts.sum())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["part"], pa.array(starts), pa.array(counts),
-                                                  pa.array(ids, pa.binary())], ["doc_id", "part", "start", "n_tokens", "ids"])
+                counts = [len(x) // len(end) for x in ids]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["tie"], pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
+                                                 ["doc_id", "tie", "n_tokens", "ids"])
 
     text = F.coalesce("text", F.lit(""))
-    ordered = (docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tie"))
-               .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-               .select("doc_id", "text", F.spark_partition_id().alias("part")))
     raw = f"{folder}/_ids"
-    (ordered.mapInArrow(encode, f"doc_id {kind}, part int, start long, n_tokens long, ids binary")
+    (docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("tie")).mapInArrow(encode, f"doc_id {kind}, tie long, n_tokens long, ids binary")
      .write.option("compression", "zstd").parquet(raw))
     ids = spark.read.parquet(raw)
 
-    def unpack(row_ids: pa.Scalar, n: int) -> np.ndarray:
-        raw_ids = row_ids.as_buffer()
-        return np.frombuffer(raw_ids, "<u2" if raw_ids.size == 2 * n else "<u4")
+    def unpack(column: pa.Array, counts: np.ndarray) -> np.ndarray:
+        data = _bytes(column)
+        return data.view("<u2" if len(data) == 2 * counts.sum() else "<u4")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1, np.int64)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                seen = np.bincount(np.concatenate([unpack(x, n) for x, n in zip(part["ids"], part["n_tokens"].to_pylist())]))
-                if len(seen) > len(table):
-                    table = np.pad(table, (0, len(seen) - len(table)))
-                table[:len(seen)] += seen
+        for part, counts in _slices(batches):
+            seen = np.bincount(unpack(part["ids"], counts))
+            if len(seen) > len(table):
+                table = np.pad(table, (0, len(seen) - len(table)))
+            table[:len(seen)] += seen
         used = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["id", "n"])
 
-    # one row for each id of the vocabulary, one for each partition
+    # one row for each id of the vocabulary
     counts = ids.select("ids", "n_tokens").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     by_rank = counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.int64)
     ranks = np.zeros(by_rank.max(initial=0) + 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
-    parts = ids.groupBy("part").agg(F.sum("n_tokens").alias("n")).toPandas().sort_values("part")
-    before = dict(zip(parts["part"].tolist(), (parts["n"].cumsum() - parts["n"]).tolist()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                packed = [pack_ranks(ranks[unpack(x, n)]) for x, n in zip(part["ids"], part["n_tokens"].to_pylist())]
-                starts = [before[p] + s for p, s in zip(part["part"].to_pylist(), part["start"].to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(starts, pa.int64()), part["n_tokens"],
-                     pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                    ["doc_id", "start", "n_tokens", "control", "data"])
-
-    (ids.mapInArrow(pack, f"doc_id {kind}, start long, n_tokens long, control binary, data binary")
+        before = 0
+        for part, counts in _slices(batches):
+            starts = before + _starts(counts)
+            before = starts[-1]
+            yield pa.RecordBatch.from_arrays(
+                [part["part"], part["doc_id"], pa.array(starts[:-1]), part["n_tokens"], *pack_ranks(ranks[unpack(part["ids"], counts)], counts)],
+                ["part", "doc_id", "start", "n_tokens", "control", "data"])
+
+    # sorted last and written at once, so that the files are in order
+    ordered = (ids.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+               .select(F.spark_partition_id().alias("part"), "doc_id", "n_tokens", "ids"))
+    (ordered.mapInArrow(pack, f"part int, doc_id {kind}, start long, n_tokens long, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{folder}/documents"))
-    spark.createDataFrame([(r, int(i)) for r, i in enumerate(by_rank)], "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
+    parts = spark.read.parquet(f"{folder}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n")).toPandas().sort_values("part")
+    parts["before"] = parts["n"].cumsum() - parts["n"]
+    for name, rows, schema in (("parts", parts[["part", "before"]].itertuples(index=False), "part long, before long"),
+                               ("ranks", enumerate(by_rank), "rank long, id long")):
+        spark.createDataFrame([tuple(map(int, row)) for row in rows], schema).coalesce(1).write.parquet(f"{folder}/{name}")
     _delete_folder(spark, raw)
 
 
@@ -199,15 +229,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, start, n_tokens and ``ids`` (little-endian unsigned 32-bit integers) from written files."""
     files = spark.read.parquet(f"{folder}/documents")
     by_rank = np.array([r.id for r in spark.read.parquet(f"{folder}/ranks").sort("rank").collect()], "<u4")
+    before = {r.part: r.before for r in spark.read.parquet(f"{folder}/parts").collect()}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                rows = zip(part["control"].to_pylist(), part["data"].to_pylist(), part["n_tokens"].to_pylist())
-                ids = [by_rank[unpack_ranks(*row)].tobytes() for row in rows]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["start"], part["n_tokens"], pa.array(ids, pa.binary())],
-                                                 ["doc_id", "start", "n_tokens", "ids"])
+        for part, counts in _slices(batches):
+            ids = by_rank[unpack_ranks(_bytes(part["control"]), _bytes(part["data"]), counts)]
+            starts = part["start"].to_numpy() + np.array([before[p] for p in part["part"].to_pylist()], np.int64)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(starts), part["n_tokens"], _binary(ids.view(np.uint8), 4 * _starts(counts))],
+                                             ["doc_id", "start", "n_tokens", "ids"])
 
     kind = files.schema["doc_id"].dataType.simpleString()
     return files.mapInArrow(decode, f"doc_id {kind}, start long, n_tokens long, ids binary")

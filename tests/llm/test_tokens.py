@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -48,12 +49,16 @@ def test_token_counts_equal_library_for_any_chunk_size(spark, folder, monkeypatc
     assert sorted(map(tuple, got)) == sorted((*w, w[2] > 100) for w in want)
 
 
-def test_packed_ranks_round_trip():
-    ranks = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 5], np.uint32)
-    for n in range(len(ranks) + 1):
-        control, data = token_files.pack_ranks(ranks[:n])
-        assert token_files.unpack_ranks(control, data, n).tolist() == ranks[:n].tolist()
-    assert len(token_files.pack_ranks(ranks)[1]) == 1 + 1 + 2 + 2 + 3 + 3 + 4 + 4 + 1
+def test_packed_ranks():
+    ranks = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 7], np.uint32)
+    for counts in ([9], [0, 4, 0, 5], [1, 2, 3, 3, 0], [1] * 9, []):
+        counts = np.array(counts, np.int64)
+        used = ranks[:counts.sum()]
+        control, data = token_files.pack_ranks(used, counts)
+        assert [len(c) for c in control.to_pylist()] == [-(-n // 4) for n in counts]
+        joined = [np.frombuffer(b"".join(column.to_pylist()), np.uint8) for column in (control, data)]
+        assert token_files.unpack_ranks(*joined, counts).tolist() == used.tolist()
+    assert len(token_files.pack_ranks(ranks, np.array([9]))[1][0].as_py()) == 1 + 1 + 2 + 2 + 3 + 3 + 4 + 4 + 1
 
 
 def test_word_encoder_equals_library(folder):
@@ -75,3 +80,15 @@ def test_token_files_hold_every_document_in_order(spark, folder, tmp_path, rows)
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row.start, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (start, len(ids), ids)
         start += len(ids)
+
+
+def test_token_files_are_in_order_by_name(spark, folder, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so that few documents fill several files
+    try:
+        token_files.write_token_files(table(spark), f"{folder}/byte_bpe_50k.json", end_id=2, folder=f"file://{tmp_path}/ids")
+    finally:
+        spark.conf.unset(setting)
+    files = sorted((tmp_path / "ids" / "documents").glob("part-*.parquet"))
+    ids = [i for file in files for i in pq.read_table(file)["doc_id"].to_pylist()]
+    assert len(files) > 2 and ids == sorted(i for i, _ in documents())
