@@ -42,10 +42,16 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1)
 
 
+def _whole_or_windows(words: np.ndarray) -> np.ndarray:
+    """Shingles of one text; with fewer words than a shingle has, all of them are one."""
+    return window_hashes(words, min(WIDTH, max(len(words), 1)))
+
+
 class Passages(NamedTuple):
     """Benchmark items and the block index of their fingerprints."""
 
     ids: list
+    n_words: list[int]
     shingles: list[np.ndarray]
     prints: np.ndarray
     near: np.ndarray  # (block, value, item): the item's block is within reach of the value
@@ -54,20 +60,20 @@ class Passages(NamedTuple):
 
 
 def index_passages(items: list[tuple]) -> Passages | None:
-    """Index of (item_id, text bytes); items of under five words have no shingle and are left out."""
+    """Index of (item_id, text bytes); items without a word are left out."""
     found = []
     for item, text in items:
         data = np.frombuffer(text or b"", np.uint8)
-        shingles = window_hashes(hash_words(data, np.array([0, len(data)]), fold_case=True).hashes, WIDTH)
-        if len(shingles):
-            found.append((item, shingles))
+        words = hash_words(data, np.array([0, len(data)]), fold_case=True).hashes
+        if len(words):
+            found.append((item, len(words), _whole_or_windows(words)))
     if not found:
         return None
-    prints = _fingerprints(np.stack([_signs(s).sum(axis=0) for _, s in found]))
+    prints = _fingerprints(np.stack([_signs(s).sum(axis=0) for _, _, s in found]))
     apart = _ONES[np.arange(256, dtype=np.uint8)[:, None] ^ prints.T[:, None, :]]
-    sizes = np.array([len(s) for _, s in found])
-    return Passages([i for i, _ in found], [s for _, s in found], prints, apart <= RADIUS // BLOCKS,
-                    np.unique(np.concatenate([s for _, s in found])), {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes)})
+    sizes = np.array([len(s) for _, _, s in found])
+    return Passages([i for i, _, _ in found], [n for _, n, _ in found], [s for _, _, s in found], prints, apart <= RADIUS // BLOCKS,
+                    np.unique(np.concatenate([s for _, _, s in found])), {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes)})
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -102,14 +108,14 @@ def find_passages(shingles: np.ndarray, passages: Passages) -> Iterator[tuple]:
                     if score >= SIMILARITY and (item not in best or score > best[item][0]):
                         best[item] = (score, at)
     for item, (score, at) in sorted(best.items()):
-        yield passages.ids[item], at, len(passages.shingles[item]) + WIDTH - 1, score
+        yield passages.ids[item], at, passages.n_words[item], score
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item it holds: doc_id, item_id, first_word, n_words, similarity.
 
-    Words are parted by ASCII white space; A to Z count as a to z. Null and short texts
-    hold nothing. The benchmark goes through the driver in parts of ``ITEMS_AT_ONCE``
+    Words are parted by ASCII white space; A to Z count as a to z. A null text holds nothing.
+    An item of under five words is held by a document of just these words. The benchmark goes through the driver in parts of ``ITEMS_AT_ONCE``
     items, each of which takes one pass over the documents.
     """
     spark = docs.sparkSession
@@ -133,8 +139,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     shingles = window_hashes(words.hashes, WIDTH)
                     maybe = np.flatnonzero(quick[(shingles & np.uint64(len(quick) - 1)).astype(np.int64)])
                     maybe = maybe[np.isin(shingles[maybe], shared.value.known)]
-                    for i in np.unique(np.searchsorted(words.bounds, maybe, side="right") - 1):
-                        own = shingles[words.bounds[i]:max(words.bounds[i + 1] - WIDTH + 1, words.bounds[i])]
+                    counts = np.diff(words.bounds)
+                    short = np.flatnonzero((counts > 0) & (counts < WIDTH))
+                    for i in np.union1d(np.searchsorted(words.bounds, maybe, side="right") - 1, short):
+                        own = _whole_or_windows(words.hashes[words.bounds[i]:words.bounds[i + 1]])
                         rows += [(batch["doc_id"][first + int(i)].as_py(), *hit) for hit in find_passages(own, shared.value)]
                 columns = list(zip(*rows)) or [[]] * 5
                 types = [batch.schema.field("doc_id").type, item_type, pa.int64(), pa.int64(), pa.float64()]

@@ -20,7 +20,8 @@ BOILERPLATE = ["all rights reserved", "cookie policy", "enable javascript", "jav
                "terms of service", "terms of use", "log in to", "sign up for", "subscribe to our", "skip to content",
                "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados", "lorem ipsum"]
 MARKS = r"[#*$%&|<>!=_~^{}\[\]\\]"  # rare in prose
-BOILERPLATE_CHARS = 300  # lines from this length on may hold a phrase of BOILERPLATE
+BOILERPLATE_CHARS = 300  # the most characters of such a line for each phrase
+CLOSING = "\"'”’»)]"  # may stand behind a full stop
 SEPARATORS = 3  # the fewest in a line of navigation
 SEPARATOR_CHARS = 100  # the most characters of such a line for each separator
 MAX_LOST = 0.2  # share of a document's word characters that may go with its lines
@@ -85,11 +86,12 @@ def repeated_words(text: Column, width: int = 5) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line reads as prose: the punctuation, navigation and boilerplate rules."""
-    ends_well = F.substring(line, -8, 8).rlike("[.!?:;…。！？][\"'”’»)\\]]*\\s*$")
+    ends_well = F.right(F.rtrim(line, F.lit(SPACES + CLOSING)), F.lit(1)).rlike("[.!?:;…。！？]")
     calm = F.regexp_count(line, F.lit(MARKS)) * 10 <= F.length(line)
     dense = F.greatest(F.length(line), F.lit(SEPARATORS * SEPARATOR_CHARS))
     navigation = F.regexp_count(line, F.lit("[|»›·•]")) * SEPARATOR_CHARS >= dense
-    boilerplate = (F.length(line) < BOILERPLATE_CHARS) & line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b")
+    phrases = F.regexp_count(line, F.lit(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b"))
+    boilerplate = phrases * BOILERPLATE_CHARS > F.length(line)
     return ends_well & calm & ~navigation & ~boilerplate
 
 

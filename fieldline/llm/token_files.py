@@ -151,7 +151,8 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _delete_folder(spark: SparkSession, folder: str) -> None:
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made and no longer needs."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -222,7 +223,7 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, end_id: int, folder
     for name, rows, schema in (("parts", parts[["part", "before"]].itertuples(index=False), "part long, before long"),
                                ("ranks", enumerate(by_rank), "rank long, id long")):
         spark.createDataFrame([tuple(map(int, row)) for row in rows], schema).coalesce(1).write.parquet(f"{folder}/{name}")
-    _delete_folder(spark, raw)
+    delete_folder(spark, raw)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,15 @@ def test_navigation_is_told_at_any_length(spark):
     assert [got[i].kept for i in (1, 2, 9)] == [False, False, True]
 
 
+def test_verdicts_of_lines_hang_on_no_length(spark):
+    rng = random.Random(14)
+    good, notice = prose(rng, 60), "All rights reserved."
+    # made-up lines: white space and quotes behind the full stop; one phrase in long prose, and phrases all along
+    texts = [good + " " * 9, good + "'" * 9 + ")\t", f"{notice} {prose(rng, 60)}", " ".join([notice] * 3), " ".join([notice] * 300)]
+    got = {r.doc_id: r.clean_text for r in line_quality.clean_lines(table(spark, enumerate(texts))).collect()}
+    assert len(texts[2]) > 300 and [got[i] for i in range(5)] == [*texts[:3], "", ""]
+
+
 def brute_groups(rows):
     sets, group = [], list(range(len(rows)))
     for _, text in rows:
@@ -113,11 +122,12 @@ def test_benchmark_leaks(spark):
     changed[0] = "other"
     # made-up leaks: an item inside a text, one with a changed word, one alone in upper case; and half an item
     leaks = [(30_000, f"{prose(rng, 70)} {items[1][1]}\n{prose(rng, 9)}"), (30_001, f"{prose(rng, 5)} {' '.join(changed)}"),
-             (30_002, items[5][1].replace("a", "A")), (30_003, " ".join(items[2][1].split(" ")[:len(items[2][1].split(" ")) // 2]))]
+             (30_002, items[5][1].replace("a", "A")), (30_003, " ".join(items[2][1].split(" ")[:len(items[2][1].split(" ")) // 2])),
+             (30_004, " Too\nshort "), (30_005, "much too short")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontamination.find_leaks(table(spark, documents() + leaks), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(30_000, 1), (30_001, 3), (30_002, 5)}
-    assert {r.doc_id: r.first_word for r in got} == {30_000: 70, 30_001: 5, 30_002: 0}
+    assert {(r.doc_id, r.item_id) for r in got} == {(30_000, 1), (30_001, 3), (30_002, 5), (30_004, 9)}
+    assert {r.doc_id: r.first_word for r in got} == {30_000: 70, 30_001: 5, 30_002: 0, 30_004: 0}
     assert decontamination.find_leaks(table(spark), benchmark.limit(0)).count() == 0
 
 
