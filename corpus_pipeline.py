@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables folder) and returns a DataFrame. ``run`` writes what
 a stage returns and reads it back for the next, so a lost executor costs one stage at
 most. All stages but the last return the columns of ``documents``.
+
+Where a stage asks an operator which documents go, it tells them by a key of id and text,
+so documents without an id, or with one that others share, are judged like any other.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from fieldline.llm.decontamination import find_leaks
 from fieldline.llm.line_quality import clean_lines
 from fieldline.llm.near_duplicates import near_duplicate_groups
 from fieldline.llm.substring_dedup import remove_repeats
+from fieldline.llm.token_files import delete_folder
 from fieldline.llm.word_pieces import tokenizer_file
 from fieldline.session import job_folder
 
@@ -33,10 +37,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
     return _with_text(clean_lines(docs).where("kept"), "clean_text")
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a ``key`` for each id and text, and the same as documents of that id."""
+    docs = docs.withColumn("key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+    return docs, docs.select(F.col("key").alias("doc_id"), "text")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    """Keep one document of each group of near copies, and one of equal rows."""
+    docs, texts = _keyed(docs)
+    copies = near_duplicate_groups(texts).where("not kept").select(F.col("doc_id").alias("key"))
+    return docs.join(copies, "key", "left_anti").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -46,8 +57,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    docs, texts = _keyed(docs)
+    leaks = find_leaks(texts, spark.read.parquet(f"{tables}/benchmark.parquet")).select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(leaks, "key", "left_anti").select(*COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -71,4 +83,6 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs
