@@ -32,8 +32,10 @@ def subtotals(df: DataFrame, levels: Sequence[tuple[str, Sequence[str], str | No
 
     ``levels`` lists ``(name, keys, required)``: the level's grouping keys and an
     optional key that must be non-null for the level's rows to be kept (a subtotal
-    for a missing manager is dropped). Keys not in a level are null in its rows.
+    for a missing manager is dropped). Keys not in a level are null in its rows. A level
+    without keys has its one row also when there are no input rows.
     """
+    whole, levels = [level for level in levels if not level[1]], [level for level in levels if level[1]]
     all_keys: list[str] = []
     for _, keys, _ in levels:
         for k in keys:
@@ -50,7 +52,11 @@ def subtotals(df: DataFrame, levels: Sequence[tuple[str, Sequence[str], str | No
         label = F.when(is_level, F.lit(name)) if label is None else label.when(is_level, F.lit(name))
         cond = is_level & (F.col(required).isNotNull() if required else F.lit(True))
         keep = cond if keep is None else keep | cond
-    return agg.where(keep).select(label.alias(level_col), *all_keys, *measures.keys())
+    out = agg.where(keep).select(label.alias(level_col), *all_keys, *measures.keys())
+    for name, _, _ in whole:
+        row = df.agg(*[m.alias(n) for n, m in measures.items()])
+        out = out.unionByName(row.withColumn(level_col, F.lit(name)), allowMissingColumns=True)
+    return out
 
 
 def pivot_measures(df: DataFrame, keys: Sequence[str], col: str, values: Sequence,

@@ -35,12 +35,13 @@ def normalise_calls(raw: DataFrame) -> DataFrame:
 
 
 def stored_max_keyid(spark: SparkSession, history: str) -> int:
-    """Largest ``keyid`` already in the history folder (0 when it does not exist yet)."""
+    """Largest ``keyid`` already in the history folder (0 when it holds no finished rows yet)."""
     from ..session import path_exists
 
     if not path_exists(spark, history):
         return 0
-    row = spark.read.parquet(history).agg(F.max("keyid").alias("m")).first()
+    # a first write that stopped leaves a folder without a file to take the schema from
+    row = spark.read.schema("keyid long").parquet(history).agg(F.max("keyid").alias("m")).first()
     return int(row["m"] or 0)
 
 

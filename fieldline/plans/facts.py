@@ -171,7 +171,7 @@ def selected_order_facts(spark: SparkSession, root: str, first=None, last=None,
     facts = in_period(build_order_facts(spark, root), "work_date", first, last)
     attrs = (latest_outlets(t.outlets, tie="store_type_id", cols=["region_id", "store_type_id"])
              .select(F.col("store_id").alias("_sid"), "region_id", "store_type_id"))
-    facts = facts.join(attrs, facts["store_id"] == attrs["_sid"], "left").drop("_sid")
+    facts = lookup(facts, attrs, "store_id", "_sid", ["instance_id", "line_no"])
     facts = in_selection(facts, region_id=region_id, city_id=city_id, categ_id=categ_id,
                          store_type_id=store_type_id, staff_id=staff_id)
     return facts.select("instance_id", "line_no", "sales_code", "staff_id", "store_id", "work_date",
@@ -184,7 +184,7 @@ def remap_store_ids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     m = store_remap(t.outlets).withColumnRenamed("store_id", "_sid")
     f = t.order_forms.select("instance_id", "sales_code", "store_id")
-    out = f.join(m, f["store_id"] == m["_sid"], "left")
+    out = lookup(f, m, "store_id", "_sid", ["instance_id"])
     new = F.coalesce(F.col("merged_into"), F.col("store_id"))
     return out.select("instance_id", "sales_code", "store_id", new.alias("new_store_id"),
                       F.coalesce(new != F.col("store_id"), F.lit(False)).alias("remapped"))

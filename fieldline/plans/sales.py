@@ -44,14 +44,15 @@ def store_sales_by_sku(spark: SparkSession, root: str, first=None, last=None, cr
 def sales_subtotals(facts: DataFrame, staff: DataFrame) -> DataFrame:
     """Store detail rows plus area-manager, regional-manager and company totals.
 
-    Managers come from the assigned rep of each store. One grouping-sets aggregate
-    produces all levels; subtotals of a missing manager are dropped, so rows with
-    unknown managers count only in the detail and the company total.
+    Managers come from the assigned rep of each store. Order lines are summed once, to a row
+    for each rep and store, from which all levels are made. Subtotals of a missing manager
+    are dropped, so rows with unknown managers count only in the detail and the company
+    total. The total has its row also when there are no sales.
     """
     mgr = (staff.where(F.col("staff_id").isNotNull()).dropDuplicates(["staff_id"])
            .select(F.col("staff_id").alias("_rep"), F.col("supasm_id").alias("_asm"),
                    F.col("suprsm_id").alias("_rsm")))
-    f = facts.select("salerep_id", "store_id", "product_total_money", "pro_money_payment", "product_qty")
+    f = facts.groupBy("salerep_id", "store_id").agg(*[F.sum(c).alias(c) for c in ("product_total_money", "pro_money_payment", "product_qty")])
     f = f.join(mgr, f["salerep_id"] == mgr["_rep"], "left").select(
         F.col("_rsm").alias("rsm_id"), F.col("_asm").alias("asm_id"), "salerep_id", "store_id",
         "product_total_money", "pro_money_payment", "product_qty")

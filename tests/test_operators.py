@@ -180,3 +180,20 @@ def test_global_numbering_on_wide_rows(spark, data_dir):
     a = got.groupBy("batch_id").agg(F.min("keyid"), F.max("keyid"))
     b = want.groupBy("batch_id").agg(F.min("keyid"), F.max("keyid"))
     assert a.exceptAll(b).count() == 0
+
+
+def test_a_period_without_sales_has_its_total(spark, data_dir):
+    from fieldline.plans.sales import store_sales_subtotals
+
+    rows = store_sales_subtotals(spark, f"{data_dir}/sf0.001", first="2035-01-01").collect()
+    assert [(r.level, r.store_id, r.revenue, r.qty) for r in rows] == [("total", None, 0, 0)]
+
+
+def test_call_history_goes_on_after_a_stopped_write(spark, data_dir, tmp_path):
+    from fieldline.plans.calls import append_call_log
+
+    history = tmp_path / "history"
+    (history / "_temporary").mkdir(parents=True)  # what a write leaves that stopped before its first file
+    first = append_call_log(spark, f"{data_dir}/sf0.001", str(history)).count()
+    ids = sorted(r.keyid for r in append_call_log(spark, f"{data_dir}/sf0.001", str(history)).collect())
+    assert first > 0 and ids == list(range(1, 2 * first + 1))
