@@ -11,8 +11,9 @@ Two classes are linked when their sets have a Jaccard similarity of 0.75 or more
    chooses. So unlike classes part and like ones meet again. A node that is still large
    at the last level holds only classes that agreed all the way.
 3. Classes that look alike form clusters, with one chain of pairs for each node and never
-   all pairs. Within a cluster, whole shingle sets are compared: exact links. Large
-   clusters are dealt out as pairs of blocks.
+   all pairs. Within a cluster, whole shingle sets are compared: exact links. A large
+   cluster is dealt out in blocks that have a few classes in common, which joins near copies
+   of one text across blocks. Only what is still apart then meets the rest of its cluster.
 
 A pair at the threshold is missed with a chance of about one in a hundred thousand, and
 less the more alike it is.
@@ -41,7 +42,7 @@ LEVELS = 4
 SMALL_NODE = 2000  # classes compared exhaustively
 ALIKE = 0.56  # share of equal tokens, five deviations under the threshold
 BLOCK = 4000  # classes of a cluster compared at once
-FILTER_SLOTS = 1 << 22
+SHARED = 16  # classes that all blocks of a large cluster have in common
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -70,7 +71,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def classify(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, class (null for an empty set) and signature (binary) of each row."""
+    """row, doc_id, n_shingles, class (null for an empty set) and signature (binary) of each row."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, classes, signatures = [], [], []
@@ -78,12 +79,19 @@ def classify(docs: DataFrame) -> DataFrame:
                 sizes.append(len(shingles))
                 classes.append(_class_of(shingles) if len(shingles) else None)
                 signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                              pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "class", "signature"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
+                                              pa.array(signatures, pa.binary())], ["row", "doc_id", "n_shingles", "class", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    return docs.select("doc_id", text).mapInArrow(sketch, f"doc_id {kind}, n_shingles long, class long, signature binary")
+    return docs.select("row", "doc_id", text).mapInArrow(sketch, f"row long, doc_id {kind}, n_shingles long, class long, signature binary")
+
+
+def _class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """class and shingles of each text."""
+    for batch in batches:
+        sets = {_class_of(shingles): shingles.tobytes() for shingles in shingle_sets(batch["text"])}
+        yield pa.RecordBatch.from_arrays([pa.array([*sets], pa.int64()), pa.array([*sets.values()], pa.binary())], ["class", "shingles"])
 
 
 def _tokens(column: pa.Array) -> np.ndarray:
@@ -207,6 +215,59 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(classes[list(a)]), pa.array(classes[list(b)])], ["a", "b"])
 
 
+def _linked(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Exact links between the classes (class, part) of each part."""
+    return (sets.join(parts, "class").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(_exact_links, "a long, b long"))
+
+
+def _first_parts(clusters: DataFrame) -> DataFrame:
+    """class, label, blocks and part: each cluster as one part, or as blocks that have about ``SHARED`` classes in common."""
+    sizes = clusters.groupBy("label").agg(F.count("*").alias("n"))
+    members = clusters.join(sizes, "label").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    shared = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("member", F.lit("shared")), F.col("n")) < SHARED)
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    dealt = F.when(shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    return (members.select(F.col("member").alias("class"), "label", "blocks", F.explode(dealt).alias("block"))
+            .select("class", "label", "blocks", F.xxhash64("label", "block").alias("part")))
+
+
+def _second_parts(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """class and part, so that all ``members`` (class, label) of a cluster meet that ``groups`` (class, group) leave apart.
+
+    Classes of one large group are never brought together again. So a cluster costs its
+    size times what lies outside its largest group, and nothing if that is all of it.
+    """
+    placed = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    sizes = placed.groupBy("label", "group").agg(F.count("*").alias("n"))
+    small = F.col("n") < BLOCK
+    clusters = sizes.groupBy("label").agg(F.count("*").alias("groups"), F.max(F.struct("n", "group"))["group"].alias("largest"),
+                                          F.sum(F.when(small, F.col("n"))).alias("rest")).where("groups > 1")
+    # a large group has packs of its own; the small ones share packs, whose owner is null
+    packs = F.ceil(F.when(small, F.col("rest")).otherwise(F.col("n")) / BLOCK)
+    packed = (placed.join(sizes.join(clusters, "label"), ["label", "group"])
+              .select("class", "label", "largest", F.when(~small, F.col("group")).alias("owner"), F.pmod(F.xxhash64("class"), packs).alias("pack"))
+              .withColumn("pack", F.xxhash64("label", F.col("owner").isNull(), "owner", "pack")))
+    packed = cut_lineage(packed)
+    every = packed.select("label", "largest", "owner", "pack").distinct()
+    outside = every.where(~F.col("owner").eqNullSafe(F.col("largest"))).select("label", F.col("owner").alias("other"), F.col("pack").alias("with"))
+    pairs = every.join(outside, "label").where("owner is null or other is null or owner != other")
+    ends = pairs.select(F.xxhash64(F.least("pack", "with"), F.greatest("pack", "with")).alias("part"), F.explode(F.array("pack", "with")).alias("pack"))
+    return packed.select("class", "pack").join(ends.distinct(), "pack").select("class", "part")
+
+
+def similar_groups(sets: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(class, group) of all classes with an exact link; ``sets`` has the shingles of each class in ``clusters``."""
+    parts = cut_lineage(_first_parts(clusters))
+    links = cut_lineage(_linked(sets, parts.select("class", "part")))
+    groups = link_components(links).select(F.col("member").alias("class"), F.col("label").alias("group"))
+    large = parts.where("blocks > 1").select("class", "label").distinct()
+    if large.isEmpty():
+        return groups
+    more = _linked(sets, _second_parts(large, groups))
+    return link_components(links.unionByName(more)).select(F.col("member").alias("class"), F.col("label").alias("group"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
@@ -214,42 +275,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     A text without words has an empty set and is linked with nothing. Rows without a
     doc_id take part, and are kept only if their whole group has none.
     """
-    spark = docs.sparkSession
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     rows = cut_lineage(classify(docs))
-    classes = cut_lineage(rows.where("class is not null").groupBy("class").agg(F.min("signature").alias("signature")))
-    clusters = cut_lineage(link_components(similar_classes(classes)))
-    # which classes need their sets: a filter of fixed size, exact enough to keep most others out of the shuffle
-    slots = clusters.select(F.pmod("member", F.lit(FILTER_SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    wanted = np.zeros(FILTER_SLOTS, bool)
-    wanted[slots.to_numpy(np.int64)] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(wanted))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = np.unpackbits(wanted.value)
-        sent = set()  # copies within a task travel once
-        for batch in batches:
-            found = ((_class_of(s), s) for s in shingle_sets(batch["text"]) if len(s))
-            found = {c: s for c, s in found if needed[c % FILTER_SLOTS] and c not in sent}
-            sent.update(found)
-            yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([s.tobytes() for s in found.values()], pa.binary())],
-                                             ["class", "shingles"])
-
-    whole = docs.where("text is not null").select(F.col("text").cast("binary").alias("text")).mapInArrow(sets, "class long, shingles binary")
-    sizes = clusters.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # each two blocks of a cluster meet in one part
-    block = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other), F.greatest(block, other)))
-    parts = clusters.join(sizes, "label").select(F.col("member").alias("class"), "label", F.explode(meets).alias("pair"))
-    parts = parts.select("class", F.xxhash64("label", "pair").alias("part"))
-    links = (whole.join(parts, "class").dropDuplicates(["part", "class"])
-             .repartition("part").sortWithinPartitions("part").mapInArrow(_exact_links, "a long, b long"))
-    groups = link_components(links).select(F.col("member").alias("class"), "label")
+    classes = cut_lineage(rows.where("class is not null").groupBy("class")
+                          .agg(F.min("signature").alias("signature"), F.min("row").alias("row")))
+    clusters = cut_lineage(link_components(similar_classes(classes.select("class", "signature"))))
+
+    # whole sets are made for one row of each class in a cluster
+    wanted = classes.join(clusters.select(F.col("member").alias("class")), "class", "left_semi").select("row")
+    texts = docs.join(wanted, "row", "left_semi").select(F.col("text").cast("binary").alias("text"))
+    sets = cut_lineage(texts.mapInArrow(_class_sets, "class long, shingles binary").dropDuplicates(["class"]))
+    groups = similar_groups(sets, clusters)
 
     thin = rows.select("doc_id", "n_shingles", "class")
     firsts = thin.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
-    firsts = firsts.join(groups, "class", "left").withColumn("label", F.coalesce("label", "class"))
-    smallest = firsts.groupBy("label").agg(F.min("first").alias("component"))
-    labelled = thin.join(firsts.join(smallest, "label").select("class", "component"), "class", "left")
+    firsts = firsts.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    smallest = firsts.groupBy("group").agg(F.min("first").alias("component"))
+    labelled = thin.join(firsts.join(smallest, "group").select("class", "component"), "class", "left")
     component = F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component"))
     return labelled.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 

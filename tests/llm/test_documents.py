@@ -81,6 +81,22 @@ def test_near_duplicate_groups(spark, monkeypatch, small_node, block):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0, 2])
+def test_large_clusters_are_joined_across_blocks(spark, monkeypatch, shared):
+    import numpy as np
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    monkeypatch.setattr(near_duplicates, "SHARED", shared)
+    # one cluster: 30 near copies of one set, 7 of another, a chain that only neighbours link, and two sets alone
+    sets = [[*range(100), 1000 + i] for i in range(30)] + [[*range(200, 260), 2000 + i] for i in range(7)]
+    sets += [range(300 + 10 * i, 400 + 10 * i) for i in range(12)] + [range(5000, 5010), range(6000, 6010)]
+    rows = [(i, bytearray(np.array(sorted(s), np.uint64).tobytes())) for i, s in enumerate(sets)]
+    clusters = spark.createDataFrame([(i, 0) for i in range(len(sets))], "member long, label long")
+    got = near_duplicates.similar_groups(spark.createDataFrame(rows, "class long, shingles binary"), clusters)
+    want = {i: 0 if i < 30 else 30 if i < 37 else 37 for i in range(49)}
+    assert {r["class"]: r.group for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("share_bytes", [1 << 24, 100])
 def test_repeated_passages(spark, monkeypatch, share_bytes):
     monkeypatch.setattr(substring_dedup, "SHARE_BYTES", share_bytes)
