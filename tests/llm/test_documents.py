@@ -164,6 +164,25 @@ def test_shards_are_even_and_gapless_with_a_hot_text(spark):
     assert split(table(spark, [])).count() == 0
 
 
+def test_equal_keys_share_a_shard(spark):
+    from pyspark.sql import functions as F
+
+    # 600 keys of 1 to 9 records, a null key, and one key with a third of all records
+    rows = [(i, k, 10 + i % 7) for i, k in enumerate(k * 7919 % 100_003 for k in range(600) for _ in range(1 + k % 9))]
+    rows += [(10_000 + i, 50_000, 12) for i in range(1500)] + [(None, None, 5)]
+    records = spark.createDataFrame(rows, "id long, k long, size long")
+    got = sharding.split_into_shards(records, F.col("k"), F.col("id"), F.col("size"), 4).collect()
+    assert Counter(tuple(r)[:3] for r in got) == Counter(rows)
+    placed = {}
+    for r in got:
+        placed.setdefault(r.k, set()).add(r.shard)
+    assert len(placed.pop(50_000)) > 1 and all(len(s) == 1 for s in placed.values())
+    sizes = [sum(r.size for r in got if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) < 2 * 9 * 16
+    for s in range(4):
+        assert sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got)))
+
+
 def test_languages_of_held_out_texts(spark):
     from pyspark.sql import functions as F
 
