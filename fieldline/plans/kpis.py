@@ -32,10 +32,11 @@ def _by_start_month(df: DataFrame) -> DataFrame:
 
 def monthly_kpis(facts: DataFrame, forms: DataFrame, returns: DataFrame, visits: DataFrame) -> DataFrame:
     """Per rep and month of ``starttime``: sales, payments, returns, derived revenue and shares."""
-    sales = _by_start_month(facts).groupBy(*KEY).agg(
-        total("product_total_money").alias("total_money"),
-        F.count_distinct("sales_code").alias("n_orders"),
-        F.count_distinct("store_id").alias("n_buyers"))
+    # an order is one form at one store: lines add up to orders, orders to stores, and nothing is counted twice
+    orders = _by_start_month(facts).groupBy(*KEY, "store_id", "sales_code", "instance_id").agg(F.sum("product_total_money").alias("money"))
+    stores = orders.groupBy(*KEY, "store_id").agg(F.sum("money").alias("money"), F.count("sales_code").alias("n_orders"))
+    sales = stores.groupBy(*KEY).agg(total("money").alias("total_money"), F.sum("n_orders").alias("n_orders"),
+                                     F.count("store_id").alias("n_buyers"))
     paid = _by_start_month(forms).groupBy(*KEY).agg(total("total_money_payment").alias("total_payment"))
     ret = _by_start_month(live_rows(returns)).groupBy(*KEY).agg(total("money_total").alias("total_return"))
     work = _by_start_month(live_rows(visits)).groupBy(*KEY).agg(F.count_distinct("work_date").alias("n_work"))

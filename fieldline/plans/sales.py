@@ -15,6 +15,7 @@ from ..functions.calendar import month_start, week_of_month, week_of_year, weekd
 from ..operators.aggregates import pivot_measures, subtotals, total
 from ..operators.filters import in_period
 from ..operators.joins import lookup
+from ..session import cut_lineage, job_folder, root_tag
 from ..sources.tables import Tables
 from .facts import active_stores, facts_of_kept, kept_forms, latest_outlets, build_order_facts, store_attribute
 
@@ -52,7 +53,8 @@ def sales_subtotals(facts: DataFrame, staff: DataFrame) -> DataFrame:
     mgr = (staff.where(F.col("staff_id").isNotNull()).dropDuplicates(["staff_id"])
            .select(F.col("staff_id").alias("_rep"), F.col("supasm_id").alias("_asm"),
                    F.col("suprsm_id").alias("_rsm")))
-    f = facts.groupBy("salerep_id", "store_id").agg(*[F.sum(c).alias(c) for c in ("product_total_money", "pro_money_payment", "product_qty")])
+    f = cut_lineage(facts.groupBy("salerep_id", "store_id").agg(
+        *[F.sum(c).alias(c) for c in ("product_total_money", "pro_money_payment", "product_qty")]))
     f = f.join(mgr, f["salerep_id"] == mgr["_rep"], "left").select(
         F.col("_rsm").alias("rsm_id"), F.col("_asm").alias("asm_id"), "salerep_id", "store_id",
         "product_total_money", "pro_money_payment", "product_qty")
@@ -76,8 +78,8 @@ def director_totals(facts: DataFrame, staff: DataFrame) -> DataFrame:
     """Amounts, reps and stores per sales director of the stores' assigned reps, and a company total."""
     directors = staff.where(F.col("staff_id").isNotNull()).groupBy(F.col("staff_id").alias("_rep")).agg(F.min("supsd_id").alias("sd_id"))
     # one row for each rep and store meets the staff table, and feeds both levels
-    stores = facts.groupBy("salerep_id", "store_id").agg(
-        *(F.sum(c).alias(name) for c, name in (("product_total_money", "revenue"), ("pro_money_payment", "revenue_ck"), ("product_qty", "qty"))))
+    stores = cut_lineage(facts.groupBy("salerep_id", "store_id").agg(
+        *(F.sum(c).alias(name) for c, name in (("product_total_money", "revenue"), ("pro_money_payment", "revenue_ck"), ("product_qty", "qty")))))
     stores = lookup(stores, directors, "salerep_id", "_rep", ["store_id"])
     amounts = [F.count_distinct("salerep_id").alias("n_reps"), F.count_distinct("store_id").alias("n_stores"),
                *(total(c).alias(c) for c in ("revenue", "revenue_ck", "qty"))]
@@ -231,7 +233,6 @@ def sales_report_bundle(spark: SparkSession, root: str, out: str | None = None,
     so every table comes from the same consistent input. Without ``out`` the tables
     go to a run folder under the checkpoint folder.
     """
-    from ..session import cut_lineage, job_folder, root_tag
     from ..sources.files import write_report
 
     t = Tables(spark, root)

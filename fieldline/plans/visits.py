@@ -120,21 +120,18 @@ def no_purchase_by_sku(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     keys = ["store_id", "staff_id", "work_date"]
-    # one aggregate over the facts feeds the keys, the SKU list and the bought SKUs
-    per_sku = (build_order_facts(spark, root).groupBy(*keys, "product_id")
-               .agg(F.sum("product_qty").alias("_qty")))
-    key_rows = (live_visits(t).select(*keys).unionByName(per_sku.select(*keys))
-                .where(F.col("store_id").isNotNull()).distinct())
-    bought = (per_sku.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
-                            & F.coalesce(F.col("_qty") != 0, F.lit(False)))
-              .groupBy(*keys).agg(F.collect_set("product_id").alias("_bought")))
+    # the order lines are read once, for the keys, the SKU list and the bought SKUs
+    per_sku = build_order_facts(spark, root).groupBy(*keys, "product_id").agg(F.sum("product_qty").alias("_qty"))
+    orders = cut_lineage(per_sku.groupBy(*keys).agg(
+        F.collect_set("product_id").alias("_listed"),
+        F.collect_set(F.when(F.col("_qty") != 0, F.col("product_id"))).alias("_bought")))
     # the SKU list is bounded by the product master (tens of SKUs): one array row
-    skus = per_sku.where(F.col("product_id").isNotNull()).agg(F.array_sort(F.collect_set("product_id")).alias("_skus"))
-    b = bought.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_bought")
-    per_key = key_rows.join(b, [key_rows[k].eqNullSafe(b[f"_b_{k}"]) for k in keys], "left")
+    skus = orders.select(F.explode("_listed").alias("sku")).agg(F.array_sort(F.collect_set("sku")).alias("_skus"))
+    visits = live_visits(t).select(*keys, F.lit(None).cast("array<string>").alias("_bought"))
+    key_rows = (visits.unionByName(orders.select(*keys, "_bought")).where(F.col("store_id").isNotNull())
+                .groupBy(*keys).agg(F.max("_bought").alias("_bought")))
     lp = last_purchase_by_day(_purchase_events(t), key_rows.select("store_id", "work_date"))
-    per_key = per_key.join(lp, (per_key["store_id"] == lp["_p_store"]) & (per_key["work_date"] == lp["_p_date"]),
-                           "left")
+    per_key = key_rows.join(lp, (key_rows["store_id"] == lp["_p_store"]) & (key_rows["work_date"] == lp["_p_date"]), "left")
     per_key = per_key.join(F.broadcast(skus), F.lit(True), "inner")
     missing = F.array_except("_skus", F.coalesce("_bought", F.array().cast("array<string>")))
     return per_key.select(*keys, F.explode(missing).alias("product_id"), "last_purchase")

@@ -146,3 +146,11 @@ def test_each_folder_has_its_own_fact_table(spark, root):
     first, second = facts.load_order_facts(spark, root), facts.load_order_facts(spark, other)
     assert sorted(rows_of_spark(first), key=str) == sorted(rows_of_spark(facts.build_order_facts(spark, root)), key=str)
     assert sorted(rows_of_spark(second), key=str) == sorted(rows_of_spark(facts.build_order_facts(spark, other)), key=str)
+
+
+@pytest.mark.parametrize("report", [kpis.rep_monthly_kpis, targets.coverage_by_category, sales.store_sales_subtotals,
+                                    sales.director_sales_totals, visits.no_purchase_by_sku])
+def test_reports_read_the_order_lines_at_most_once(spark, root, report):
+    """What several parts of a report need is written as a small table first, or comes from one aggregate."""
+    plan = report(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "product_total_money" in line for line in plan.splitlines()) <= 1
