@@ -10,11 +10,15 @@ the stored rows are read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.windows import latest_version
 from ..session import job_folder, path_exists, root_tag
+from ..sources.snapshots import finished_versions, publish
 from ..sources.tables import SCHEMAS
 
 
@@ -46,10 +50,12 @@ def stream_folder(spark: SparkSession, job: str, root: str) -> str:
     return job_folder(spark, "streams", job, root_tag(root))
 
 
-def epoch_sink(out: str):
+def epoch_sink(out: str, partition_by: str | None = None):
     """``foreachBatch`` function writing each micro-batch to ``out/epoch=<id>`` (replaced whole)."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+        # rebalanced, so that a day has few files and a very large one several tasks
+        writer = batch.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else batch.write
+        writer.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
     return write
 
 
@@ -76,6 +82,30 @@ def collect_rows(rows: DataFrame, folder: str) -> DataFrame:
     return read_epochs(spark, f"{folder}/rows", rows.schema).drop("epoch")
 
 
+def totals_by_day(rows: DataFrame, folder: str, day: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summarise`` of all rows that a stream has brought so far, where each result belongs to one ``day``.
+
+    Rows are stored by day. A run totals only the days that its new rows fall on, from all
+    rows of those days, and publishes them as a version of their own; the newest version
+    that has a day gives its totals. A run that stops half-way is made up for by the next.
+    """
+    spark = rows.sparkSession
+    run_available(rows, f"{folder}/progress", epoch_sink(f"{folder}/rows", day))
+    stored = read_epochs(spark, f"{folder}/rows", rows.schema)
+    totals = finished_versions(spark, f"{folder}/totals")
+    done = totals.agg(F.max("through")).first()[0] if totals is not None else None
+    touched = stored.where(F.col("epoch") > (-1 if done is None else done)).groupBy(day).agg(F.max("epoch").alias("epoch")).collect()
+    if touched or totals is None:
+        # a row for each day of the calendar at most: a plain filter, which leaves out the files of all other days
+        here = F.col(day).isin([r[day] for r in touched if r[day] is not None])
+        if any(r[day] is None for r in touched):
+            here = F.col(day).isNull() | F.coalesce(here, F.lit(False))
+        through = F.lit(max((r["epoch"] for r in touched), default=-1)).cast("long")
+        publish(summarise(stored.where(here).drop("epoch")).withColumn("through", through), f"{folder}/totals")
+        totals = finished_versions(spark, f"{folder}/totals")
+    return latest_version(totals, [day], "through").drop("through")
+
+
 def row_hash(df: DataFrame) -> F.Column:
     """A 256-bit digest of the whole row: the identity of an exact repeat."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)

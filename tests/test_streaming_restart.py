@@ -109,3 +109,26 @@ def test_history_survives_a_stop_during_its_first_write(spark, tmp_path):
     raw = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).call_log.drop("pin")
     calls.history_sink(spark, str(history))(raw, 0)
     assert spark.read.parquet(str(history)).select("keyid").distinct().count() == raw.count()
+
+
+def test_only_days_with_new_rows_are_totalled_again(spark, tmp_path):
+    from fieldline.streaming.common import totals_by_day
+
+    schema = "rep string, day date, amount long"
+    folder, source = str(tmp_path / "job"), str(tmp_path / "rows")
+    rounds = [[("a", "2024-01-01", 1), ("a", "2024-01-02", 2), ("b", None, 4)], [("b", "2024-01-02", 8), ("a", "2024-01-02", 16)],
+              [], [("c", None, 32)]]
+    want, versions = {}, []
+    for new in rounds:
+        if new:
+            rows = spark.createDataFrame(new, "rep string, day string, amount long")
+            rows.withColumn("day", F.col("day").cast("date")).write.mode("append").parquet(source)
+        for rep, day, amount in new:
+            want[rep, day] = want.get((rep, day), 0) + amount
+        got = totals_by_day(spark.readStream.schema(schema).parquet(source), folder, "day",
+                            lambda rows: rows.groupBy("rep", "day").agg(F.sum("amount").alias("amount")))
+        assert {(r.rep, r.day and str(r.day)): r.amount for r in got.collect()} == want
+        versions.append(sorted((tmp_path / "job" / "totals").iterdir()))
+    assert [len(v) for v in versions] == [1, 2, 2, 3]
+    second = spark.read.parquet(str(versions[1][-1])).collect()
+    assert {str(r.day) for r in second} == {"2024-01-02"} and len(second) == 2
