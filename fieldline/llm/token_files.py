@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from .bpe_codec import byte_characters
-from .word_pieces import CACHED_WORDS, WordTable, ship_file, tokenizer_file
+from .word_pieces import WordTable, ship_file, tokenizer_file
 
 # white space that the split keeps together
 LONG_SPACE = re.compile(r"\s\s(?:\s|$)")
@@ -107,42 +107,44 @@ class WordEncoder:
         self.type = np.dtype("<u2" if ids <= 1 << 16 else "<u4")  # short ids halve the copying
         self.packed = [i.to_bytes(self.type.itemsize, "little") for i in range(ids)]
         self.to_characters = {byte: character for character, byte in byte_characters().items()}
+        self.space, self.line_break = map(self.to_characters.__getitem__, b" \n")
         self.pieces = WordTable(self._piece)  # a run of letters with or without a space before it, or of punctuation
-        self.words: dict[str, bytes] = {}
+        self.words = WordTable(self._word)
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.type).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        characters = piece.encode().decode("latin-1").translate(self.to_characters)
+        if piece.isascii():  # only white space has other characters there
+            characters = piece.replace(" ", self.space).replace("\n", self.line_break)
+        else:
+            characters = piece.encode().decode("latin-1").translate(self.to_characters)
         return b"".join([self.packed[token.id] for token in self.model.tokenize(characters)])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [self._pack(e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        others = []
-        for word in words:
-            letters = word.rstrip(PUNCTUATION)
-            if letters.isalpha():
-                ids = self.pieces[" " + letters]
-            elif letters[:1] == "\n" and letters[1:].isalpha():
-                ids = self.pieces["\n"] + self.pieces[letters[1:]]
-            else:
-                others.append(word)
-                continue
-            self.words[word] = ids + self.pieces[word[len(letters):]] if len(letters) < len(word) else ids
-        self.words.update(zip(others, self._encode([w if w[:1] == "\n" else " " + w for w in others])))
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(PUNCTUATION)
+        if letters.isalpha():
+            ids = self.pieces[" " + letters]
+        elif letters[:1] == "\n" and letters[1:].isalpha():
+            ids = self.pieces["\n"] + self.pieces[letters[1:]]
+        else:
+            return self._encode([word if word[:1] == "\n" else " " + word])[0]
+        return ids + self.pieces[word[len(letters):]] if len(letters) < len(word) else ids
+
+    def _whole(self, text: str) -> bool:
+        """Whether a text can't be taken apart into words."""
+        # most texts have no white space but single spaces and line breaks, which is quick to see
+        plain = text.replace("\n", "").isprintable() and not any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
+        return not plain and LONG_SPACE.search(text) is not None or any(token in text for token in self.added)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, in the bytes of ``type``."""
-        whole = lambda t: LONG_SPACE.search(t) or any(token in t for token in self.added)
-        apart = [None if whole(t) else t.replace("\n", " \n").split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self._learn(set().union(*(words[1:] for words in apart if words)).difference(self.words))
-        starts = iter(self._encode([words[0] if words else t for words, t in zip(apart, texts)]))
-        return [next(starts) + b"".join(map(self.words.__getitem__, words[1:] if words else ())) for words in apart]
+        apart = [[t] if self._whole(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        starts = self._encode([words[0] for words in apart])
+        return [start + b"".join(map(self.words.__getitem__, words[1:])) for start, words in zip(starts, apart)]
 
 
 @lru_cache(maxsize=2)

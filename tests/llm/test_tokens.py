@@ -68,6 +68,15 @@ def test_word_encoder_equals_library(folder):
         assert np.frombuffer(packed, encoder.type).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_keeps_few_words(folder):
+    path = f"{folder}/byte_bpe_50k.json"
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    encoder.words.limit = 20
+    text = " ".join(f"word{i} wörd{i}, {i}" for i in range(99))
+    assert np.frombuffer(encoder.encode([text])[0], encoder.type).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.words) <= 20
+
+
 @pytest.mark.parametrize("rows", [None, []])
 def test_token_files_hold_every_document_in_order(spark, folder, tmp_path, rows):
     path = f"{folder}/byte_bpe_50k.json"
