@@ -33,7 +33,8 @@ def _by_start_month(df: DataFrame) -> DataFrame:
 def monthly_kpis(facts: DataFrame, forms: DataFrame, returns: DataFrame, visits: DataFrame) -> DataFrame:
     """Per rep and month of ``starttime``: sales, payments, returns, derived revenue and shares."""
     # an order is one form at one store: lines add up to orders, orders to stores, and nothing is counted twice
-    orders = _by_start_month(facts).groupBy(*KEY, "store_id", "sales_code", "instance_id").agg(F.sum("product_total_money").alias("money"))
+    form = [c for c in facts.columns if c == "instance_id"]  # facts lie together by form, if they have it
+    orders = _by_start_month(facts).groupBy(*KEY, "store_id", "sales_code", *form).agg(F.sum("product_total_money").alias("money"))
     stores = orders.groupBy(*KEY, "store_id").agg(F.sum("money").alias("money"), F.count("sales_code").alias("n_orders"))
     sales = stores.groupBy(*KEY).agg(total("money").alias("total_money"), F.sum("n_orders").alias("n_orders"),
                                      F.count("store_id").alias("n_buyers"))
