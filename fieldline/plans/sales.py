@@ -31,11 +31,13 @@ def sales_by_sku(facts: DataFrame, credit: str = "assigned") -> DataFrame:
     ``credit='seller'`` to the rep who took the order (reported in ``salerep_id``).
     """
     f = facts if credit == "assigned" else facts.withColumn("salerep_id", F.col("staff_id"))
-    return (f.where(F.col("product_id").isNotNull())
-            .groupBy("salerep_id", "store_id", "product_id")
-            .agg(F.count_distinct("sales_code").alias("n_orders"), total("product_qty").alias("qty"),
-                 total("product_total_money").alias("revenue"),
-                 total("pro_money_payment").alias("revenue_ck")))
+    keys = ["salerep_id", "store_id", "product_id"]
+    # an order is one form, and facts lie together by form: orders are told apart before the only shuffle
+    orders = (f.where(F.col("product_id").isNotNull()).groupBy(*keys, "sales_code", "instance_id")
+              .agg(*[F.sum(c).alias(c) for c in ("product_qty", "product_total_money", "pro_money_payment")]))
+    return orders.groupBy(*keys).agg(
+        F.count("sales_code").alias("n_orders"), total("product_qty").alias("qty"),
+        total("product_total_money").alias("revenue"), total("pro_money_payment").alias("revenue_ck"))
 
 
 def store_sales_by_sku(spark: SparkSession, root: str, first=None, last=None, credit: str = "assigned") -> DataFrame:

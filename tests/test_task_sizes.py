@@ -3,10 +3,13 @@
 All rows here are made up for the tests.
 """
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from fieldline.plans import facts
+from fieldline.plans import facts, sales
+from fieldline.session import cut_lineage
 from fieldline.sources.tables import SCHEMAS
 
 FORMS = 600
@@ -34,3 +37,11 @@ def test_facts_of_many_lines_have_many_parts(spark, root, monkeypatch):
     built = facts.build_order_facts(spark, root)
     assert tasks(built) > 50
     assert built.count() == 3 * FORMS
+
+
+def test_sales_by_sku_shuffle_facts_once(spark, root):
+    sold = sales.sales_by_sku(cut_lineage(facts.build_order_facts(spark, root)).repartition("instance_id"))
+    # the one by form, and one more
+    assert sold._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sold.groupBy("product_id", "n_orders", "qty", "revenue").count().orderBy("product_id").collect() == [
+        ("P1", 1, Decimal(2), Decimal(20), FORMS), ("P2", 1, Decimal(1), Decimal(10), FORMS)]
