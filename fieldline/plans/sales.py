@@ -17,7 +17,7 @@ from ..operators.filters import in_period
 from ..operators.joins import lookup
 from ..session import cut_lineage, job_folder, root_tag
 from ..sources.tables import Tables
-from .facts import active_stores, facts_of_kept, kept_forms, latest_outlets, build_order_facts, store_attribute
+from .facts import active_stores, facts_of_kept, kept_forms, latest_outlets, build_order_facts, spread, store_attribute
 
 
 def _facts(spark, root, first=None, last=None) -> DataFrame:
@@ -281,7 +281,8 @@ def store_sales_wide(spark: SparkSession, root: str, skus: list[str] | None = No
     if skus is None:
         sold = t.order_lines.select("product_id").union(t.products.select("product_id"))
         skus = sorted(r[0] for r in sold.where(F.col("product_id").isNotNull()).distinct().collect())
-    long = sales_by_sku(_facts(spark, root, first, last))
+    # the short rows of a store meet before they are made wide, so that no task holds all stores
+    long = spread(sales_by_sku(_facts(spark, root, first, last)), ["salerep_id", "store_id"], t.order_lines)
     measures = {
         "orders": lambda hit: F.coalesce(F.sum(F.when(hit, F.col("n_orders"))), F.lit(0)).cast("bigint"),
         "qty": lambda hit: F.sum(F.when(hit, F.col("qty"))).cast("decimal(18,2)"),

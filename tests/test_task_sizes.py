@@ -45,3 +45,10 @@ def test_sales_by_sku_shuffle_facts_once(spark, root):
     assert sold._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
     assert sold.groupBy("product_id", "n_orders", "qty", "revenue").count().orderBy("product_id").collect() == [
         ("P1", 1, Decimal(2), Decimal(20), FORMS), ("P2", 1, Decimal(1), Decimal(10), FORMS)]
+
+
+def test_wide_sales_of_many_stores_have_many_parts(spark, root, monkeypatch):
+    monkeypatch.setattr(facts, "LINES_PER_TASK", 30)
+    wide = sales.store_sales_wide(spark, root)
+    assert tasks(wide) > 50
+    assert wide.agg(F.count("*"), F.sum("P1_orders"), F.sum("P2_qty")).first() == (FORMS, FORMS, FORMS)
