@@ -33,6 +33,7 @@ LONG_SPACE = re.compile(r"\s\s(?:\s|$)")
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 SLICE_ROWS = 512  # encoded or packed at once
 LENGTHS = np.array([[1 + (control >> 2 * k & 3) for k in range(4)] for control in range(256)], np.uint8)
+USED_BYTES = np.array([0, 0x1, 0x101, 0x10101, 0x1010101], "<u4")  # by length: true for each byte of four that a rank takes
 
 
 def _starts(counts: np.ndarray) -> np.ndarray:
@@ -45,29 +46,32 @@ def _binary(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.tobytes()), pa.py_buffer(data.tobytes())]).cast(pa.binary())
 
 
-def _control_places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each document's control bytes begin, and the place of each rank's length in them."""
-    controls = _starts(-(-counts // 4))
-    return controls, np.arange(counts.sum()) + np.repeat(4 * controls[:-1] - _starts(counts)[:-1], counts)
+def _filled(counts: np.ndarray) -> np.ndarray:
+    """Which lengths of the documents' control bytes belong to a rank: up to three at the end of each don't."""
+    ends, spare = 4 * np.cumsum(-(-counts // 4)), -counts % 4
+    filled = np.ones(ends[-1] if len(ends) else 0, bool)
+    for k in (1, 2, 3):
+        filled[ends[spare >= k] - k] = False
+    return filled
 
 
 def pack_ranks(ranks: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Control bytes and data bytes of documents, whose ranks below 2**32 stand end to end."""
     lengths = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    controls, places = _control_places(counts)
-    fours = np.zeros(4 * controls[-1], np.uint8)
-    fours[places] = lengths - 1
-    control = (fours.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
+    controls, filled = _starts(-(-counts // 4)), _filled(counts)
+    fours = np.zeros(len(filled), np.uint8)
+    fours[filled] = lengths - 1
+    control = fours[::4] | fours[1::4] << 2 | fours[2::4] << 4 | fours[3::4] << 6
+    data = ranks.astype("<u4").view(np.uint8)[USED_BYTES[lengths].view(bool)]
     return _binary(control, controls), _binary(data, _starts(lengths)[_starts(counts)])
 
 
 def unpack_ranks(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ranks that ``pack_ranks`` packed, from the bytes of its columns."""
-    lengths = LENGTHS[control].reshape(-1)[_control_places(counts)[1]]
-    ranks = np.zeros((len(lengths), 4), np.uint8)
-    ranks[np.arange(4) < lengths[:, None]] = data
-    return ranks.view("<u4").reshape(-1)
+    lengths = LENGTHS[control].reshape(-1)[_filled(counts)]
+    ranks = np.zeros(4 * len(lengths), np.uint8)
+    ranks[USED_BYTES[lengths].view(bool)] = data
+    return ranks.view("<u4")
 
 
 def _bytes(column: pa.Array) -> np.ndarray:
